@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screenprep.functions.columns import copy_number_class, sample_label
 from screenprep.inputs import Inputs
-from screenprep.plans import features, response
+from screenprep.operators.relational import eligible_rows
+from screenprep.plans import estimates, features, reports, response
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -133,3 +136,406 @@ def mutation_count_matrix(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     gref = features.gene_reference(inp.genes)
     return features.mutation_output(features.mutation_matrix(inp.require("mutations"), gref, inp.order))
+
+
+# Reports over the response table
+
+
+def _wide(spark, root):
+    from screenprep.plans.reports import wide_response
+
+    inp = _inputs(spark, root)
+    if not inp.order.eligible:
+        raise ValueError("experiments is empty")
+    return inp, wide_response(inp.experiments)
+
+
+def metric_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and metric, how many response rows carry a value."""
+    _, wide = _wide(spark, root)
+    return reports.metric_completeness(wide)
+
+
+def drug_response_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per drug: rows, samples, datasets and mean responses."""
+    _, wide = _wide(spark, root)
+    return reports.drug_response_summary(wide)
+
+
+def exposure_time_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and exposure time: rows, samples, drugs and mean auc."""
+    _, wide = _wide(spark, root)
+    return reports.exposure_time_summary(wide)
+
+
+def response_by_cancer_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mean auc per normalised cancer type and drug."""
+    inp, wide = _wide(spark, root)
+    return reports.response_by_cancer_type(wide, inp.require("samples"))
+
+
+def response_metric_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, Pearson correlation of auc with fit_auc, aac and fit_ic50."""
+    _, wide = _wide(spark, root)
+    return reports.response_metric_correlation(wide)
+
+
+def cross_dataset_response_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """For dataset pairs sharing experiment keys, how far their auc values differ."""
+    inp, wide = _wide(spark, root)
+    return reports.cross_dataset_response_agreement(wide, inp.order)
+
+
+def drug_smiles_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, response drugs with and without a structure, and with several."""
+    inp, wide = _wide(spark, root)
+    return reports.drug_smiles_coverage(wide, features.smiles_table(inp.require("drugs"), inp.order))
+
+
+def model_ready_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per response row, which feature tables cover its sample and drug."""
+    inp = _inputs(spark, root)
+    numbered = response.numbered_response(inp.experiments, inp.order)
+
+    def winners(df):
+        if df is None:
+            return None
+        return eligible_rows(df, inp.order).select("improve_sample_id")
+
+    muts = inp.mutations
+    mut_samples = None if muts is None else features.mutation_rows(muts, inp.order).select("improve_sample_id")
+    drugs = inp.drugs
+    smiles = None if drugs is None else features.smiles_table(drugs, inp.order)
+    return reports.model_ready_rows(
+        numbered, winners(inp.transcriptomics), winners(inp.copy_number), mut_samples, smiles
+    )
+
+
+# Split reports
+
+
+def _split_parts(inp, split_type, num_splits, seeds):
+    from screenprep.operators.splits import resolve_seeds, split_cuts, unit_columns, unit_parts
+
+    numbered = response.numbered_response(inp.experiments, inp.order)
+    lists = response.row_lists(numbered, inp.experiments)
+    units = unit_columns(split_type)
+    used = resolve_seeds(num_splits, seeds)
+    unit_rows = inp.experiments.select("dataset", *units)
+    cuts = split_cuts(unit_rows, units, used)
+    from screenprep.operators.splits import assign_parts
+
+    parts = assign_parts(lists, cuts, units)
+    return parts, unit_parts(unit_rows, cuts, units), cuts
+
+
+def split_part_sizes(
+    spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
+) -> DataFrame:
+    """Units and response rows per dataset, split and part, empty parts included."""
+    inp = _inputs(spark, root)
+    parts, units, cuts = _split_parts(inp, split_type, num_splits, seeds)
+    return reports.split_part_sizes(parts, units, cuts)
+
+
+def split_overlap_check(
+    spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None
+) -> DataFrame:
+    """Leakage check of all three split types: entities listed under two or more parts."""
+    from screenprep.constants import SPLIT_TYPES
+    from screenprep.operators.splits import resolve_seeds
+
+    inp = _inputs(spark, root)
+    used = resolve_seeds(num_splits, seeds)
+    frames = []
+    for split_type in SPLIT_TYPES:
+        parts, _, cuts = _split_parts(inp, split_type, num_splits, used)
+        frames.append(reports.split_overlap(parts, split_type, cuts))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def drug_mean_baseline_error(
+    spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
+) -> DataFrame:
+    """Test RMSE per split of predicting auc by the drug's train mean."""
+    rows = split_response_tables(spark, root, split_type, num_splits, seeds)
+    return reports.drug_mean_baseline_error(rows)
+
+
+# Reports over experiments
+
+
+def typed_experiments_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Raw experiments with declared types, NaN as NULL."""
+    return _inputs(spark, root).experiments.select(*reports.CLEAN_COLUMNS)
+
+
+def shared_experiment_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Experiment keys reported by more than one dataset."""
+    inp = _inputs(spark, root)
+    return reports.shared_experiment_keys(inp.experiments, inp.order)
+
+
+def replicate_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and metrics measured more than once in one dataset."""
+    return reports.replicate_measurements(_inputs(spark, root).experiments)
+
+
+def experiments_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Experiments rows that cannot feed the response table, with their reason."""
+    return reports.experiments_quarantine(_inputs(spark, root).experiments)
+
+
+def unlisted_metric_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per dataset and metric name outside the nine, with near-miss spellings."""
+    return reports.unlisted_metric_names(_inputs(spark, root).experiments)
+
+
+def study_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and study: rows, keys, samples, drugs and assay date range."""
+    return reports.study_summary(_inputs(spark, root).experiments)
+
+
+def approx_distinct_units(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct samples, drugs, pairs and keys per dataset."""
+    return estimates.approx_distinct_units(_inputs(spark, root).experiments)
+
+
+def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated 5th, 50th and 95th percentiles per dataset and metric."""
+    return estimates.approx_metric_quantiles(_inputs(spark, root).experiments)
+
+
+def heavy_hitter_drugs(spark: SparkSession, root: str) -> DataFrame:
+    """Drugs holding at least one percent of a dataset's experiments rows."""
+    return estimates.heavy_hitter_drugs(_inputs(spark, root).experiments)
+
+
+# Reports over omics and mutations
+
+
+def typed_omics_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Expression and copy number in one long typed table."""
+    inp = _inputs(spark, root)
+    frames = []
+    for kind in ("transcriptomics", "copy_number"):
+        df = inp.table(kind)
+        if df is None:
+            continue
+        frames.append(
+            df.select(
+                F.lit(kind).alias("kind"), "dataset", "improve_sample_id", "entrez_id",
+                F.col(kind).alias("value"), "source", "study",
+            )
+        )
+    if not frames:
+        raise FileNotFoundError(f"no omics tables under {root}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def typed_mutations_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Mutation calls with declared types, the columns the counts need."""
+    return _inputs(spark, root).require("mutations").select("dataset", "improve_sample_id", "entrez_id", "mutation")
+
+
+def sample_dataset_precedence(spark: SparkSession, root: str) -> DataFrame:
+    """Per omics kind and sample, the winning dataset and what the others lose."""
+    inp = _inputs(spark, root)
+    frames = [
+        reports.sample_dataset_precedence(df, kind, inp.order)
+        for kind, df in (("transcriptomics", inp.transcriptomics), ("copy_number", inp.copy_number))
+        if df is not None
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _copy_number_classes(spark, root):
+    inp = _inputs(spark, root)
+    gref = features.gene_reference(inp.genes)
+    return features.copy_number_matrix(inp.require("copy_number"), gref, inp.order).cells.withColumn(
+        "copy_number_class", copy_number_class("copy_number")
+    )
+
+
+def copy_number_class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, matrix cells in each copy-number class."""
+    out = reports.copy_number_class_distribution(_copy_number_classes(spark, root))
+    return out.select(sample_label("improve_sample_id").alias("improve_sample_id"), "copy_number_class", "cells")
+
+
+def copy_number_gene_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Per gene position, the share of samples with deep loss or high gain."""
+    return reports.copy_number_gene_recurrence(_copy_number_classes(spark, root))
+
+
+def expression_gene_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per expression column: samples, measured cells and summary statistics."""
+    inp = _inputs(spark, root)
+    gref = features.gene_reference(inp.genes)
+    m = features.expression_matrix(inp.require("transcriptomics"), gref, inp.order)
+    return reports.expression_gene_summary(m.cells)
+
+
+def expression_sample_qc(spark: SparkSession, root: str) -> DataFrame:
+    """Per expression sample: winning dataset, measured and filled cells, mean."""
+    inp = _inputs(spark, root)
+    gref = features.gene_reference(inp.genes)
+    m = features.expression_matrix(inp.require("transcriptomics"), gref, inp.order)
+    return reports.expression_sample_qc(m.cells)
+
+
+def copy_number_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplying dataset, merged cells that lose their class or sit on an edge."""
+    return reports.copy_number_out_of_range(merged_copy_number_cells(spark, root))
+
+
+def approx_expression_gene_median(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median merged expression per gene."""
+    return estimates.approx_gene_median(merged_expression_cells(spark, root), "transcriptomics")
+
+
+def unannotated_measured_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Measured genes without a gene-reference row, per data kind."""
+    inp = _inputs(spark, root)
+    tables = {
+        k: df
+        for k, df in (
+            ("transcriptomics", inp.transcriptomics),
+            ("copy_number", inp.copy_number),
+            ("mutations", inp.mutations),
+        )
+        if df is not None
+    }
+    return reports.unannotated_measured_genes(tables, features.gene_reference(inp.genes), inp.order)
+
+
+def mutation_burden(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample: distinct calls, mutated genes and reporting datasets."""
+    inp = _inputs(spark, root)
+    return reports.mutation_burden(inp.require("mutations"), inp.order)
+
+
+def gene_mutation_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per gene: mutated samples and distinct calls, with its symbol."""
+    inp = _inputs(spark, root)
+    return reports.gene_mutation_frequency(inp.require("mutations"), features.gene_reference(inp.genes), inp.order)
+
+
+def matrix_gene_axis(spark: SparkSession, root: str) -> DataFrame:
+    """The gene columns of each feature matrix in order: its header lines."""
+    inp = _inputs(spark, root)
+    gref = features.gene_reference(inp.genes)
+    frames = []
+    if inp.transcriptomics is not None:
+        axis = features.expression_matrix(inp.transcriptomics, gref, inp.order).genes
+        frames.append(axis.select(F.lit("expression").alias("matrix"), "*"))
+    if inp.copy_number is not None:
+        axis = features.copy_number_matrix(inp.copy_number, gref, inp.order).genes
+        frames.append(axis.select(F.lit("copy_number").alias("matrix"), "*"))
+        frames.append(axis.select(F.lit("discretized_copy_number").alias("matrix"), "*"))
+    if inp.mutations is not None:
+        axis = features.mutation_matrix(inp.mutations, gref, inp.order).genes
+        frames.append(axis.select(F.lit("mutation_count").alias("matrix"), "*"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def matrix_sample_axis(spark: SparkSession, root: str) -> DataFrame:
+    """The samples of each feature matrix, their line order and supplying dataset."""
+    from screenprep.operators.numbering import dense_row_ids
+
+    inp = _inputs(spark, root)
+    frames = []
+    for kind, names in (("transcriptomics", ["expression"]), ("copy_number", ["copy_number", "discretized_copy_number"])):
+        df = inp.table(kind)
+        if df is None:
+            continue
+        winners = reports.sample_dataset_precedence(df, kind, inp.order).select(
+            "improve_sample_id", F.col("winner").alias("dataset")
+        )
+        ranked = winners.withColumn("_rank", inp.order.rank("dataset"))
+        numbered = dense_row_ids(ranked, ["_rank", "improve_sample_id"], "sample_pos")
+        for name in names:
+            frames.append(
+                numbered.select(
+                    F.lit(name).alias("matrix"),
+                    sample_label("improve_sample_id").alias("improve_sample_id"),
+                    "dataset",
+                    F.col("sample_pos").cast("int").alias("sample_pos"),
+                )
+            )
+    if inp.mutations is not None:
+        samples = features.mutation_matrix(inp.mutations, features.gene_reference(inp.genes), inp.order).samples
+        frames.append(
+            samples.select(
+                F.lit("mutation_count").alias("matrix"),
+                sample_label("improve_sample_id").alias("improve_sample_id"),
+                "dataset",
+                "sample_pos",
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# Reports over the reference tables
+
+
+def gene_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Genes whose Ensembl rows give several symbols or several Ensembl ids."""
+    return reports.gene_id_conflicts(_inputs(spark, root).genes)
+
+
+def drug_structure_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Drugs listed with more than one structure, eligible or not."""
+    return reports.drug_structure_conflicts(_inputs(spark, root).require("drugs"))
+
+
+def sample_cancer_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Samples whose datasets disagree on the normalised cancer type."""
+    return reports.sample_cancer_type_conflicts(_inputs(spark, root).require("samples"))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose sample, drug or gene id the reference tables do not know."""
+    inp = _inputs(spark, root)
+    tables = {
+        "experiments": inp.experiments,
+        "transcriptomics": inp.transcriptomics,
+        "copy_number": inp.copy_number,
+        "mutations": inp.mutations,
+    }
+    return reports.orphan_references(tables, inp.samples, inp.drugs, inp.genes)
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows repeating another row in every column, per raw table and dataset."""
+    from screenprep.sources.tables import read_raw
+
+    inp = _inputs(spark, root)
+    names = None if inp.catalog is None else [r[0] for r in inp.catalog.select("dataset").collect()]
+    raw = {
+        t: read_raw(spark, root, t, names)
+        for t in ("experiments", "drugs", "samples", "transcriptomics", "copy_number", "mutations")
+    }
+    return reports.duplicate_row_report(raw)
+
+
+def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, rows of each raw table and whether it is eligible."""
+    inp = _inputs(spark, root)
+    tables = {t: inp.table(t) for t in reports.INVENTORY_TABLES}
+    return reports.dataset_inventory(inp.catalog, tables)
