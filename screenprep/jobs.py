@@ -539,3 +539,22 @@ def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     tables = {t: inp.table(t) for t in reports.INVENTORY_TABLES}
     return reports.dataset_inventory(inp.catalog, tables)
+
+
+def response_model_per_split(
+    spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
+) -> DataFrame:
+    """Ridge model of auc per split from drug and sample features; test and val scores."""
+    from screenprep.plans import model
+
+    inp = _inputs(spark, root)
+    rows = split_response_tables(spark, root, split_type, num_splits, seeds)
+    expr = None if inp.transcriptomics is None else features.sparse_cells(inp.transcriptomics, "transcriptomics", inp.order)
+    cn = None if inp.copy_number is None else features.sparse_cells(inp.copy_number, "copy_number", inp.order)
+    muts = None
+    if inp.mutations is not None:
+        muts = eligible_rows(inp.mutations, inp.order).where(
+            F.col("entrez_id").isNotNull() & F.col("mutation").isNotNull()
+        )
+    smiles = None if inp.drugs is None else features.smiles_table(inp.drugs, inp.order)
+    return model.response_model_per_split(rows, model.sample_features(expr, cn, muts), smiles)
