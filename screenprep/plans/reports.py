@@ -88,7 +88,7 @@ def response_metric_correlation(wide: DataFrame, metrics: Sequence[str] = ("fit_
         a, b = F.when(both, F.col("auc")), F.when(both, F.col(m))
         aggs += [
             F.count(a).alias(f"{m}__n"),
-            F.corr(a, b).alias(f"{m}__r"),
+            F.covar_pop(a, b).alias(f"{m}__c"),
             F.var_pop(a).alias(f"{m}__va"),
             F.var_pop(b).alias(f"{m}__vb"),
         ]
@@ -98,7 +98,8 @@ def response_metric_correlation(wide: DataFrame, metrics: Sequence[str] = ("fit_
             F.lit(m).alias("metric"),
             F.col(f"{m}__n").alias("n"),
             F.when(
-                (F.col(f"{m}__n") >= 2) & (F.col(f"{m}__va") > 0) & (F.col(f"{m}__vb") > 0), F.col(f"{m}__r")
+                (F.col(f"{m}__n") >= 2) & (F.col(f"{m}__va") > 0) & (F.col(f"{m}__vb") > 0),
+                F.try_divide(F.col(f"{m}__c"), F.sqrt(F.col(f"{m}__va") * F.col(f"{m}__vb"))),
             ).alias("pearson"),
         )
         for m in metrics

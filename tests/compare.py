@@ -49,8 +49,41 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise_rows(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def normalise_rows(rows, digits: int = 12) -> list[tuple]:
+    return [tuple(_norm(v, digits) for v in row) for row in rows]
+
+
+def _split(row):
+    exact = tuple(v if not isinstance(v, float) else "<f>" for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    return len(a) == len(b) and all(abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for x, y in zip(a, b))
+
+
+def same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset equality; floating-point fields agree within a relative tolerance."""
+    if Counter(got) == Counter(want):
+        return True, f"{len(got)} rows agree"
+    if len(got) != len(want):
+        return False, f"{len(got)} rows vs {len(want)} expected; unexpected {list((Counter(got) - Counter(want)).items())[:3]}; missing {list((Counter(want) - Counter(got)).items())[:3]}"
+    groups: dict = {}
+    for r in got:
+        e, f = _split(r)
+        groups.setdefault(e, [[], []])[0].append(f)
+    for r in want:
+        e, f = _split(r)
+        groups.setdefault(e, [[], []])[1].append(f)
+    for key, (g, w) in groups.items():
+        if len(g) != len(w):
+            return False, f"rows {key}: {len(g)} vs {len(w)} expected"
+        for a, b in zip(sorted(g, key=lambda t: tuple((x is None, x or 0) for x in t)),
+                        sorted(w, key=lambda t: tuple((x is None, x or 0) for x in t))):
+            if not _close(tuple(x for x in a), tuple(x for x in b), rel):
+                return False, f"rows {key}: values {a} vs {b}"
+    return True, f"{len(got)} rows agree within tolerance"
 
 
 def spark_rows(df):
@@ -72,19 +105,12 @@ def spark_rows(df):
     return out
 
 
-def compare(df, con, sql: str, digits: int = 9) -> tuple[bool, str]:
+def compare(df, con, sql: str, rel: float = 1e-9) -> tuple[bool, str]:
     """True when the multisets of rows agree, with a short explanation otherwise."""
-    got = normalise_rows(spark_rows(df), digits)
+    got = normalise_rows(spark_rows(df))
     expected_rel = con.execute(sql)
     names = [d[0] for d in expected_rel.description]
-    want = normalise_rows(expected_rel.fetchall(), digits)
+    want = normalise_rows(expected_rel.fetchall())
     if list(df.columns) != names:
         return False, f"columns differ: {df.columns} vs {names}"
-    if got == want:
-        return True, f"{sum(got.values())} rows agree"
-    extra = list((got - want).items())[:3]
-    missing = list((want - got).items())[:3]
-    return False, (
-        f"{sum(got.values())} rows vs {sum(want.values())} expected; "
-        f"unexpected {extra}; missing {missing}"
-    )
+    return same_rows(got, want, rel)
