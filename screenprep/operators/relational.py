@@ -30,13 +30,19 @@ class DatasetOrder:
 
     @classmethod
     def from_tables(cls, catalog: DataFrame | None, experiments: DataFrame) -> DatasetOrder:
-        cat_rows = []
+        """Collect the catalog and the datasets having experiments rows in one small job."""
+        found = experiments.select(
+            "dataset", F.lit(None).cast("int").alias("dataset_ord"), F.lit(True).alias("_has_experiments")
+        ).distinct()
         if catalog is not None:
-            cat_rows = catalog.select("dataset", "dataset_ord").limit(MAX_DATASETS + 1).collect()
-        names = [r[0] for r in experiments.select("dataset").distinct().limit(MAX_DATASETS + 1).collect()]
-        if len(cat_rows) > MAX_DATASETS or len(names) > MAX_DATASETS:
+            listed = catalog.select("dataset", F.col("dataset_ord").cast("int"), F.lit(False).alias("_has_experiments"))
+            found = listed.unionByName(found)
+        rows = found.limit(2 * MAX_DATASETS + 1).collect()
+        if len(rows) > 2 * MAX_DATASETS:
             raise ValueError(f"more than {MAX_DATASETS} datasets")
-        return cls.build([(r[0], r[1]) for r in cat_rows], names)
+        cat_rows = [(r[0], r[1]) for r in rows if not r[2]]
+        names = [r[0] for r in rows if r[2]]
+        return cls.build(cat_rows, names)
 
     @classmethod
     def build(cls, catalog: Sequence[tuple[str, int]], eligible: Sequence[str]) -> DatasetOrder:

@@ -9,7 +9,7 @@ down: the shares hold over units, and units never straddle parts.
 Ranks are never materialised.  Only the two *cut* units (those of rank
 ceil(0.8n) and ceil(0.9n)) are found: units are counted per hash-prefix bucket,
 the buckets holding the cut ranks are located from cumulative counts, and only
-those two buckets are ranked.  A row is then placed by comparing its unit's
+the units of those two buckets are ranked.  A row is then placed by comparing its unit's
 (hash, unit) with the cuts, through a broadcast of one row per (dataset,
 split).  The result depends only on the seeds and the set of units, not on row
 order or partitioning.
@@ -75,47 +75,59 @@ def split_cuts(
 ) -> DataFrame:
     """Per (dataset, split_id): seed, unit count n and the two cut keys (NULL = beyond the last unit).
 
-    ``unit_rows`` holds ``dataset`` and the unit columns, repeats allowed.
+    ``unit_rows`` holds ``dataset`` and the unit columns, repeats allowed.  The
+    distinct units are shuffled once, to count them per hash bucket; that
+    count table (at most datasets x splits x 2^BUCKET_BITS rows) is
+    checkpointed.  The cut units are then found among the rows of the two
+    target buckets only, which are filtered out before any shuffle.
     """
     total = int(sum(ratio))
     first, second = int(ratio[0]), int(ratio[0] + ratio[1])
     seed_array = F.array(*[F.lit(int(s)).cast("long") for s in seeds])
-    distinct_units = unit_rows.select("dataset", *units).distinct()
-    per_split = distinct_units.select(
-        "dataset", *units, F.posexplode(seed_array).alias("split_id", "seed")
-    )
-    hashed = _hashed(per_split, units).withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS))
 
-    # Bounded by datasets x splits x 2^BUCKET_BITS rows.
-    counts = hashed.groupBy("dataset", "split_id", "seed", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    def per_split(df: DataFrame) -> DataFrame:
+        exploded = df.select("dataset", *units, F.posexplode(seed_array).alias("split_id", "seed"))
+        return _hashed(exploded, units).withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS))
+
+    distinct_units = unit_rows.select("dataset", *units).distinct()
+    counts = per_split(distinct_units).groupBy("dataset", "split_id", "seed", "_b").agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy("dataset", "split_id")
     earlier = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
-        "*",
-        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_c").over(group).alias("n"),
-    )
-    counts = counts.withColumn("_k1", F.floor((F.col("n") * first + total - 1) / total)).withColumn(
-        "_k2", F.floor((F.col("n") * second + total - 1) / total)
-    )
-    targets = []
-    for which, k in ((1, "_k1"), (2, "_k2")):
-        inside = (F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before") + F.col("_c"))
-        targets.append(
-            counts.where(inside).select(
-                "dataset", "split_id", "_b", F.lit(which).alias("_which"), (F.col(k) - F.col("_before")).alias("_local")
-            )
+    counts = (
+        counts.select(
+            "*",
+            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+            F.sum("_c").over(group).alias("n"),
         )
+        .withColumn("_k1", F.floor((F.col("n") * first + total - 1) / total))
+        .withColumn("_k2", F.floor((F.col("n") * second + total - 1) / total))
+        .checkpoint(eager=True)
+    )
+
+    def inside(k: str):
+        return (F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before") + F.col("_c"))
+
     # At most two rows per (dataset, split): bounded by the parameters.
-    target = targets[0].unionByName(targets[1])
-    in_target = hashed.join(F.broadcast(target), ["dataset", "split_id", "_b"])
-    local_rank = F.row_number().over(
-        Window.partitionBy("dataset", "split_id", "_which").orderBy("_h", *units)
-    ) - 1
-    picked = in_target.withColumn("_r", local_rank).where(F.col("_r") == F.col("_local"))
+    target = counts.where(inside("_k1") | inside("_k2")).select(
+        "dataset",
+        "split_id",
+        "_b",
+        F.explode(
+            F.array(
+                F.when(inside("_k1"), F.struct(F.lit(1).alias("which"), (F.col("_k1") - F.col("_before")).alias("local"))),
+                F.when(inside("_k2"), F.struct(F.lit(2).alias("which"), (F.col("_k2") - F.col("_before")).alias("local"))),
+            )
+        ).alias("_t"),
+    ).where(F.col("_t").isNotNull()).select("dataset", "split_id", "_b", "_t.which", "_t.local")
+
+    in_target = per_split(unit_rows.select("dataset", *units)).join(
+        F.broadcast(target), ["dataset", "split_id", "_b"]
+    ).select("dataset", "split_id", "which", "local", "_h", *units).distinct()
+    local_rank = F.row_number().over(Window.partitionBy("dataset", "split_id", "which").orderBy("_h", *units)) - 1
+    picked = in_target.withColumn("_r", local_rank).where(F.col("_r") == F.col("local"))
     cut_rows = picked.groupBy("dataset", "split_id").agg(
-        F.max(F.when(F.col("_which") == 1, _order_key(units))).alias("cut1"),
-        F.max(F.when(F.col("_which") == 2, _order_key(units))).alias("cut2"),
+        F.max(F.when(F.col("which") == 1, _order_key(units))).alias("cut1"),
+        F.max(F.when(F.col("which") == 2, _order_key(units))).alias("cut2"),
     )
     sizes = counts.select("dataset", "split_id", "seed", "n").distinct()
     return sizes.join(cut_rows, ["dataset", "split_id"], "left")
