@@ -23,10 +23,18 @@ class Inputs:
         self.report = report or RunReport()
 
     def table(self, kind: str) -> DataFrame | None:
-        names = None
-        if kind != "dataset_catalog" and self.catalog is not None:
-            names = [r[0] for r in self.catalog.select("dataset").collect()]
-        return read_typed(self.spark, self.root, kind, names, self.report)
+        """The typed table, from the long-form file or else from the per-dataset folders."""
+        df = read_typed(self.spark, self.root, kind, None, self.report)
+        if df is None and kind != "dataset_catalog" and self.catalog_names:
+            df = read_typed(self.spark, self.root, kind, self.catalog_names, self.report)
+        return df
+
+    @cached_property
+    def catalog_names(self) -> list[str]:
+        """Dataset names of the catalog, needed only for the per-dataset layout."""
+        if self.catalog is None:
+            return []
+        return [r[0] for r in self.catalog.select("dataset").collect()]
 
     def require(self, kind: str) -> DataFrame:
         df = self.table(kind)

@@ -526,11 +526,11 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     from screenprep.sources.tables import read_raw
 
     inp = _inputs(spark, root)
-    names = None if inp.catalog is None else [r[0] for r in inp.catalog.select("dataset").collect()]
-    raw = {
-        t: read_raw(spark, root, t, names)
-        for t in ("experiments", "drugs", "samples", "transcriptomics", "copy_number", "mutations")
-    }
+    raw = {}
+    for t in ("experiments", "drugs", "samples", "transcriptomics", "copy_number", "mutations"):
+        raw[t] = read_raw(spark, root, t)
+        if raw[t] is None and inp.catalog_names:
+            raw[t] = read_raw(spark, root, t, inp.catalog_names)
     return reports.duplicate_row_report(raw)
 
 

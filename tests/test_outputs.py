@@ -113,3 +113,22 @@ def test_rerun_after_stop_equals_uninterrupted_run(spark, tables, run, tmp_path)
     clean.pop(".", None)
     again.pop(".", None)
     assert clean == again
+
+
+def test_matrix_files_read_back_to_the_long_matrix(spark, tables, run):
+    from screenprep.sources.matrix_files import read_matrix
+
+    out, _ = run
+    cells, genes = read_matrix(spark, f"{out}/x_data/cancer_copy_number.tsv", ["entrez_id", "gene_symbol", "ensembl_gene_id"])
+    got = {(r.improve_sample_id, r.gene_pos): float(r.value) for r in cells.collect()}
+    want = {(r.improve_sample_id, r.gene_pos): r.copy_number for r in jobs.copy_number_matrix(spark, tables).collect()}
+    assert got == want
+    axis = {r.gene_pos: (int(r.entrez_id), r.gene_symbol, r.ensembl_gene_id) for r in genes.collect()}
+    want_axis = {r.gene_pos: (r.entrez_id, r.gene_symbol, r.ensembl_gene_id)
+                 for r in jobs.matrix_gene_axis(spark, tables).collect() if r.matrix == "copy_number"}
+    assert axis == want_axis
+    classes, _ = read_matrix(spark, f"{out}/x_data/cancer_discretized_copy_number.tsv", ["entrez_id", "gene_symbol", "ensembl_gene_id"])
+    got = {(r.improve_sample_id, r.gene_pos): (None if r.value is None else int(r.value)) for r in classes.collect()}
+    want = {(r.improve_sample_id, r.gene_pos): r.copy_number_class
+            for r in jobs.discretized_copy_number_matrix(spark, tables).collect()}
+    assert got == want
