@@ -120,7 +120,7 @@ def mutation_counts(mutations: DataFrame, order: DatasetOrder) -> DataFrame:
 def mutation_matrix(mutations: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> Matrix:
     """Zero-filled counts over annotated genes; every sample with calls keeps a line.
 
-    Gene columns with no symbol (including genes missing from the reference)
+    Gene columns with no symbol (including genes missing from the gene reference)
     are removed before numbering.  Samples are numbered in binary order of
     their label, so SAMPLE_ID_10 precedes SAMPLE_ID_2.
     """
