@@ -558,3 +558,20 @@ def response_model_per_split(
         )
     smiles = None if inp.drugs is None else features.smiles_table(inp.drugs, inp.order)
     return model.response_model_per_split(rows, model.sample_features(expr, cn, muts), smiles)
+
+
+def sample_feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, how many response samples each feature matrix covers."""
+    inp, wide = _wide(spark, root)
+
+    def axis(df):
+        return None if df is None else eligible_rows(df, inp.order).select("improve_sample_id")
+
+    muts = None if inp.mutations is None else features.mutation_rows(inp.mutations, inp.order)
+    return reports.sample_feature_coverage(wide, axis(inp.transcriptomics), axis(inp.copy_number), muts)
+
+
+def response_outlier_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Response values outside their metric's valid range, with the range."""
+    inp = _inputs(spark, root)
+    return reports.response_outliers(response.numbered_response(inp.experiments, inp.order))

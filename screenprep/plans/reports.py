@@ -594,3 +594,76 @@ def dataset_inventory(catalog: DataFrame | None, tables: dict[str, DataFrame | N
         out = out.withColumn("dataset_ord", F.lit(None).cast("int"))
     cols = [F.coalesce(F.col(t), F.lit(0)).cast("long").alias(INVENTORY_COLUMNS[t]) for t in INVENTORY_TABLES]
     return out.select("dataset", "dataset_ord", *cols).withColumn("eligible", F.col("experiments_rows") > 0)
+
+
+def sample_feature_coverage(
+    wide: DataFrame,
+    expression_samples: DataFrame | None,
+    copy_number_samples: DataFrame | None,
+    mutation_samples: DataFrame | None,
+) -> DataFrame:
+    """Per dataset: its response samples and how many of them each feature matrix covers."""
+    samples = wide.select("dataset", "improve_sample_id").distinct()
+    flags = []
+    for name, ids in (
+        ("with_expression", expression_samples),
+        ("with_copy_number", copy_number_samples),
+        ("with_mutations", mutation_samples),
+    ):
+        if ids is None:
+            samples = samples.withColumn(name, F.lit(False))
+        else:
+            marks = ids.select("improve_sample_id").distinct().withColumn(name, F.lit(True))
+            samples = samples.join(marks, "improve_sample_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        flags.append(name)
+    every = F.col(flags[0]) & F.col(flags[1]) & F.col(flags[2])
+    return samples.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("response_samples"),
+        *[F.count(F.when(F.col(f), F.lit(1))).alias(f) for f in flags],
+        F.count(F.when(every, F.lit(1))).alias("with_all"),
+    )
+
+
+# Valid ranges of fitted metrics: (metric, lowest, highest); NULL means unbounded.
+METRIC_RANGES = (
+    ("fit_auc", 0.0, 1.0),
+    ("auc", 0.0, 1.0),
+    ("aac", 0.0, 1.0),
+    ("fit_einf", 0.0, None),
+    ("fit_r2", None, 1.0),
+    ("fit_ec50se", 0.0, None),
+    ("dss", 0.0, None),
+)
+
+
+def response_outliers(numbered: DataFrame) -> DataFrame:
+    """Response values outside their metric's valid range, one row per row and metric."""
+    checks = []
+    for metric, low, high in METRIC_RANGES:
+        v = F.col(metric)
+        bad = F.lit(False)
+        if low is not None:
+            bad = bad | (v < F.lit(low))
+        if high is not None:
+            bad = bad | (v > F.lit(high))
+        checks.append(
+            F.when(v.isNotNull() & bad, F.struct(F.lit(metric).alias("metric"), v.alias("value"),
+                                                 F.lit(low).cast("double").alias("lowest"),
+                                                 F.lit(high).cast("double").alias("highest")))
+        )
+    exploded = numbered.select(
+        "row_id", "dataset", "improve_sample_id", "improve_drug_id", "time", "study",
+        F.explode(F.array(*checks)).alias("_o"),
+    ).where(F.col("_o").isNotNull())
+    return exploded.select(
+        "row_id",
+        "dataset",
+        sample_label("improve_sample_id").alias("improve_sample_id"),
+        F.col("improve_drug_id").alias("improve_chem_id"),
+        "time",
+        "study",
+        "_o.metric",
+        "_o.value",
+        "_o.lowest",
+        "_o.highest",
+    )

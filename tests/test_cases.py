@@ -224,3 +224,26 @@ def test_correlation_is_null_without_variance(spark, scratch):
     assert got["aac"] == (4, None)
     assert got["fit_auc"][0] == 4 and math.isclose(got["fit_auc"][1], 1.0)
     assert got["fit_ic50"] == (0, None)
+
+
+def test_response_outliers_flag_values_outside_their_range(spark, scratch):
+    root = _root(spark, scratch, [
+        tb.experiment("a", 1, "A", "auc", 1.2),
+        tb.experiment("a", 1, "A", "fit_r2", -0.5),
+        tb.experiment("a", 1, "A", "fit_ic50", -7.0),
+        tb.experiment("a", 2, "A", "auc", 0.4),
+        tb.experiment("a", 2, "A", "dss", -1.0),
+    ])
+    got = sorted((r.improve_sample_id, r.metric, r.value) for r in jobs.response_outlier_rows(spark, root).collect())
+    assert got == [("SAMPLE_ID_1", "auc", 1.2), ("SAMPLE_ID_2", "dss", -1.0)]
+
+
+def test_sample_feature_coverage_counts_each_matrix(spark, scratch):
+    root = _root(
+        spark, scratch, [tb.experiment("a", s, "A") for s in (1, 2, 3)] + [tb.experiment("b", 4, "A")],
+        transcriptomics=[tb.omics("transcriptomics", "a", 1, 101, 1.0), tb.omics("transcriptomics", "b", 2, 101, None)],
+        copy_number=[tb.omics("copy_number", "a", 1, 101, 1.0)],
+        mutations=[tb.mutation("a", 1, 101, "m"), tb.mutation("a", 3, None, "m")],
+    )
+    got = {r.dataset: tuple(r)[1:] for r in jobs.sample_feature_coverage(spark, root).collect()}
+    assert got == {"a": (3, 2, 1, 1, 1), "b": (1, 0, 0, 0, 0)}

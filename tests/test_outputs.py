@@ -132,3 +132,13 @@ def test_matrix_files_read_back_to_the_long_matrix(spark, tables, run):
     want = {(r.improve_sample_id, r.gene_pos): r.copy_number_class
             for r in jobs.discretized_copy_number_matrix(spark, tables).collect()}
     assert got == want
+
+
+def test_feature_export_writes_response_and_five_feature_files(spark, tables, run, tmp_path):
+    from screenprep.plans.prepare import export_features
+
+    _, manifest = run
+    result = export_features(spark, tables, str(tmp_path / "export"))
+    got = {r.output: r.rows for r in result.manifest.collect()}
+    assert got == {k: v for k, v in manifest.items() if "_all" not in k and "_split_" not in k}
+    assert len(got) == 6
