@@ -76,10 +76,10 @@ def split_cuts(
     """Per (dataset, split_id): seed, unit count n and the two cut keys (NULL = beyond the last unit).
 
     ``unit_rows`` holds ``dataset`` and the unit columns, repeats allowed.  The
-    distinct units are shuffled once, to count them per hash bucket; that
-    count table (at most datasets x splits x 2^BUCKET_BITS rows) is
-    checkpointed.  The cut units are then found among the rows of the two
-    target buckets only, which are filtered out before any shuffle.
+    distinct units are computed once and checkpointed.  They are counted per
+    hash bucket; that count table (at most datasets x splits x 2^BUCKET_BITS
+    rows) is checkpointed too.  The cut units are then found among the units
+    of the two target buckets only, filtered out before any shuffle.
     """
     total = int(sum(ratio))
     first, second = int(ratio[0]), int(ratio[0] + ratio[1])
@@ -89,7 +89,8 @@ def split_cuts(
         exploded = df.select("dataset", *units, F.posexplode(seed_array).alias("split_id", "seed"))
         return _hashed(exploded, units).withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS))
 
-    distinct_units = unit_rows.select("dataset", *units).distinct()
+    # Distinct units are far fewer than rows; both passes below read this checkpoint.
+    distinct_units = unit_rows.select("dataset", *units).distinct().checkpoint(eager=True)
     counts = per_split(distinct_units).groupBy("dataset", "split_id", "seed", "_b").agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy("dataset", "split_id")
     earlier = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,9 +121,7 @@ def split_cuts(
         ).alias("_t"),
     ).where(F.col("_t").isNotNull()).select("dataset", "split_id", "_b", "_t.which", "_t.local")
 
-    in_target = per_split(unit_rows.select("dataset", *units)).join(
-        F.broadcast(target), ["dataset", "split_id", "_b"]
-    ).select("dataset", "split_id", "which", "local", "_h", *units).distinct()
+    in_target = per_split(distinct_units).join(F.broadcast(target), ["dataset", "split_id", "_b"])
     local_rank = F.row_number().over(Window.partitionBy("dataset", "split_id", "which").orderBy("_h", *units)) - 1
     picked = in_target.withColumn("_r", local_rank).where(F.col("_r") == F.col("local"))
     cut_rows = picked.groupBy("dataset", "split_id").agg(

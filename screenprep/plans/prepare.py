@@ -138,7 +138,7 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
         m = features.expression_matrix(inp.transcriptomics, gref, order)
         cells = _omics_cells(m, order, F.col("transcriptomics"), "transcriptomics")
         write_matrix(cells, m.genes, "transcriptomics", EXPRESSION_HEADER, ["_rank", "_sid"],
-                     run.path(FEATURE_FILES["cancer_gene_expression"]), "overwrite")
+                     run.path(FEATURE_FILES["cancer_gene_expression"]), "overwrite", ["_sid"])
         run.header_lines["cancer_gene_expression"] = len(EXPRESSION_HEADER)
         run.done("cancer_gene_expression")
     else:
@@ -151,12 +151,12 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
             m = features.Matrix(grid, m.genes, m.samples)
             cells = _omics_cells(m, order, F.col("copy_number"), "copy_number")
             write_matrix(cells, m.genes, "copy_number", COPY_NUMBER_HEADER, ["_rank", "_sid"],
-                         run.path(FEATURE_FILES["cancer_copy_number"]), "overwrite")
+                         run.path(FEATURE_FILES["cancer_copy_number"]), "overwrite", ["_sid"])
             run.header_lines["cancer_copy_number"] = len(COPY_NUMBER_HEADER)
             run.done("cancer_copy_number")
             classes = _omics_cells(m, order, copy_number_class("copy_number"), "copy_number_class")
             write_matrix(classes, m.genes, "copy_number_class", COPY_NUMBER_HEADER, ["_rank", "_sid"],
-                         run.path(FEATURE_FILES["cancer_discretized_copy_number"]), "overwrite")
+                         run.path(FEATURE_FILES["cancer_discretized_copy_number"]), "overwrite", ["_sid"])
             run.header_lines["cancer_discretized_copy_number"] = len(COPY_NUMBER_HEADER)
             run.done("cancer_discretized_copy_number")
         finally:
@@ -167,10 +167,14 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
     if _has_rows(inp.mutations, inp):
         mm = features.mutation_matrix(inp.mutations, gref, order)
         cells = mm.cells.select(
-            sample_label("improve_sample_id").alias("improve_sample_id"), "sample_pos", "gene_pos", "mutation_count"
+            sample_label("improve_sample_id").alias("improve_sample_id"),
+            F.col("improve_sample_id").alias("_sid"),
+            "sample_pos",
+            "gene_pos",
+            "mutation_count",
         )
         write_matrix(cells, mm.genes, "mutation_count", COPY_NUMBER_HEADER, ["sample_pos"],
-                     run.path(FEATURE_FILES["cancer_mutation_count"]), "overwrite")
+                     run.path(FEATURE_FILES["cancer_mutation_count"]), "overwrite", ["_sid"])
         run.header_lines["cancer_mutation_count"] = len(COPY_NUMBER_HEADER)
         run.done("cancer_mutation_count")
     else:

@@ -81,13 +81,16 @@ def write_matrix(
     sample_order: Sequence[str],
     path: str,
     mode: str = "errorifexists",
+    partition_cols: Sequence[str] = (),
 ) -> None:
     """Gene header lines, then one line per sample: its label, then its values in gene order.
 
     ``cells`` is the long matrix (improve_sample_id label, gene_pos, value and
     the ``sample_order`` columns); ``genes`` its gene axis.  Each header line
     starts with the annotation's name.  A sample's line is packed from its
-    cells, at most one per gene position.
+    cells, at most one per gene position.  ``partition_cols`` names the
+    columns the cells are already partitioned by (such as the numeric sample
+    id), so the packing groups without another shuffle.
     """
     packed_genes = genes.agg(
         F.array_sort(
@@ -102,7 +105,9 @@ def write_matrix(
             F.concat(F.lit(h + "\t"), F.array_join(F.transform("_g", _field(h)), "\t", "")).alias("value"),
         )
         headers = line if headers is None else headers.unionByName(line)
-    rows = cells.groupBy("improve_sample_id", *[c for c in sample_order if c != "improve_sample_id"]).agg(
+    keys = ["improve_sample_id", *[c for c in sample_order if c != "improve_sample_id"]]
+    keys += [c for c in partition_cols if c not in keys]
+    rows = cells.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("gene_pos", _text(value_col).alias("v")))).alias("_v")
     )
     body = rows.select(
