@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenprep.constants import COPY_NUMBER_EDGES
+from screenprep.operators.relational import bounded_join
 
 RIDGE = 1e-3
 FEATURES = (
@@ -120,14 +121,15 @@ def response_model_per_split(split_rows: DataFrame, samples: DataFrame | None, s
     train = rows.where(F.col("part") == "train")
     drug_mean = train.groupBy(*base, "improve_chem_id").agg(F.avg("auc").alias("_drug_mean"))
     all_mean = train.groupBy(*base).agg(F.avg("auc").alias("_all_mean"))
-    feats = rows.join(F.broadcast(all_mean), base, "inner").join(drug_mean, [*base, "improve_chem_id"], "left")
+    # Per-(dataset, split, drug) means are bounded by the drug list; broadcast when the count allows.
+    feats = bounded_join(rows.join(F.broadcast(all_mean), base, "inner"), drug_mean, [*base, "improve_chem_id"], "left")
     if samples is not None:
         feats = feats.join(samples, "improve_sample_id", "left")
     else:
         feats = feats.select("*", *[F.lit(None).cast("double").alias(c) for c in ("expr_mean", "cn_loss", "cn_gain", "log_burden")])
     if smiles is not None:
         lengths = smiles.groupBy("improve_chem_id").agg(F.max(F.length("canSMILES")).cast("double").alias("_smiles_len"))
-        feats = feats.join(lengths, "improve_chem_id", "left")
+        feats = bounded_join(feats, lengths, "improve_chem_id", "left")
     else:
         feats = feats.withColumn("_smiles_len", F.lit(None).cast("double"))
     design = _design(feats)

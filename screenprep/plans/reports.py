@@ -254,15 +254,14 @@ def drug_mean_baseline_error(split_rows: DataFrame) -> DataFrame:
 
 def shared_experiment_keys(experiments: DataFrame, order: DatasetOrder) -> DataFrame:
     """Experiment keys reported by two or more datasets, datasets listed in precedence order."""
-    per_key = experiments.select(*EXPERIMENT_KEY, "dataset").distinct()
-    grouped = per_key.groupBy(*EXPERIMENT_KEY).agg(
-        F.count(F.lit(1)).alias("dataset_count"),
-        F.array_sort(F.collect_list(F.struct(order.rank("dataset").alias("r"), F.col("dataset").alias("d")))).alias(
-            "_ds"
-        ),
-    )
-    return grouped.where(F.col("dataset_count") >= 2).select(
-        *EXPERIMENT_KEY, "dataset_count", F.transform("_ds", lambda s: s["d"]).alias("datasets")
+    # One set per key, holding at most one entry per dataset; it combines map-side.
+    grouped = experiments.groupBy(*EXPERIMENT_KEY).agg(
+        F.array_sort(F.collect_set(F.struct(order.rank("dataset").alias("r"), F.col("dataset").alias("d")))).alias("_ds")
+    )
+    return grouped.where(F.size("_ds") >= 2).select(
+        *EXPERIMENT_KEY,
+        F.size("_ds").cast("long").alias("dataset_count"),
+        F.transform("_ds", lambda s: s["d"]).alias("datasets"),
     )
 
 
