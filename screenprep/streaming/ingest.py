@@ -8,7 +8,9 @@ restarted at any point:
   two tables through Spark's exactly-once file sink;
 * keyed aggregates (the response upsert, first-seen pairs, daily load counts,
   late arrivals) keep running totals in Spark's state store and upsert each
-  micro-batch's touched keys into a stored Parquet table.
+  micro-batch's touched keys into a stored Parquet table, partitioned by a
+  hash bucket of (dataset, sample) where the key has a sample.  On a large
+  cluster the RocksDB state store provider keeps that state off the JVM heap.
 
 No watermark is used: the state keeps every key, so a late row (however
 late) still updates its key exactly once.  The upsert rewrites only the hash
@@ -32,7 +34,8 @@ from screenprep.session import ensure_checkpoint_dir, scratch_path
 from screenprep.sinks import storage
 from screenprep.sources.tables import typed
 
-# Hash buckets of a stored keyed table; an upsert rewrites the touched ones.
+# Default hash buckets of a stored keyed table; an upsert rewrites the touched ones.
+# Raise it (``buckets``) for stored tables far larger than one micro-batch.
 UPSERT_BUCKETS = 64
 
 
@@ -103,15 +106,22 @@ def validated_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 # Keyed aggregates with upsert
 
 
-def upsert_into(table: str, keys: Sequence[str], buckets: int = UPSERT_BUCKETS):
+def upsert_into(
+    table: str, keys: Sequence[str], bucket_cols: Sequence[str] | None = None, buckets: int = UPSERT_BUCKETS
+):
     """A ``foreachBatch`` function upserting each batch's rows into ``table`` by ``keys``.
 
-    Keys may hold NULLs, which match each other.
+    Keys may hold NULLs, which match each other.  The table is partitioned by
+    a hash bucket of ``bucket_cols`` (a prefix of the key, by default the
+    whole key); a batch rewrites only the buckets it touches.  New data
+    arrives as new samples, so bucketing by sample keeps a batch's rewrite to
+    few buckets.
     """
+    bucket_by = list(bucket_cols or keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+        updates = batch.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in bucket_by]), F.lit(buckets)))
         if not storage.exists(spark, table):
             updates.write.mode("overwrite").partitionBy("_bucket").parquet(table)
             return
@@ -139,14 +149,15 @@ def keyed_aggregate(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    bucket_cols: Sequence[str] | None = None,
+    buckets: int = UPSERT_BUCKETS,
 ):
     """Start a running aggregate by ``keys`` whose touched keys are upserted into ``table``."""
     grouped = stream.groupBy(*keys).agg(*aggs)
-    key_names = grouped.columns[: len(keys)]
     writer = (
         grouped.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(table, key_names))
+        .foreachBatch(upsert_into(table, list(keys), bucket_cols, buckets))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -185,8 +196,14 @@ def response_from_state(state: DataFrame, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def response_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    return keyed_aggregate(stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now)
+def response_upsert(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = UPSERT_BUCKETS
+):
+    """Start the response upsert: running metric sums per response key, upserted per batch."""
+    return keyed_aggregate(
+        stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now,
+        ["dataset", "improve_sample_id"], buckets,
+    )
 
 
 def response_upsert_job(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +219,10 @@ def first_seen_pairs(stream: DataFrame, table: str, checkpoint: str, available_n
         F.min("assay_date").alias("first_assay_date"),
         F.count(F.lit(1)).alias("rows"),
     ]
-    return keyed_aggregate(stream, ["dataset", "improve_sample_id", "improve_drug_id"], aggs, table, checkpoint, available_now)
+    return keyed_aggregate(
+        stream, ["dataset", "improve_sample_id", "improve_drug_id"], aggs, table, checkpoint, available_now,
+        ["dataset", "improve_sample_id"],
+    )
 
 
 def first_seen_pairs_job(spark: SparkSession, root: str) -> DataFrame:
