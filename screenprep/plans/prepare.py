@@ -131,7 +131,8 @@ def _omics_cells(m: features.Matrix, order, value: F.Column, value_col: str) ->
 
 
 def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
-    gref = features.gene_reference(inp.genes)
+    # Small (one row per gene and symbol) and used by all three matrices: computed once.
+    gref = features.gene_reference(inp.genes).checkpoint(eager=True)
     order = inp.order
 
     if _has_rows(inp.transcriptomics, inp):
@@ -191,11 +192,18 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
 
 
 def _manifest(run: _Run, with_lists: bool) -> DataFrame:
+    """Count the lines each written file holds after its header lines, reading the files back."""
     spark = run.spark
-    rows: list[tuple[str, int]] = [("response", spark.read.text(run.path(RESPONSE_FILE)).count() - 1)]
-    for name, rel in FEATURE_FILES.items():
-        if name in run.header_lines:
-            rows.append((name, spark.read.text(run.path(rel)).count() - run.header_lines[name]))
+    files = [("response", RESPONSE_FILE, 1)] + [
+        (name, rel, run.header_lines[name]) for name, rel in FEATURE_FILES.items() if name in run.header_lines
+    ]
+    counts = None
+    for name, rel, header in files:
+        one = spark.read.text(run.path(rel)).agg((F.count(F.lit(1)) - F.lit(header)).alias("rows")).select(
+            F.lit(name).alias("output"), "rows"
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    rows: list[tuple[str, int]] = [(r["output"], int(r["rows"])) for r in counts.collect()]
     if with_lists:
         path = run.path(SPLITS_DIR)
         names = [n[len("name="):] for n in storage.list_names(spark, path) if n.startswith("name=")]
