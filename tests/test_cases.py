@@ -247,3 +247,45 @@ def test_sample_feature_coverage_counts_each_matrix(spark, scratch):
     )
     got = {r.dataset: tuple(r)[1:] for r in jobs.sample_feature_coverage(spark, root).collect()}
     assert got == {"a": (3, 2, 1, 1, 1), "b": (1, 0, 0, 0, 0)}
+
+
+def test_run_omits_files_without_input_and_reports_them(spark, scratch):
+    from screenprep.plans.prepare import process_all
+
+    root = _root(
+        spark, scratch, [tb.experiment("a", s, "A") for s in range(1, 12)],
+        transcriptomics=[tb.omics("transcriptomics", "a", 1, 101, 1.0)],
+        copy_number=[tb.omics("copy_number", "a", 1, 101, 1.0)],
+    )
+    result = process_all(spark, root, f"{scratch}/out-omit", num_splits=2, seeds=[1, 2])
+    outputs = {r.output for r in result.manifest.collect()}
+    assert {"response", "cancer_gene_expression", "cancer_copy_number", "cancer_discretized_copy_number"} <= outputs
+    assert "cancer_mutation_count" not in outputs and "drug_SMILES" not in outputs
+    assert any("cancer_mutation_count" in m for m in result.report.omitted)
+    assert any("drug_SMILES" in m for m in result.report.omitted)
+    assert {"a_all", "a_split_0_train", "a_split_0_test", "a_split_0_val", "a_split_1_val"} <= outputs
+
+
+def test_run_fails_when_genes_lack_columns(spark, scratch):
+    from screenprep.plans.prepare import process_all
+
+    root = _root(spark, scratch, [tb.experiment("a", 1, "A")],
+                 genes=[{"entrez_id": 1, "gene_symbol": "G", "other_id": "E"}])
+    with pytest.raises(MissingColumnsError, match="other_id_source"):
+        process_all(spark, root, f"{scratch}/out-genes", num_splits=1, seeds=[1])
+
+
+def test_run_writes_empty_files_for_empty_parts(spark, scratch):
+    import glob
+    import os
+
+    from screenprep.plans.prepare import process_all
+
+    root = _root(spark, scratch, [tb.experiment("a", s, "A") for s in (1, 2, 3)])
+    out = f"{scratch}/out-empty"
+    result = process_all(spark, root, out, num_splits=1, seeds=[5])
+    manifest = {r.output: r.rows for r in result.manifest.collect()}
+    assert (manifest["a_split_0_train"], manifest["a_split_0_test"], manifest["a_split_0_val"]) == (3, 0, 0)
+    for part in ("test", "val"):
+        files = glob.glob(os.path.join(out, "splits", f"name=a_split_0_{part}", "part-*"))
+        assert files and all(os.path.getsize(f) == 0 for f in files)
