@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenprep.constants import SPLIT_TYPES
 from screenprep.functions.columns import copy_number_class, sample_label
 from screenprep.inputs import Inputs
+from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import eligible_rows
-from screenprep.plans import estimates, features, reports, response
+from screenprep.operators.splits import assign_parts, resolve_seeds, split_cuts, unit_columns, unit_parts
+from screenprep.plans import estimates, features, model, reports, response
+from screenprep.sources.tables import read_raw
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -142,12 +146,10 @@ def mutation_count_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _wide(spark, root):
-    from screenprep.plans.reports import wide_response
-
     inp = _inputs(spark, root)
     if not inp.order.eligible:
         raise ValueError("experiments is empty")
-    return inp, wide_response(inp.experiments)
+    return inp, reports.wide_response(inp.experiments)
 
 
 def metric_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -215,16 +217,12 @@ def model_ready_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_parts(inp, split_type, num_splits, seeds):
-    from screenprep.operators.splits import resolve_seeds, split_cuts, unit_columns, unit_parts
-
     numbered = response.numbered_response(inp.experiments, inp.order)
     lists = response.row_lists(numbered, inp.experiments)
     units = unit_columns(split_type)
     used = resolve_seeds(num_splits, seeds)
     unit_rows = inp.experiments.select("dataset", *units)
     cuts = split_cuts(unit_rows, units, used)
-    from screenprep.operators.splits import assign_parts
-
     parts = assign_parts(lists, cuts, units)
     return parts, unit_parts(unit_rows, cuts, units), cuts
 
@@ -242,9 +240,6 @@ def split_overlap_check(
     spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None
 ) -> DataFrame:
     """Leakage check of all three split types: entities listed under two or more parts."""
-    from screenprep.constants import SPLIT_TYPES
-    from screenprep.operators.splits import resolve_seeds
-
     inp = _inputs(spark, root)
     used = resolve_seeds(num_splits, seeds)
     frames = []
@@ -453,8 +448,6 @@ def matrix_gene_axis(spark: SparkSession, root: str) -> DataFrame:
 
 def matrix_sample_axis(spark: SparkSession, root: str) -> DataFrame:
     """The samples of each feature matrix, their line order and supplying dataset."""
-    from screenprep.operators.numbering import dense_row_ids
-
     inp = _inputs(spark, root)
     frames = []
     for kind, names in (("transcriptomics", ["expression"]), ("copy_number", ["copy_number", "discretized_copy_number"])):
@@ -523,8 +516,6 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeating another row in every column, per raw table and dataset."""
-    from screenprep.sources.tables import read_raw
-
     inp = _inputs(spark, root)
     raw = {}
     for t in ("experiments", "drugs", "samples", "transcriptomics", "copy_number", "mutations"):
@@ -545,8 +536,6 @@ def response_model_per_split(
     spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
 ) -> DataFrame:
     """Ridge model of auc per split from drug and sample features; test and val scores."""
-    from screenprep.plans import model
-
     inp = _inputs(spark, root)
     rows = split_response_tables(spark, root, split_type, num_splits, seeds)
     expr = None if inp.transcriptomics is None else features.sparse_cells(inp.transcriptomics, "transcriptomics", inp.order)
