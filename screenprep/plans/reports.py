@@ -73,7 +73,9 @@ def response_by_cancer_type(wide: DataFrame, samples: DataFrame) -> DataFrame:
     types = samples.select(
         "dataset", "improve_sample_id", normalised_text("cancer_type").alias("cancer_type")
     ).distinct()
-    joined = wide.join(types, ["dataset", "improve_sample_id"], "left")
+    # One row per (dataset, sample): broadcast when its counted size allows, so a hot sample
+    # on the response side never concentrates in one shuffle partition.
+    joined = bounded_join(wide, types, ["dataset", "improve_sample_id"], "left")
     return joined.groupBy("cancer_type", F.col("improve_drug_id").alias("improve_chem_id")).agg(
         F.count(F.lit(1)).alias("response_rows"),
         F.count_distinct("improve_sample_id").alias("samples"),
@@ -144,7 +146,7 @@ def model_ready_rows(
         if ids is None:
             return df.withColumn(name, F.lit(False))
         marks = ids.select(F.col(key).alias(key)).distinct().withColumn(name, F.lit(True))
-        return df.join(marks, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        return bounded_join(df, marks, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
     out = flag(out, expression_samples, "improve_sample_id", "has_expression")
     out = flag(out, copy_number_samples, "improve_sample_id", "has_copy_number")
@@ -501,7 +503,7 @@ def orphan_references(
             cols.append("entrez_id")
         rows = df.select(*cols)
         if sample_ids is not None:
-            rows = rows.join(sample_ids, "improve_sample_id", "left")
+            rows = bounded_join(rows, sample_ids, "improve_sample_id", "left")
         else:
             rows = rows.withColumn("_ks", F.lit(None).cast("int"))
         if has_drug:
@@ -613,7 +615,9 @@ def sample_feature_coverage(
             samples = samples.withColumn(name, F.lit(False))
         else:
             marks = ids.select("improve_sample_id").distinct().withColumn(name, F.lit(True))
-            samples = samples.join(marks, "improve_sample_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+            samples = bounded_join(samples, marks, "improve_sample_id", "left").withColumn(
+                name, F.coalesce(F.col(name), F.lit(False))
+            )
         flags.append(name)
     every = F.col(flags[0]) & F.col(flags[1]) & F.col(flags[2])
     return samples.groupBy("dataset").agg(
