@@ -8,32 +8,32 @@ precedence; the others are ignored and never fill its gaps.  Matrices stay long
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenprep.operators.numbering import dense_row_ids
-from screenprep.operators.relational import BROADCAST_ROWS, DatasetOrder, eligible_rows
+from screenprep.operators.relational import BROADCAST_ROWS, DatasetOrder, bounded_join, eligible_rows
 
 
 def winning_cells(omics: DataFrame, value_col: str, order: DatasetOrder) -> DataFrame:
     """Cells of each sample's winning dataset, one per (sample, gene), NULL-valued cells kept.
 
     The winner is the eligible dataset of highest precedence holding any row for
-    the sample.  A cell's value is the mean of its non-null values.  Rows are
-    hash-partitioned by sample once; the cell aggregate and the per-sample
-    winner window both reuse that partitioning, and a sample holds at most one
-    cell per gene and dataset.
+    the sample.  A cell's value is the mean of its non-null values.  Cells are
+    aggregated first (combined map-side, shuffled by the whole cell key, so
+    repeated rows of one sample never meet in one task); each sample's winner
+    comes from a second small aggregate and is applied by a semi join that is
+    broadcast when the sample count allows.  After this a sample holds at
+    most one cell per gene.
     """
     rows = eligible_rows(omics, order).select(
         "improve_sample_id", "entrez_id", "dataset", order.rank("dataset").alias("_rank"), value_col
     )
-    cells = (
-        rows.repartition("improve_sample_id")
-        .groupBy("improve_sample_id", "entrez_id", "dataset", "_rank")
-        .agg(F.avg(value_col).alias(value_col))
+    cells = rows.groupBy("improve_sample_id", "entrez_id", "dataset", "_rank").agg(
+        F.avg(value_col).alias(value_col)
     )
-    best = F.min("_rank").over(Window.partitionBy("improve_sample_id"))
-    return cells.withColumn("_best", best).where(F.col("_rank") == F.col("_best")).drop("_best")
+    winners = rows.groupBy("improve_sample_id").agg(F.min("_rank").alias("_rank"))
+    return bounded_join(cells, winners, ["improve_sample_id", "_rank"], "left_semi")
 
 
 def merged_cells(omics: DataFrame, value_col: str, order: DatasetOrder) -> DataFrame:
