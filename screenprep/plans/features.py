@@ -16,7 +16,7 @@ from screenprep.constants import COPY_NUMBER_FILL, ENSEMBL_SOURCE, EXPRESSION_FI
 from screenprep.functions.columns import copy_number_class, sample_label
 from screenprep.operators.merge import dense_grid, gene_axis, merged_cells, winning_cells
 from screenprep.operators.numbering import dense_row_ids
-from screenprep.operators.relational import DatasetOrder, eligible_rows, keep_first
+from screenprep.operators.relational import DatasetOrder, bounded_join, eligible_rows, keep_first
 
 GRID_COLUMNS = ("improve_sample_id", "gene_pos", "entrez_id", "ensembl_gene_id", "gene_symbol")
 
@@ -136,7 +136,7 @@ def mutation_matrix(mutations: DataFrame, gene_ref: DataFrame, order: DatasetOrd
     samples = dense_row_ids(labels, ["_label"], "sample_pos").select(
         "improve_sample_id", F.col("sample_pos").cast("int").alias("sample_pos")
     )
-    positioned = counts.join(samples, "improve_sample_id")
+    positioned = bounded_join(counts, samples, "improve_sample_id")
     grid = dense_grid(
         positioned, ["improve_sample_id", "sample_pos"], "mutation_count", axis, MUTATION_FILL
     ).withColumn("mutation_count", F.col("mutation_count").cast("long"))

@@ -124,7 +124,7 @@ def response_model_per_split(split_rows: DataFrame, samples: DataFrame | None, s
     # Per-(dataset, split, drug) means are bounded by the drug list; broadcast when the count allows.
     feats = bounded_join(rows.join(F.broadcast(all_mean), base, "inner"), drug_mean, [*base, "improve_chem_id"], "left")
     if samples is not None:
-        feats = feats.join(samples, "improve_sample_id", "left")
+        feats = bounded_join(feats, samples, "improve_sample_id", "left")
     else:
         feats = feats.select("*", *[F.lit(None).cast("double").alias(c) for c in ("expr_mean", "cn_loss", "cn_gain", "log_burden")])
     if smiles is not None:
