@@ -117,9 +117,13 @@ def bounded_join(
 ) -> DataFrame:
     """Join, broadcasting ``small`` only when its counted size is within ``limit``.
 
-    Above the limit the join is left to a shuffle join, whose skewed partitions
-    adaptive execution splits.
+    Unless ``small_rows`` is given, ``small`` is checkpointed once and counted
+    from the checkpoint, so counting does not recompute it and the join reads
+    the very rows that were counted.  Above the limit the join is a shuffle
+    join, whose skewed partitions adaptive execution splits.
     """
-    n = small.count() if small_rows is None else small_rows
-    side = F.broadcast(small) if n <= limit else small
+    if small_rows is None:
+        small = small.checkpoint(eager=True)
+        small_rows = small.count()
+    side = F.broadcast(small) if small_rows <= limit else small
     return big.join(side, on, how)
