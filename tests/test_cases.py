@@ -289,3 +289,31 @@ def test_run_writes_empty_files_for_empty_parts(spark, scratch):
     for part in ("test", "val"):
         files = glob.glob(os.path.join(out, "splits", f"name=a_split_0_{part}", "part-*"))
         assert files and all(os.path.getsize(f) == 0 for f in files)
+
+
+def test_per_dataset_text_files_are_typed_by_name(spark, scratch):
+    import os
+
+    from screenprep.inputs import Inputs
+
+    root = tb.new_root(scratch)
+    tb.write_table(spark, root, "dataset_catalog", tb.catalog("a", "b"))
+    tb.write_table(spark, root, "genes", [tb.gene(101, "G", "E", 0)])
+    os.makedirs(f"{root}/a", exist_ok=True)
+    os.makedirs(f"{root}/b", exist_ok=True)
+    # Made-up screening rows; columns in a different order than declared, ids as text.
+    with open(f"{root}/a/experiments.tsv", "w") as f:
+        f.write("dose_response_value\tdose_response_metric\timprove_drug_id\timprove_sample_id\ttime\tstudy\n")
+        f.write("0.25\tauc\tA\t12.0\t24\ts\n")
+        f.write("0.75\tauc\tA\t12\t24\ts\n")
+        f.write("\tauc\tB\t3\t\t\n")
+    with open(f"{root}/b/experiments.csv", "w") as f:
+        f.write("improve_sample_id,improve_drug_id,time,study,dose_response_metric,dose_response_value,extra\n")
+        f.write("12,A,24,s,auc,NaN,x\n")
+    inp = Inputs(spark, root)
+    rows = sorted(inp.experiments.collect(), key=lambda r: (r.dataset, r.improve_drug_id, r.dose_response_value or 0))
+    assert [(r.dataset, r.improve_sample_id, r.improve_drug_id, r.time, r.dose_response_value) for r in rows] == [
+        ("a", 12, "A", 24, 0.25), ("a", 12, "A", 24, 0.75), ("a", 3, "B", None, None), ("b", 12, "A", 24, None),
+    ]
+    resp = {(r.dataset, r.improve_chem_id): r.auc for r in jobs.response_table(spark, root).collect()}
+    assert resp == {("a", "A"): 0.5, ("a", "B"): None, ("b", "A"): None}
