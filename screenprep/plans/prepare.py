@@ -94,7 +94,8 @@ def _write_response(run: _Run, numbered: DataFrame) -> None:
 
 
 def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_splits, seeds) -> None:
-    lists = response.row_lists(numbered, inp.experiments)
+    # Both the dataset lists and every split list are cut from these rows: computed once.
+    lists = response.row_lists(numbered, inp.experiments).checkpoint(eager=True)
     parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds)
     named = lists.select(F.concat(F.col("dataset"), F.lit("_all")).alias("name"), "row_id").unionByName(
         parts.select(
