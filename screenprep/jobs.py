@@ -216,9 +216,10 @@ def model_ready_rows(spark: SparkSession, root: str) -> DataFrame:
 # Split reports
 
 
-def _split_parts(inp, split_type, num_splits, seeds):
-    numbered = response.numbered_response(inp.experiments, inp.order)
-    lists = response.row_lists(numbered, inp.experiments)
+def _split_parts(inp, split_type, num_splits, seeds, lists=None):
+    if lists is None:
+        numbered = response.numbered_response(inp.experiments, inp.order)
+        lists = response.row_lists(numbered, inp.experiments)
     units = unit_columns(split_type)
     used = resolve_seeds(num_splits, seeds)
     unit_rows = inp.experiments.select("dataset", *units)
@@ -242,9 +243,12 @@ def split_overlap_check(
     """Leakage check of all three split types: entities listed under two or more parts."""
     inp = _inputs(spark, root)
     used = resolve_seeds(num_splits, seeds)
+    numbered = response.numbered_response(inp.experiments, inp.order)
+    # The three split types cut the same row lists: computed once.
+    lists = response.row_lists(numbered, inp.experiments).checkpoint(eager=True)
     frames = []
     for split_type in SPLIT_TYPES:
-        parts, _, cuts = _split_parts(inp, split_type, num_splits, used)
+        parts, _, cuts = _split_parts(inp, split_type, num_splits, used, lists)
         frames.append(reports.split_overlap(parts, split_type, cuts))
     out = frames[0]
     for f in frames[1:]:
