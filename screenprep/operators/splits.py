@@ -9,9 +9,9 @@ down: the shares hold over units, and units never straddle parts.
 Ranks are never materialised.  Only the two *cut* units (those of rank
 ceil(0.8n) and ceil(0.9n)) are found: units are counted per hash-prefix bucket,
 the buckets holding the cut ranks are located from cumulative counts, and only
-the units of those two buckets are ranked.  A row is then placed by comparing its unit's
-(hash, unit) with the cuts, through a broadcast of one row per (dataset,
-split).  The result depends only on the seeds and the set of units, not on row
+the units of those two buckets (about n / 4096 each) are ranked.  A row is
+then placed by comparing its unit's (hash, unit) with the cuts, through a
+broadcast of one row per (dataset, split).  The result depends only on the seeds and the set of units, not on row
 order or partitioning.
 """
 

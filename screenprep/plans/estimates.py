@@ -20,8 +20,11 @@ DISTINCT_RSD = 0.01
 # Counts below this are exact: estimates under the guard are recounted exactly.
 EXACT_BELOW = 1000
 EXACT_GUARD = 2000
-# Accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
+# Accuracy of percentile_approx: rank error at most n / accuracy.  Metric quantiles have few
+# groups; the per-gene median has one sketch per gene, so it uses a smaller sketch that still
+# keeps the rank error ten times below 1% of n.
 QUANTILE_ACCURACY = 10_000
+GENE_MEDIAN_ACCURACY = 1_000
 
 UNIT_EXPRESSIONS = {
     "samples": ("improve_sample_id",),
@@ -93,5 +96,5 @@ def heavy_hitter_drugs(experiments: DataFrame, share: float = 0.01) -> DataFrame
 
 def approx_gene_median(cells: DataFrame, value_col: str) -> DataFrame:
     return cells.groupBy("entrez_id").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(value_col, 0.5, QUANTILE_ACCURACY).alias("median")
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value_col, 0.5, GENE_MEDIAN_ACCURACY).alias("median")
     )
