@@ -11,6 +11,7 @@ Layout under the output folder::
     x_data/cancer_mutation_count.tsv/
     x_data/drug_SMILES.tsv/
     manifest/                                    (output, rows) of every file written
+    report/                                      skipped datasets, omitted files, seeds used
 
 Each output is a folder of ordered part files.  The run first writes its
 parameters into the output folder itself; with ``overwrite`` that write
@@ -249,7 +250,18 @@ def _run(
     if with_lists:
         _write_lists(run, inp, numbered, split_type, num_splits, used)
     _write_features(run, inp, report)
-    return RunResult(_manifest(run, with_lists), report, used)
+    manifest = _manifest(run, with_lists)
+    _write_report(run, report, used)
+    return RunResult(manifest, report, used)
+
+
+def _write_report(run: _Run, report: RunReport, seeds: Sequence[int]) -> None:
+    """Keep the run's messages with its files: skipped datasets, omitted files, seeds used."""
+    lines = [f"skipped\t{m}" for m in report.skipped] + [f"omitted\t{m}" for m in report.omitted]
+    lines.append("seeds\t" + ",".join(map(str, seeds)))
+    run.spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite").text(
+        run.path("report")
+    )
 
 
 def process_all(

@@ -264,6 +264,9 @@ def test_run_omits_files_without_input_and_reports_them(spark, scratch):
     assert any("cancer_mutation_count" in m for m in result.report.omitted)
     assert any("drug_SMILES" in m for m in result.report.omitted)
     assert {"a_all", "a_split_0_train", "a_split_0_test", "a_split_0_val", "a_split_1_val"} <= outputs
+    report = [r.value for r in spark.read.text(f"{scratch}/out-omit/report").collect()]
+    assert "seeds\t1,2" in report
+    assert any(line.startswith("omitted\t") and "drug_SMILES" in line for line in report)
 
 
 def test_run_fails_when_genes_lack_columns(spark, scratch):
