@@ -435,14 +435,14 @@ def matrix_gene_axis(spark: SparkSession, root: str) -> DataFrame:
     gref = features.gene_reference(inp.genes)
     frames = []
     if inp.transcriptomics is not None:
-        axis = features.expression_matrix(inp.transcriptomics, gref, inp.order).genes
+        axis = features.expression_axis(inp.transcriptomics, gref, inp.order)
         frames.append(axis.select(F.lit("expression").alias("matrix"), "*"))
     if inp.copy_number is not None:
-        axis = features.copy_number_matrix(inp.copy_number, gref, inp.order).genes
+        axis = features.copy_number_axis(inp.copy_number, gref, inp.order)
         frames.append(axis.select(F.lit("copy_number").alias("matrix"), "*"))
         frames.append(axis.select(F.lit("discretized_copy_number").alias("matrix"), "*"))
     if inp.mutations is not None:
-        axis = features.mutation_matrix(inp.mutations, gref, inp.order).genes
+        axis = features.mutation_gene_axis(inp.mutations, gref, inp.order)
         frames.append(axis.select(F.lit("mutation_count").alias("matrix"), "*"))
     out = frames[0]
     for f in frames[1:]:
@@ -473,12 +473,12 @@ def matrix_sample_axis(spark: SparkSession, root: str) -> DataFrame:
                 )
             )
     if inp.mutations is not None:
-        samples = features.mutation_matrix(inp.mutations, features.gene_reference(inp.genes), inp.order).samples
+        samples = features.mutation_sample_axis(inp.mutations, inp.order)
         frames.append(
             samples.select(
                 F.lit("mutation_count").alias("matrix"),
                 sample_label("improve_sample_id").alias("improve_sample_id"),
-                "dataset",
+                F.lit(None).cast("string").alias("dataset"),
                 "sample_pos",
             )
         )

@@ -55,15 +55,30 @@ def _omics_matrix(
     unannotated: str | None,
 ) -> Matrix:
     cells = winning_cells(omics, value_col, order)
-    ids = eligible_rows(omics, order).select("entrez_id").distinct()
-    if drop_gene_zero:
-        ids = ids.where(F.col("entrez_id") != F.lit(0))
-    axis = gene_axis(ids, gene_ref, unannotated)
+    axis = omics_gene_axis(omics, gene_ref, order, drop_gene_zero, unannotated)
     grid = dense_grid(cells, ["improve_sample_id", "dataset"], value_col, axis, fill)
     samples = cells.select("improve_sample_id", "dataset").distinct()
     return Matrix(grid, axis, samples)
 
 
+def omics_gene_axis(
+    omics: DataFrame, gene_ref: DataFrame, order: DatasetOrder, drop_gene_zero: bool, unannotated: str | None
+) -> DataFrame:
+    """Gene columns of an omics matrix: every gene id in eligible rows, annotated and numbered."""
+    ids = eligible_rows(omics, order).select("entrez_id").distinct()
+    if drop_gene_zero:
+        ids = ids.where(F.col("entrez_id") != F.lit(0))
+    return gene_axis(ids, gene_ref, unannotated)
+
+
+def expression_axis(transcriptomics: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> DataFrame:
+    return omics_gene_axis(transcriptomics, gene_ref, order, True, "0")
+
+
+def copy_number_axis(copy_number: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> DataFrame:
+    return omics_gene_axis(copy_number, gene_ref, order, False, None)
+
+
 def expression_matrix(transcriptomics: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> Matrix:
     """Merged expression: gene 0 dropped, unannotated genes labelled '0', gaps 0."""
     return _omics_matrix(transcriptomics, "transcriptomics", gene_ref, order, EXPRESSION_FILL, True, "0")
@@ -125,22 +140,40 @@ def mutation_matrix(mutations: DataFrame, gene_ref: DataFrame, order: DatasetOrd
     their label, so SAMPLE_ID_10 precedes SAMPLE_ID_2.
     """
     counts = mutation_counts(mutations, order)
+    axis = _mutation_gene_axis(counts, gene_ref)
+    samples = _mutation_sample_axis(counts)
+    positioned = bounded_join(counts, samples, "improve_sample_id")
+    grid = dense_grid(
+        positioned, ["improve_sample_id", "sample_pos"], "mutation_count", axis, MUTATION_FILL
+    ).withColumn("mutation_count", F.col("mutation_count").cast("long"))
+    return Matrix(grid, axis, samples.withColumn("dataset", F.lit(None).cast("string")))
+
+
+def _mutation_gene_axis(counts: DataFrame, gene_ref: DataFrame) -> DataFrame:
     ids = counts.select("entrez_id").distinct()
     annotated = ids.join(
         gene_ref.select("entrez_id", "ensembl_gene_id", "gene_symbol", "source_row"), "entrez_id", "inner"
     ).where(F.col("gene_symbol").isNotNull())
-    axis = dense_row_ids(annotated, ["entrez_id", "source_row"], "gene_pos").select(
+    return dense_row_ids(annotated, ["entrez_id", "source_row"], "gene_pos").select(
         F.col("gene_pos").cast("int").alias("gene_pos"), "entrez_id", "ensembl_gene_id", "gene_symbol"
     )
+
+
+def _mutation_sample_axis(counts: DataFrame) -> DataFrame:
     labels = counts.select("improve_sample_id").distinct().withColumn("_label", sample_label("improve_sample_id"))
-    samples = dense_row_ids(labels, ["_label"], "sample_pos").select(
+    return dense_row_ids(labels, ["_label"], "sample_pos").select(
         "improve_sample_id", F.col("sample_pos").cast("int").alias("sample_pos")
     )
-    positioned = bounded_join(counts, samples, "improve_sample_id")
-    grid = dense_grid(
-        positioned, ["improve_sample_id", "sample_pos"], "mutation_count", axis, MUTATION_FILL
-    ).withColumn("mutation_count", F.col("mutation_count").cast("long"))
-    return Matrix(grid, axis, samples.withColumn("dataset", F.lit(None).cast("string")))
+
+
+def mutation_gene_axis(mutations: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> DataFrame:
+    """Gene columns of the mutation-count matrix."""
+    return _mutation_gene_axis(mutation_counts(mutations, order), gene_ref)
+
+
+def mutation_sample_axis(mutations: DataFrame, order: DatasetOrder) -> DataFrame:
+    """Samples of the mutation-count matrix with their line positions (label order)."""
+    return _mutation_sample_axis(mutation_counts(mutations, order))
 
 
 def mutation_output(matrix: Matrix) -> DataFrame:
