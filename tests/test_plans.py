@@ -44,4 +44,6 @@ def test_split_joins_do_not_grow_with_split_count(spark, tables):
         df = jobs.mixed_set_splits(spark, tables, num_splits=n, seeds=list(range(n)))
         return len(re.findall(r"^\(\d+\) \w*Join", plan(df), re.M))
 
-    assert joins(2) == joins(10)
+    two = joins(2)
+    assert two > 0
+    assert two == joins(10)
