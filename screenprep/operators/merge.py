@@ -95,7 +95,16 @@ def dense_grid(
         ).alias("_cells")
     )
     if n_genes == 0:
-        return per_sample.limit(0).select(*sample_cols, F.lit(None).cast("int").alias("gene_pos"))
+        value_type = sample_cells.schema[value_col].dataType
+        return per_sample.limit(0).select(
+            *sample_cols,
+            F.lit(None).cast("int").alias("gene_pos"),
+            F.lit(None).cast("long").alias("entrez_id"),
+            F.lit(None).cast("string").alias("ensembl_gene_id"),
+            F.lit(None).cast("string").alias("gene_symbol"),
+            F.lit(None).cast(value_type).alias(out_col),
+            F.lit(None).cast("boolean").alias("measured"),
+        )
     expanded = per_sample.select(
         *sample_cols, "_cells", F.explode(F.sequence(F.lit(0), F.lit(n_genes - 1))).alias("gene_pos")
     )

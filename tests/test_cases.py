@@ -320,3 +320,11 @@ def test_per_dataset_text_files_are_typed_by_name(spark, scratch):
     ]
     resp = {(r.dataset, r.improve_chem_id): r.auc for r in jobs.response_table(spark, root).collect()}
     assert resp == {("a", "A"): 0.5, ("a", "B"): None, ("b", "A"): None}
+
+
+def test_expression_with_only_gene_zero_gives_an_empty_matrix(spark, scratch):
+    root = _root(spark, scratch, [tb.experiment("a", 1, "A")],
+                 transcriptomics=[tb.omics("transcriptomics", "a", 1, 0, 2.0)])
+    df = jobs.expression_matrix(spark, root)
+    assert df.columns == ["improve_sample_id", "gene_pos", "entrez_id", "ensembl_gene_id", "gene_symbol", "transcriptomics"]
+    assert df.count() == 0
