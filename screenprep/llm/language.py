@@ -9,8 +9,8 @@ false positives is taken off, and the language with the largest count wins.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,23 +23,17 @@ SLOTS = 20  # 2**SLOTS masks
 HASHES = 3
 SIZES = (2, 3, 4)  # letters in an n-gram, word ends included
 PIECE = 1 << 20
-
-
-@lru_cache(1)
-def _letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def ngrams(text: bytes | None) -> np.ndarray:
     """Hashes of the letter n-grams of a text, in lower case, with one blank between words; empty without letters."""
     text, found = (text or b"").decode("utf-8", "replace"), []
     for at in range(0, len(text), PIECE):
-        codes = np.frombuffer(text[at : at + PIECE].lower().encode("utf-32-le", "replace"), np.uint32)
-        letter = _letters()[codes]
-        if not letter.any():
+        words = LETTERS.findall(text[at : at + PIECE].lower())
+        if not words:
             continue
-        codes = np.where(letter, codes, 32)[letter | np.concatenate([[True], letter[:-1]])].astype(np.uint64)
-        codes = np.concatenate([[np.uint64(32)], codes, [np.uint64(32)]])
+        codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
         total = codes.copy()
         for n in range(2, max(SIZES) + 1):
             total = total[:-1] * np.uint64(0x110001) + codes[n - 1 :]
@@ -97,23 +91,23 @@ def identify_language(docs: DataFrame, model: bytes) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
 
-    @lru_cache(1)
-    def loaded():
+    def prepare():
         head, _, body = model.value.partition(b"\n")
         masks, langs = np.frombuffer(body, np.uint64), json.loads(head)
-        wrong = [(float((masks >> np.uint64(k) & np.uint64(1)).mean())) ** HASHES for k in range(len(langs))]
-        return langs, masks, np.array(wrong)
-
-    def judge(text):
-        grams = ngrams(text)
-        langs, masks, wrong = loaded()
-        if not len(grams) or not langs:
-            return "und", 0.0
-        one, two, three = _slots(grams)
-        held = masks[one] & masks[two] & masks[three]
-        counts = np.array([np.count_nonzero(held & np.uint64(1 << k)) for k in range(len(langs))])
-        counts = np.maximum((counts - wrong * len(grams)) / (1 - wrong + 1e-9), 0)
-        best = int(counts.argmax())
-        return langs[best], float(counts[best] / max(counts.sum(), 1e-9))
-
-    return per_text(docs, judge, "lang_pred string, score double")
+        bits = [np.uint64(1 << k) for k in range(len(langs))]
+        wrong = np.array([(np.count_nonzero(masks & bit) / len(masks)) ** HASHES for bit in bits])
+
+        def judge(text):
+            grams = ngrams(text)
+            if not len(grams) or not langs:
+                return "und", 0.0
+            one, two, three = _slots(grams)
+            held = masks[one] & masks[two] & masks[three]
+            counts = np.array([np.count_nonzero(held & bit) for bit in bits])
+            counts = np.maximum((counts - wrong * len(grams)) / (1 - wrong + 1e-9), 0)
+            best = int(counts.argmax())
+            return langs[best], float(counts[best] / max(counts.sum(), 1e-9))
+
+        return judge
+
+    return per_text(docs, prepare, "lang_pred string, score double")

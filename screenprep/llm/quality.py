@@ -67,10 +67,16 @@ def quality_scores(docs: DataFrame, model: bytes) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(text):
-        found = features(text)
-        total = float(np.frombuffer(model.value, np.float32)[found].sum(dtype=float)) / len(found) ** 0.5
-        score = float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-        return score, int(score >= 0.5)
+    def prepare():
+        weights = np.frombuffer(model.value, np.float32)
 
-    return per_text(docs, judge, "score double, predicted int")
+        def judge(text):
+            found = features(text)
+            total = float(weights[found].sum(dtype=float)) / len(found) ** 0.5
+            score = float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            return score, int(score >= 0.5)
+
+        return judge
+
+    scores = per_text(docs, prepare, "score double, predicted long")
+    return scores.withColumn("predicted", F.col("predicted").cast("int"))

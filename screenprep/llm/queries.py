@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenprep.llm.boilerplate import without_shared_lines
+from screenprep.llm.chat import format_turns, formatted_digests
+from screenprep.llm.decontamination import overlaps
 from screenprep.llm.language import fit_language, identify_language
+from screenprep.llm.mixing import mixed
 from screenprep.llm.near_duplicates import near_duplicates
 from screenprep.llm.quality import fit_quality, quality_scores
-from screenprep.llm.samples import not_in_fold
+from screenprep.llm.samples import not_in_fold, sampled
 from screenprep.llm.tokens import count_tokens
+from screenprep.llm.url_filter import RULES, fit_url_model, judged, matched_rule, parsed
+from screenprep.llm.vectors import similar_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +45,38 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document under the 50k byte-level vocabulary."""
     return count_tokens(_table(spark, root, "documents"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.98 or more."""
+    return similar_vectors(_table(spark, root, "embeddings"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark text, with some words exchanged at most."""
+    return overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that ten or more sources share."""
+    return without_shared_lines(_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of 150 % of all sizes takes."""
+    return mixed(_table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str, most: int = 5000) -> DataFrame:
+    """Verdict on every page's address.
+
+    The model learns from at most ``most`` addresses that the rules decide.
+    """
+    pages = _table(spark, root, "pages")
+    known = parsed(pages).withColumn("rule", matched_rule(RULES)).where("rule is not null")
+    return judged(pages, fit_url_model(sampled(known.select("page_id", "url", "rule.verdict"), most, "page_id")))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of conversations, read back from their formatted text."""
+    return formatted_digests(format_turns(turns))

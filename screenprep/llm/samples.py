@@ -28,11 +28,15 @@ def fitted(rows: DataFrame, fit: Callable[[list[dict]], bytes]) -> bytes:
     return bytes(rows.coalesce(1).mapInArrow(once, "model binary").first()["model"])
 
 
-def per_text(docs: DataFrame, judge: Callable[[bytes | None], tuple], schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``judge`` applied to the UTF-8 bytes of every row's whole text; returns the key and the ``schema`` columns."""
+def per_text(docs: DataFrame, prepare: Callable[[], Callable[[bytes | None], tuple]], schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The key and ``schema`` columns of every row, judged on the UTF-8 bytes of its whole text.
+
+    ``prepare`` runs once a task and returns the function of one text.
+    """
     names = [c.split()[0] for c in schema.split(",")]
 
     def rows(batches: Iterator[pa.RecordBatch]):
+        judge = prepare()
         for batch in batches:
             if batch.num_rows:
                 found = zip(*(judge(x.as_py()) for x in batch[text]))

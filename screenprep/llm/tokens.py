@@ -5,20 +5,26 @@ depends only on what follows its start and on the character after its end.  So
 if two overlapping chunks share a pretoken boundary, the later chunk continues
 there exactly as the whole text would.  The counts are spliced at such a
 boundary; while a chunk and the next share none, the chunk is widened.
+
+For the same reason a blank or line feed after a word always starts a pretoken.
+Shorter texts are cut there, and every distinct piece is encoded once a task.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from functools import lru_cache
+import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-import pyarrow as pa
 
 CHUNK = 100_000  # characters encoded at a time
 OVERLAP = 2_000
-TOGETHER = 32  # texts encoded in one call
+KNOWN = 500_000  # pieces whose counts a task remembers
+PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+OTHER_BLANKS = re.compile(r"[^\S \n]")
 
 
 def _boundaries(encoding, start: int, least: int, end: int) -> dict[int, int]:
@@ -59,8 +65,33 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
     return total + len(current.ids) - skip
 
 
+class PieceCounts(dict):
+    """Token counts of texts as sums over their pieces; remembers the pieces it has met."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def count(self, text: str) -> int:
+        pieces = [text] if OTHER_BLANKS.search(text) else PIECES.findall(text)
+        if len(self) > KNOWN:
+            self.clear()
+        new = [x for x in set(pieces) if x not in self]
+        self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return sum(map(self.__getitem__, pieces))
+
+
+def _checked(rules: str) -> str:
+    """The tokenizer's JSON text, if its pretokens depend on what follows only."""
+    kind = json.loads(rules)
+    cut = kind["pre_tokenizer"] or {}
+    added = [x for x in kind["added_tokens"] if x["lstrip"] or x["rstrip"] or x["single_word"] or re.search(r"\s", x["content"])]
+    if cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or kind["normalizer"] or added:
+        raise ValueError("only byte-level tokenizers without a normalizer or added blanks can be counted in parts")
+    return rules
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, limit: int = 1024) -> DataFrame:
-    """Token count of every whole text under a ``tokenizers`` JSON file.
+    """Token count of every whole text under a byte-level ``tokenizers`` JSON file.
 
     ``tokenizer_file`` is read where the job starts and defaults to
     ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.  Returns ``doc_id``,
@@ -69,10 +100,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, limit: int
     as the library reads them by default.  A null text counts as empty.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        rules = docs.sparkSession.sparkContext.broadcast(f.read())
+        rules = docs.sparkSession.sparkContext.broadcast(_checked(f.read()))
 
-    @lru_cache(1)
-    def loaded():
+    def load():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
 
@@ -82,17 +112,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, limit: int
         return tokenizer
 
     def rows(batches):
+        tokenizer = load()
+        known = PieceCounts(tokenizer)
         for batch in batches:
             texts = [x or "" for x in batch["text"].to_pylist()]
-            counts = [0] * len(texts)
-            short = [k for k, x in enumerate(texts) if 0 < len(x) <= CHUNK]
-            for at in range(0, len(short), TOGETHER):
-                some = short[at : at + TOGETHER]
-                for k, e in zip(some, loaded().encode_batch_fast([texts[k] for k in some], add_special_tokens=False)):
-                    counts[k] = len(e)
-            for k, x in enumerate(texts):
-                if len(x) > CHUNK:
-                    counts[k] = count_in_chunks(loaded(), x)
+            counts = [known.count(x) if len(x) <= CHUNK else count_in_chunks(tokenizer, x) for x in texts]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
