@@ -10,8 +10,9 @@ likelihood of its overlap, and what is left is confirmed on the full texts.
 Documents with equal sets are one class from the start.  Inside a band's bucket
 every class is first compared with the smallest one only, then with the one
 that has most links so far.  Buckets that still hold several components are
-then finished: every class outside the bucket's largest component meets all
-members of other components there.  So no bucket is capped, a large
+then finished: every class outside the bucket's largest component meets the
+members of other components there, save those that have too many runs of their
+own, which no other member holds, to reach the wanted overlap.  So no bucket is capped, a large
 group of copies costs a few comparisons a document, and no link is lost.
 """
 
@@ -32,6 +33,7 @@ BANDS, ROWS = 36, 7  # finds 99.98 % of the pairs with similarity 0.8, 0.05 % of
 REGISTERS = BANDS * ROWS
 STEP = 1.001  # ratio of neighbouring register values
 RATE = 20.0  # keeps the registers of tiny sets above zero
+BROADCAST_IDS = 1_000_000  # ids (about 16 MB) up to which a selection of documents is sent to the texts
 SURE = 6.0  # log likelihood ratio from which a pair is ruled out without its texts
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
@@ -132,6 +134,27 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFram
     return _spread(pairs).join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(rows, "a long, b long")
 
 
+def _selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and UTF-8 text of the documents with these ids."""
+    ids = ids.distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi")
+
+
+def _own_runs(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """How many runs (``own``) of each selected document no other one holds; documents without such runs are left out."""
+
+    def rows(batches):
+        for batch in batches:
+            runs = [shingles(x.as_py(), words).view(np.int64) for x in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "runs"])
+
+    runs = _selected(docs, ids).mapInArrow(rows, "doc_id long, runs array<long>").select("doc_id", F.explode("runs").alias("run"))
+    held = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    return held.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap by at least ``percent``."""
 
@@ -145,8 +168,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi").checkpoint()
+    texts = _selected(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t_{c}"))
     return _spread(pairs).join(side("b"), "b").join(side("a"), "a").select("a", "b", "t_a", "t_b").mapInArrow(rows, "a long, b long")
 
@@ -178,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     links = linked(pairs)
     links = links.union(linked(_with_best_linked(*_open_buckets(members, links), links)))
-    links = links.union(linked(_between_components(*_open_buckets(members, links))))
+    links = links.union(linked(_between_components(*_open_buckets(members, links), classes, docs, words, percent)))
     roots = connected_components(links).withColumnRenamed("id", "class_id").checkpoint()
 
     final = sets.join(roots, "class_id", "left").select("identity", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")).checkpoint()
@@ -211,14 +233,19 @@ def _with_best_linked(rows: DataFrame, buckets: DataFrame, links: DataFrame) ->
     return _ordered(rows.join(ranked, "band").where("root <> other_root"))
 
 
-def _between_components(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members that lie in different components.
+def _between_components(rows: DataFrame, buckets: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of a bucket's members that lie in different components and may overlap enough.
 
     One of them is outside the largest component, so only those are spread.
     """
+    own = _own_runs(docs, rows.select("doc_id"), words)
+    sizes = classes.select("doc_id", F.col("n_shingles").alias("n")).join(own, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    rows = rows.join(sizes, "doc_id").where(100 * F.col("common") >= percent * F.col("n")).checkpoint()
+    others = rows.toDF(*(f"other_{c}" if c != "band" else c for c in rows.columns))
     outside = rows.join(buckets, "band").where("root <> largest")
-    others = rows.select("band", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-    return _ordered(outside.join(others, "band").where("root <> other_root and (other_root = largest or doc_id < other)"))
+    met = outside.join(others, "band").where("root <> other_root and (other_root = largest or doc_id < other_doc_id)")
+    most = F.least("common", "other_common")
+    return _ordered(met.where(100 * most >= percent * (F.col("n") + F.col("other_n") - most)).withColumnRenamed("other_doc_id", "other"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
