@@ -23,7 +23,7 @@ from screenprep.session import scratch_path
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier, learned from the labelled ones, does not reject."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scores = quality_scores(docs, fit_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scores = quality_scores(docs, fit_quality(docs, labels))
     return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -74,11 +74,14 @@ def train(rows: list[dict]) -> bytes:
 
 
 def fit_language(docs: DataFrame, most: int = 1000) -> bytes:
-    """Learn from at most ``most`` texts per language of ``docs`` (``doc_id``, ``text``, ``lang``; null languages are left out)."""
+    """Learn from at most ``most`` texts per language of ``docs`` (``doc_id``, ``text``, ``lang``; null languages are left out).
+
+    A filter holds 64 languages, so the sample is small enough to be sent to the documents.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return fitted(texts.join(picked.drop("n"), "doc_id").select("lang", "text"), train)
+    return fitted(texts.join(F.broadcast(picked.drop("n")), "doc_id").select("lang", "text"), train)
 
 
 def identify_language(docs: DataFrame, model: bytes) -> DataFrame:

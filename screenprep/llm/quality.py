@@ -53,10 +53,14 @@ def train(rows: list[dict]) -> bytes:
     return weights(slice(None)).astype(np.float32).tobytes()
 
 
-def fit_quality(labelled: DataFrame, most: int = 6000) -> bytes:
-    """Learn from at most ``most`` rows of ``labelled`` (``doc_id``, ``text``, 0/1 ``label``; null labels are left out)."""
-    rows = labelled.where("label is not null").select("doc_id", F.col("text").cast("binary").alias("text"), "label")
-    return fitted(sampled(rows, most), train)
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> bytes:
+    """Learn from the texts (``doc_id``, ``text``) of at most ``most`` labelled documents.
+
+    ``labels`` has ``doc_id`` and a 0/1 ``label``; null labels are left out.
+    The sample is small enough to be sent to the documents.
+    """
+    picked = F.broadcast(sampled(labels.where("label is not null").select("doc_id", "label"), most))
+    return fitted(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(picked, "doc_id"), train)
 
 
 def quality_scores(docs: DataFrame, model: bytes) -> DataFrame:

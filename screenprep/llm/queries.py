@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out of training."""
     docs, seen = _table(spark, root, "documents"), not_in_fold(3, 1)
     labels = _table(spark, root, "labels").where(seen).select("doc_id", F.col("quality").alias("label"))
-    scores = quality_scores(docs, fit_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scores = quality_scores(docs, fit_quality(docs, labels))
     return scores.select("doc_id", (~seen).alias("held_out"), "score", "predicted")
 
 
