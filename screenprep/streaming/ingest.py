@@ -7,15 +7,15 @@ restarted at any point:
 * validated ingest appends clean rows and quarantined rows (with a reason) to
   two tables through Spark's exactly-once file sink;
 * keyed aggregates (the response upsert, first-seen pairs, daily load counts,
-  late arrivals) keep running totals in Spark's state store and upsert each
-  micro-batch's touched keys into a stored Parquet table, partitioned by a
-  hash bucket of (dataset, sample) where the key has a sample.  On a large
-  cluster the RocksDB state store provider keeps that state off the JVM heap.
+  late arrivals) keep running totals in Spark's state store and add each
+  micro-batch's touched keys to a stored Parquet table, whose readers take the
+  latest row of a key.  On a large cluster the RocksDB state store provider
+  keeps that state off the JVM heap.
 
 No watermark is used: the state keeps every key, so a late row (however
-late) still updates its key exactly once.  The upsert rewrites only the hash
-buckets a batch touches, and replaying a batch after a failure writes the same
-values again, so restarts neither lose nor double count rows.
+late) still updates its key exactly once.  A batch only writes a folder of its
+own, and replaying it after a failure writes the same values again, so restarts
+neither lose nor double count rows.
 """
 
 from __future__ import annotations
@@ -28,16 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenprep.constants import EXPERIMENT_KEY, METRICS, MICROS_PER_DAY
-from screenprep.functions.columns import delay_micros, is_late, key_equal, sample_label, utc_date
+from screenprep.functions.columns import delay_micros, is_late, sample_label, utc_date
 from screenprep.plans.reports import CLEAN_COLUMNS, QUARANTINE_COLUMNS, quarantine_reason
 from screenprep.session import ensure_checkpoint_dir, scratch_path
 from screenprep.sinks import storage
 from screenprep.sources.tables import typed
 
-# Default hash buckets of a stored keyed table; an upsert rewrites the touched ones.
-# Raise it (``buckets``) for stored tables far larger than one micro-batch.
-UPSERT_BUCKETS = 64
-
 
 def experiments_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Experiments as a typed stream from a folder of Parquet files, or from one file.
@@ -106,42 +102,27 @@ def validated_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 # Keyed aggregates with upsert
 
 
-def upsert_into(
-    table: str, keys: Sequence[str], bucket_cols: Sequence[str] | None = None, buckets: int = UPSERT_BUCKETS
-):
-    """A ``foreachBatch`` function upserting each batch's rows into ``table`` by ``keys``.
+def upsert_into(table: str):
+    """A ``foreachBatch`` function that adds each batch's rows to ``table`` as a folder of its own.
 
-    Keys may hold NULLs, which match each other.  The table is partitioned by
-    a hash bucket of ``bucket_cols`` (a prefix of the key, by default the
-    whole key); a batch rewrites only the buckets it touches.  New data
-    arrives as new samples, so bucketing by sample keeps a batch's rewrite to
-    few buckets.
+    Stored data is never changed: a replayed batch replaces only its own
+    folder, so a stop at any point loses nothing.  ``stored`` reads the latest
+    row of every key.
     """
-    bucket_by = list(bucket_cols or keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in bucket_by]), F.lit(buckets)))
-        if not storage.exists(spark, table):
-            updates.write.mode("overwrite").partitionBy("_bucket").parquet(table)
-            return
-        touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        old = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        kept = old.join(upd_keys, key_equal(old, upd_keys, [(k, f"_u_{k}") for k in keys]), "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(table)
-        )
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return apply
 
 
+def stored(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key of an upserted table; keys may hold NULLs."""
+    rows = spark.read.parquet(table)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*")
+
+
 def keyed_aggregate(
     stream: DataFrame,
     keys: Sequence[str],
@@ -149,25 +130,24 @@ def keyed_aggregate(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    bucket_cols: Sequence[str] | None = None,
-    buckets: int = UPSERT_BUCKETS,
 ):
     """Start a running aggregate by ``keys`` whose touched keys are upserted into ``table``."""
     grouped = stream.groupBy(*keys).agg(*aggs)
+    # An empty first part gives the table its columns, also before a row arrives.
+    stream.sparkSession.createDataFrame([], grouped.schema).write.mode("overwrite").parquet(f"{table}/batch=-1")
     writer = (
         grouped.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(table, list(keys), bucket_cols, buckets))
+        .foreachBatch(upsert_into(table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("_bucket")
-
-
 RESPONSE_KEY = ("dataset", *EXPERIMENT_KEY)
+PAIR_KEY = ("dataset", "improve_sample_id", "improve_drug_id")
+DAY_KEY = ("dataset", "load_day")
+MONTH_KEY = ("dataset", "assay_month")
 
 
 def response_state_aggs(metrics: Sequence[str] = METRICS) -> list[Column]:
@@ -196,21 +176,16 @@ def response_from_state(state: DataFrame, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def response_upsert(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = UPSERT_BUCKETS
-):
+def response_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Start the response upsert: running metric sums per response key, upserted per batch."""
-    return keyed_aggregate(
-        stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now,
-        ["dataset", "improve_sample_id"], buckets,
-    )
+    return keyed_aggregate(stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now)
 
 
 def response_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Keep a stored response table current from the arriving rows; return it."""
     base = scratch_path(spark, "response-upsert")
     _run(response_upsert(experiments_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
-    return response_from_state(_stored(spark, f"{base}/table"))
+    return response_from_state(stored(spark, f"{base}/table", RESPONSE_KEY))
 
 
 def first_seen_pairs(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
@@ -219,17 +194,14 @@ def first_seen_pairs(stream: DataFrame, table: str, checkpoint: str, available_n
         F.min("assay_date").alias("first_assay_date"),
         F.count(F.lit(1)).alias("rows"),
     ]
-    return keyed_aggregate(
-        stream, ["dataset", "improve_sample_id", "improve_drug_id"], aggs, table, checkpoint, available_now,
-        ["dataset", "improve_sample_id"],
-    )
+    return keyed_aggregate(stream, PAIR_KEY, aggs, table, checkpoint, available_now)
 
 
 def first_seen_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     """When each (dataset, sample, drug) was first loaded and how many rows it has."""
     base = scratch_path(spark, "first-seen")
     _run(first_seen_pairs(experiments_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
-    return _stored(spark, f"{base}/table").select(
+    return stored(spark, f"{base}/table", PAIR_KEY).select(
         "dataset", "improve_sample_id", "improve_drug_id", "first_loaded_at", "first_assay_date", "rows"
     )
 
@@ -241,14 +213,14 @@ def daily_load_counts(stream: DataFrame, table: str, checkpoint: str, available_
         F.count(F.when(F.col("dose_response_metric").isin(list(metrics)), F.lit(1))).alias("listed_metric_rows"),
         F.count(F.when(is_late(), F.lit(1))).alias("late_rows"),
     ]
-    return keyed_aggregate(day, ["dataset", "load_day"], aggs, table, checkpoint, available_now)
+    return keyed_aggregate(day, DAY_KEY, aggs, table, checkpoint, available_now)
 
 
 def daily_load_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Arriving rows per dataset and UTC arrival day, with listed-metric and late counts."""
     base = scratch_path(spark, "daily-loads")
     _run(daily_load_counts(experiments_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
-    return _stored(spark, f"{base}/table").select("dataset", "load_day", "rows", "listed_metric_rows", "late_rows")
+    return stored(spark, f"{base}/table", DAY_KEY).select("dataset", "load_day", "rows", "listed_metric_rows", "late_rows")
 
 
 def late_arrivals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
@@ -257,11 +229,11 @@ def late_arrivals(stream: DataFrame, table: str, checkpoint: str, available_now:
         F.count(F.lit(1)).alias("late_rows"),
         F.max(delay_micros("loaded_at", "assay_date") / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
     ]
-    return keyed_aggregate(late, ["dataset", "assay_month"], aggs, table, checkpoint, available_now)
+    return keyed_aggregate(late, MONTH_KEY, aggs, table, checkpoint, available_now)
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
     """Late measurements per dataset and assay month, with the largest delay in days."""
     base = scratch_path(spark, "late-arrivals")
     _run(late_arrivals(experiments_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
-    return _stored(spark, f"{base}/table").select("dataset", "assay_month", "late_rows", "max_delay_days")
+    return stored(spark, f"{base}/table", MONTH_KEY).select("dataset", "assay_month", "late_rows", "max_delay_days")

@@ -1,5 +1,8 @@
 """Streaming jobs over files that arrive in several batches, with a stop and restart between them."""
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from screenprep.plans import reports
 from screenprep.sources.tables import read_typed
 from screenprep.streaming import ingest
 from tests.compare import normalise_rows, same_rows, spark_rows
+from tests.tables import LOADED, experiment, new_root, write_table
 
 
 def _arrivals(spark, tables, folder):
@@ -65,7 +69,7 @@ def test_response_upsert_matches_batch_result(spark, arrival_root, scratch):
     for f in later:
         _append(f, folder)
     ingest._run(ingest.response_upsert(ingest.experiments_stream(spark, root, 1), table, ck))
-    stored = ingest.response_from_state(spark.read.parquet(table).drop("_bucket")).drop("last_loaded_at")
+    stored = ingest.response_from_state(ingest.stored(spark, table, ingest.RESPONSE_KEY)).drop("last_loaded_at")
     batch = jobs.response_table(spark, root).drop("row_id")
     _same(stored, batch)
 
@@ -87,9 +91,34 @@ def test_first_seen_and_daily_counts_match_batch(spark, arrival_root, scratch):
     pairs = exp.groupBy("dataset", "improve_sample_id", "improve_drug_id").agg(
         F.min("loaded_at").alias("first_loaded_at"), F.min("assay_date").alias("first_assay_date"),
         F.count(F.lit(1)).alias("rows"))
-    _same(spark.read.parquet(f"{scratch}/pairs/t").drop("_bucket").select(*pairs.columns), pairs)
-    daily = spark.read.parquet(f"{scratch}/daily/t")
+    _same(ingest.stored(spark, f"{scratch}/pairs/t", ingest.PAIR_KEY).select(*pairs.columns), pairs)
+    daily = ingest.stored(spark, f"{scratch}/daily/t", ingest.DAY_KEY)
     assert daily.agg(F.sum("rows")).first()[0] == exp.count()
-    late = spark.read.parquet(f"{scratch}/late/t")
+    late = ingest.stored(spark, f"{scratch}/late/t", ingest.MONTH_KEY)
     late_rows = exp.where(F.unix_micros("loaded_at") - F.unix_micros("assay_date") > 30 * 86400 * 10**6).count()
     assert late.agg(F.sum("late_rows")).first()[0] == late_rows
+
+
+def test_late_arrivals_without_late_rows_and_after_an_empty_batch(spark, scratch):
+    root = new_root(scratch)
+    folder, table, ck = f"{root}/experiments.parquet", f"{scratch}/t", f"{scratch}/ck"
+    write_table(spark, root, "experiments", [experiment("a", 1, "d")])
+    ingest._run(ingest.late_arrivals(ingest.experiments_stream(spark, root), table, ck))
+    assert ingest.stored(spark, table, ingest.MONTH_KEY).count() == 0
+    late = experiment("a", 1, "d", loaded=LOADED + dt.timedelta(days=90))
+    write_table(spark, root, "experiments", [late], path=f"{scratch}/more")
+    _append(spark.read.parquet(f"{scratch}/more"), folder)
+    ingest._run(ingest.late_arrivals(ingest.experiments_stream(spark, root), table, ck))
+    assert [r.late_rows for r in ingest.stored(spark, table, ingest.MONTH_KEY).collect()] == [1]
+
+
+def test_a_replayed_batch_replaces_what_a_stopped_write_left(spark, scratch):
+    table = f"{scratch}/t"
+    rows = lambda n: spark.createDataFrame([("a", n), (None, n)], "k string, n long")
+    write = ingest.upsert_into(table)
+    write(rows(1), 0)
+    (Path(table) / "batch=1" / "_temporary" / "0").mkdir(parents=True)  # as a stop during the write leaves it
+    assert {tuple(r) for r in ingest.stored(spark, table, ["k"]).collect()} == {("a", 1), (None, 1)}
+    write(rows(2).where("k = 'a'"), 1)
+    write(rows(2).where("k = 'a'"), 1)
+    assert {tuple(r) for r in ingest.stored(spark, table, ["k"]).collect()} == {("a", 2), (None, 1)}
