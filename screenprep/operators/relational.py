@@ -8,10 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct dataset names the jobs accept; datasets are a
-# small catalog, so more than this means a wrong column was passed.
-MAX_DATASETS = 10_000
-
 # Largest table broadcast to every executor by the bounded joins.
 BROADCAST_ROWS = 2_000_000
 
@@ -37,9 +33,7 @@ class DatasetOrder:
         if catalog is not None:
             listed = catalog.select("dataset", F.col("dataset_ord").cast("int"), F.lit(False).alias("_has_experiments"))
             found = listed.unionByName(found)
-        rows = found.limit(2 * MAX_DATASETS + 1).collect()
-        if len(rows) > 2 * MAX_DATASETS:
-            raise ValueError(f"more than {MAX_DATASETS} datasets")
+        rows = found.collect()
         cat_rows = [(r[0], r[1]) for r in rows if not r[2]]
         names = [r[0] for r in rows if r[2]]
         return cls.build(cat_rows, names)

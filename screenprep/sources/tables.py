@@ -210,7 +210,8 @@ def read_raw(
     """Read one table kind for all datasets, or None when no dataset ships it.
 
     In the per-dataset layout a dataset whose file lacks required columns is
-    skipped and reported; the others are combined by column name.
+    skipped and reported; the others are combined by column name.  Genes come
+    from the first dataset that ships them.
     """
     root = root.rstrip("/")
     df = _read_any(spark, f"{root}/{kind}")
@@ -235,6 +236,8 @@ def read_raw(
                 log.warning(message)
             continue
         frames.append(part)
+        if kind == "genes":  # one reference for all datasets: the first one's
+            break
     if not frames:
         return None
     out = frames[0]

@@ -328,3 +328,12 @@ def test_expression_with_only_gene_zero_gives_an_empty_matrix(spark, scratch):
     df = jobs.expression_matrix(spark, root)
     assert df.columns == ["improve_sample_id", "gene_pos", "entrez_id", "ensembl_gene_id", "gene_symbol", "transcriptomics"]
     assert df.count() == 0
+
+
+def test_genes_come_from_the_first_dataset_that_ships_them(spark, scratch):
+    from screenprep.sources.tables import read_raw
+
+    root = tb.new_root(scratch)
+    for name, other_id in (("b", "E1"), ("c", "E2")):
+        tb.write_table(spark, root, "genes", [tb.gene(101, "G", other_id, 0)], path=f"{root}/{name}/genes.parquet")
+    assert [r.other_id for r in read_raw(spark, root, "genes", ["a", "b", "c"]).collect()] == ["E1"]
