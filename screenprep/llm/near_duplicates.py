@@ -8,12 +8,12 @@ of registers bring likely partners together, the registers of a pair give the
 likelihood of its overlap, and what is left is confirmed on the full texts.
 
 Documents with equal sets are one class from the start.  Inside a band's bucket
-every class is first compared with the smallest one only, then with the one
-that has most links so far.  Buckets that still hold several components are
-then finished: every class outside the bucket's largest component meets the
-members of other components there, save those that have too many runs of their
-own, which no other member holds, to reach the wanted overlap.  So no bucket is capped, a large
-group of copies costs a few comparisons a document, and no link is lost.
+every class is first compared with the smallest one only, then with the hub of
+the bucket's largest component: the class with most links there.  A class that
+is still apart differs from the hub in more runs than two linked sets may differ
+in, so whatever it links with shares a part of these differences.  Joining the
+rarest differences finds those partners.  So no bucket is capped, a large group
+of copies costs a few comparisons a document, and no link is lost.
 """
 
 from __future__ import annotations
@@ -142,17 +142,11 @@ def _selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi")
 
 
-def _own_runs(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """How many runs (``own``) of each selected document no other one holds; documents without such runs are left out."""
-
-    def rows(batches):
-        for batch in batches:
-            runs = [shingles(x.as_py(), words).view(np.int64) for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.list_(pa.int64()))], names=["doc_id", "runs"])
-
-    runs = _selected(docs, ids).mapInArrow(rows, "doc_id long, runs array<long>").select("doc_id", F.explode("runs").alias("run"))
-    held = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    return held.groupBy("doc_id").agg(F.count("*").alias("own"))
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs with the texts ``t_a`` and ``t_b`` of their documents."""
+    texts = _selected(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
+    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t_{c}"))
+    return _spread(pairs).join(side("b"), "b").join(side("a"), "a").select("a", "b", "t_a", "t_b")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -168,9 +162,21 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = _selected(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t_{c}"))
-    return _spread(pairs).join(side("b"), "b").join(side("a"), "a").select("a", "b", "t_a", "t_b").mapInArrow(rows, "a long, b long")
+    return _with_texts(pairs, docs).mapInArrow(rows, "a long, b long")
+
+
+def _differences(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The runs that only one document of a pair holds, with the sizes ``n_a`` and ``n_b`` of both sets."""
+
+    def rows(batches):
+        sets = lru_cache(64)(lambda text: shingles(text, words))
+        for batch in batches:
+            found = [(sets(a.as_py()), shingles(b.as_py(), words)) for a, b in zip(batch["t_a"], batch["t_b"])]
+            runs = [np.setxor1d(one, other, assume_unique=True).view(np.int64) for one, other in found]
+            sizes = [pa.array([len(pair[k]) for pair in found], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *sizes, pa.array(runs, pa.list_(pa.int64()))], names=["a", "b", "n_a", "n_b", "runs"])
+
+    return _with_texts(pairs, docs).mapInArrow(rows, "a long, b long, n_a long, n_b long, runs array<long>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -199,8 +205,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return _confirmed(_likely(pairs, classes, percent / 100).checkpoint(), docs, words, percent).checkpoint()
 
     links = linked(pairs)
-    links = links.union(linked(_with_best_linked(*_open_buckets(members, links), links)))
-    links = links.union(linked(_between_components(*_open_buckets(members, links), classes, docs, words, percent)))
+    hubs = _hubs(members, links)
+    links = links.union(linked(_apart(hubs, links).where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    links = links.union(linked(_sharing_differences(_apart(hubs, links), docs, words, percent)))
     roots = connected_components(links).withColumnRenamed("id", "class_id").checkpoint()
 
     final = sets.join(roots, "class_id", "left").select("identity", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")).checkpoint()
@@ -212,41 +219,58 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _open_buckets(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of the buckets that hold several components, with their component, and each such bucket's largest one.
+def _hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of a hub ``a`` and a class ``b`` that meet in a bucket with several components.
 
-    A bucket of two classes is left out, as these have been compared.
+    The hub is the class with most links in the bucket's largest component; it
+    need not lie in the bucket itself, so that all buckets of a group have one
+    hub.  A bucket of two classes is left out, as these have been compared.
     """
-    roots = connected_components(links).withColumnRenamed("id", "doc_id")
-    rows = members.join(roots, "doc_id", "left").select("band", "doc_id", F.coalesce("component_id", "doc_id").alias("root")).checkpoint()
+    roots = connected_components(links).toDF("doc_id", "root").checkpoint()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    centres = roots.join(degrees, "doc_id").groupBy("root").agg(F.max(F.struct("links", "doc_id")).alias("most")).select("root", F.col("most.doc_id").alias("hub"))
+    rows = members.join(roots, "doc_id", "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint()
     buckets = rows.groupBy("band", "root").agg(F.count("*").alias("n"))
     buckets = buckets.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"), F.sum("n").alias("n"))
-    buckets = buckets.where("roots > 1 and n > 2").select("band", F.col("most.root").alias("largest")).checkpoint()
-    return rows.join(buckets.select("band"), "band", "left_semi").checkpoint(), buckets
-
-
-def _with_best_linked(rows: DataFrame, buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of each open bucket's class with the most links and the members outside its component."""
-    degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
-    ranked = rows.join(degrees, "doc_id", "left").groupBy("band").agg(F.max(F.struct(F.coalesce("links", F.lit(0)).alias("links"), "doc_id", "root")).alias("best"))
-    ranked = ranked.select("band", F.col("best.doc_id").alias("other"), F.col("best.root").alias("other_root")).checkpoint()
-    return _ordered(rows.join(ranked, "band").where("root <> other_root"))
-
-
-def _between_components(rows: DataFrame, buckets: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's members that lie in different components and may overlap enough.
-
-    One of them is outside the largest component, so only those are spread.
+    buckets = buckets.where("roots > 1 and n > 2").select("band", F.col("most.root").alias("root"))
+    buckets = buckets.join(centres, "root", "left").select("band", F.coalesce("hub", "root").alias("a"))
+    return rows.join(buckets, "band").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct().checkpoint()
+
+
+def _apart(hubs: DataFrame, links: DataFrame) -> DataFrame:
+    """The hubs' pairs with the component of ``b`` and whether it is ``apart`` from the hub's; hubs with no class apart go."""
+    roots = connected_components(links).checkpoint()
+    side = lambda c: roots.toDF(c, f"root_{c}")
+    rows = hubs.join(side("b"), "b", "left").join(side("a"), "a", "left")
+    rows = rows.select("a", "b", F.coalesce("root_b", "b").alias("root"), (F.coalesce("root_b", "b") != F.coalesce("root_a", "a")).alias("apart")).checkpoint()
+    return rows.join(rows.where("apart").select("a").distinct(), "a", "left_semi")
+
+
+def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of classes in different components that share enough of their differences from a hub.
+
+    Linked sets of n and m runs differ in at most c(n + m) runs, where c is
+    (1 - similarity) / (1 + similarity).  Let x be apart from hub h, y any class
+    that x links with, and d the number of runs in which each differs from h.
+    Then d(x) > c(n(x) + n(h)), and x and y share at least
+    (d(x) + d(y) - c(n(x) + n(y))) / 2 differences, which is more than
+    (d(y) + c(n(h) - n(y))) / 2 and at least d(x) - n(x)(1 / similarity - 1).
+    With differences in order of frequency, the first shared one has at least
+    that many at or after it on both sides, so the others need not be joined.
     """
-    own = _own_runs(docs, rows.select("doc_id"), words)
-    sizes = classes.select("doc_id", F.col("n_shingles").alias("n")).join(own, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-    rows = rows.join(sizes, "doc_id").where(100 * F.col("common") >= percent * F.col("n")).checkpoint()
-    others = rows.toDF(*(f"other_{c}" if c != "band" else c for c in rows.columns))
-    outside = rows.join(buckets, "band").where("root <> largest")
-    met = outside.join(others, "band").where("root <> other_root and (other_root = largest or doc_id < other_doc_id)")
-    most = F.least("common", "other_common")
-    return _ordered(met.where(100 * most >= percent * (F.col("n") + F.col("other_n") - most)).withColumnRenamed("other_doc_id", "other"))
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    rows = rows.checkpoint()
+    c, longer = (100 - percent) / (100 + percent), (100 - percent) / percent
+    found = _differences(rows.select("a", "b"), docs, words).checkpoint()
+    each = found.select("a", "b", F.explode("runs").alias("run"))
+    held = each.groupBy("a", "run").agg(F.count("*").alias("n")).where("n > 1")
+    common = each.join(held, ["a", "run"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
+    sizes = found.select("a", "b", "n_a", F.col("n_b").alias("n"), F.size("runs").alias("d"))
+    ranked = common.join(sizes, ["a", "b"]).join(rows, ["a", "b"])
+    ranked = ranked.select("a", "b", "root", "apart", "n_a", "n", "d", F.size("common").alias("m"), F.posexplode("common").alias("at", "of"))
+    ranked = ranked.withColumn("left", F.col("m") - F.col("at")).withColumn("run", F.col("of.run")).drop("of", "m", "at").checkpoint()
+    one = ranked.where(F.col("apart") & (F.col("left") >= F.col("d") - longer * F.col("n") - 1e-6))
+    one = one.select("a", "run", *(F.col(x).alias(f"{x}_x") for x in ("b", "root", "n", "d", "left")))
+    other = ranked.where(2 * F.col("left") >= F.col("d") + c * (F.col("n_a") - F.col("n")) - 1e-6)
+    enough = 2 * F.least("left", "left_x") >= F.col("d") + F.col("d_x") - c * (F.col("n") + F.col("n_x")) - 1e-6
+    met = one.join(other, ["a", "run"]).where((F.col("root") != F.col("root_x")) & enough)
+    return met.select(F.least("b", "b_x").alias("a"), F.greatest("b", "b_x").alias("b")).distinct()
