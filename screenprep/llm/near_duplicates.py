@@ -205,12 +205,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return _confirmed(_likely(pairs, classes, percent / 100).checkpoint(), docs, words, percent).checkpoint()
 
     links = linked(pairs)
-    hubs = _hubs(members, links)
-    links = links.union(linked(_apart(hubs, links).where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
-    links = links.union(linked(_sharing_differences(_apart(hubs, links), docs, words, percent)))
-    roots = connected_components(links).withColumnRenamed("id", "class_id").checkpoint()
+    roots = _merged(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
+    hubs = _hubs(members, links, roots)
+    roots = _merged(roots, linked(_apart(hubs, roots).where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    roots = _merged(roots, linked(_sharing_differences(_apart(hubs, roots), docs, words, percent)))
 
-    final = sets.join(roots, "class_id", "left").select("identity", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")).checkpoint()
+    final = sets.join(roots.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select("identity", "n_shingles", F.coalesce("root", "class_id").alias("component_id")).checkpoint()
     return (
         found.select("doc_id", "n_shingles", "identity")
         .join(final, ["identity", "n_shingles"], "left")
@@ -219,17 +219,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``root``, the smallest id of its component, after the components that ``links`` connect are joined."""
+    side = lambda c: roots.toDF(c, f"root_{c}")
+    ends = links.join(side("a"), "a").join(side("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    moved = connected_components(ends).toDF("root", "to")
+    return roots.join(moved, "root", "left").select("doc_id", F.coalesce("to", "root").alias("root")).checkpoint()
+
+
+def _hubs(members: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of a hub ``a`` and a class ``b`` that meet in a bucket with several components.
 
     The hub is the class with most links in the bucket's largest component; it
     need not lie in the bucket itself, so that all buckets of a group have one
     hub.  A bucket of two classes is left out, as these have been compared.
     """
-    roots = connected_components(links).toDF("doc_id", "root").checkpoint()
     degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     centres = roots.join(degrees, "doc_id").groupBy("root").agg(F.max(F.struct("links", "doc_id")).alias("most")).select("root", F.col("most.doc_id").alias("hub"))
-    rows = members.join(roots, "doc_id", "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint()
+    rows = members.join(roots, "doc_id").select("band", "doc_id", "root").checkpoint()
     buckets = rows.groupBy("band", "root").agg(F.count("*").alias("n"))
     buckets = buckets.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"), F.sum("n").alias("n"))
     buckets = buckets.where("roots > 1 and n > 2").select("band", F.col("most.root").alias("root"))
@@ -237,12 +244,10 @@ def _hubs(members: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(buckets, "band").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct().checkpoint()
 
 
-def _apart(hubs: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(hubs: DataFrame, roots: DataFrame) -> DataFrame:
     """The hubs' pairs with the component of ``b`` and whether it is ``apart`` from the hub's; hubs with no class apart go."""
-    roots = connected_components(links).checkpoint()
     side = lambda c: roots.toDF(c, f"root_{c}")
-    rows = hubs.join(side("b"), "b", "left").join(side("a"), "a", "left")
-    rows = rows.select("a", "b", F.coalesce("root_b", "b").alias("root"), (F.coalesce("root_b", "b") != F.coalesce("root_a", "a")).alias("apart")).checkpoint()
+    rows = hubs.join(side("b"), "b").join(side("a"), "a").select("a", "b", F.col("root_b").alias("root"), (F.col("root_a") != F.col("root_b")).alias("apart")).checkpoint()
     return rows.join(rows.where("apart").select("a").distinct(), "a", "left_semi")
 
 
@@ -258,7 +263,6 @@ def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent:
     With differences in order of frequency, the first shared one has at least
     that many at or after it on both sides, so the others need not be joined.
     """
-    rows = rows.checkpoint()
     c, longer = (100 - percent) / (100 + percent), (100 - percent) / percent
     found = _differences(rows.select("a", "b"), docs, words).checkpoint()
     each = found.select("a", "b", F.explode("runs").alias("run"))
