@@ -30,9 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         order = lambda c: F.struct(F.xxhash64(F.lit(passes // 2), F.col(c)).alias("h"), F.col(c).alias("id"))
         nearest = either.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a"))).alias("n"))
         nearest = nearest.select(F.col("a").alias("root"), F.col("n.id").alias("next")).checkpoint()
-        roots = roots.join(nearest, "root", "left").select("id", F.coalesce("next", "root").alias("root")).checkpoint()
+        roots = roots.join(nearest, "root", "left").select("id", F.coalesce("next", "root").alias("root"))
         moved = links.join(nearest.toDF("a", "to_a"), "a").join(nearest.toDF("b", "to_b"), "b").where("to_a <> to_b")
         links = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
         passes += 1
-    smallest = roots.groupBy("root").agg(F.min("id").alias("component_id")).checkpoint()
+    roots = roots.checkpoint()
+    smallest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     return roots.join(smallest, "root").select("id", "component_id")

@@ -197,14 +197,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = found.join(sets.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first").checkpoint()
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
     members = banded.join(shared, "band").checkpoint()
     pairs = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _confirmed(_likely(pairs, classes, percent / 100).checkpoint(), docs, words, percent).checkpoint()
+        return _confirmed(_likely(pairs, classes, percent / 100).checkpoint(), docs, words, percent)
 
-    links = linked(pairs)
+    links = linked(pairs).checkpoint()
     roots = _merged(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
     hubs = _hubs(members, links, roots)
     roots = _merged(roots, linked(_apart(hubs, roots).where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
