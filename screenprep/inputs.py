@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from screenprep.operators.relational import DatasetOrder
-from screenprep.sources.tables import RunReport, read_typed
+from screenprep.sources.tables import MissingColumnsError, RunReport, read_typed
 
 
 class Inputs:
@@ -36,6 +36,20 @@ class Inputs:
             return []
         return [r[0] for r in self.catalog.select("dataset").collect()]
 
+    def check(self) -> None:
+        """Open every table, so that an unusable one fails before anything is written.
+
+        Drugs or mutations that lack columns are skipped and reported: their
+        files are omitted, the others don't need them.
+        """
+        self.experiments, self.genes, self.transcriptomics, self.copy_number
+        for kind in ("drugs", "mutations"):
+            try:
+                getattr(self, kind)
+            except MissingColumnsError as missing:
+                self.report.skip(f"{missing}; skipped for all datasets")
+                self.__dict__[kind] = None
+
     def require(self, kind: str) -> DataFrame:
         df = self.table(kind)
         if df is None:

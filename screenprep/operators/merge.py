@@ -119,3 +119,16 @@ def dense_grid(
         F.coalesce(probed, F.lit(fill)).alias(out_col),
         probed.isNotNull().alias("measured"),
     )
+
+
+def packed_samples(sample_cells: DataFrame, sample_cols: list[str], value_col: str, axis: DataFrame) -> DataFrame:
+    """One row per sample with its measured ``cells``: (gene_pos, value) structs in column order.
+
+    A gene with several columns gives a cell in each; a sample without any
+    measured gene of the axis keeps its row, with an empty array.
+    """
+    placed = bounded_join(sample_cells, axis.select("entrez_id", "gene_pos"), "entrez_id", "left", small_rows=axis.count())
+    cell = F.when(
+        F.col("gene_pos").isNotNull() & F.col(value_col).isNotNull(), F.struct("gene_pos", F.col(value_col).alias("value"))
+    )
+    return placed.groupBy(*sample_cols).agg(F.array_sort(F.collect_list(cell)).alias("cells"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from screenprep.constants import COPY_NUMBER_FILL, ENSEMBL_SOURCE, EXPRESSION_FILL, MUTATION_FILL
 from screenprep.functions.columns import copy_number_class, sample_label
-from screenprep.operators.merge import dense_grid, gene_axis, merged_cells, winning_cells
+from screenprep.operators.merge import dense_grid, gene_axis, merged_cells, packed_samples, winning_cells
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import DatasetOrder, bounded_join, eligible_rows, keep_first
 
@@ -89,6 +89,33 @@ def copy_number_matrix(copy_number: DataFrame, gene_ref: DataFrame, order: Datas
     return _omics_matrix(copy_number, "copy_number", gene_ref, order, COPY_NUMBER_FILL, False, None)
 
 
+def expression_lines(transcriptomics: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> tuple[DataFrame, DataFrame]:
+    """Merged expression with one row per sample, and its gene axis."""
+    axis = expression_axis(transcriptomics, gene_ref, order)
+    return _packed_omics(transcriptomics, "transcriptomics", axis, order), axis
+
+
+def copy_number_lines(copy_number: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> tuple[DataFrame, DataFrame]:
+    """Merged copy number with one row per sample, and its gene axis."""
+    axis = copy_number_axis(copy_number, gene_ref, order)
+    return _packed_omics(copy_number, "copy_number", axis, order), axis
+
+
+def mutation_lines(mutations: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> tuple[DataFrame, DataFrame]:
+    """Mutation counts with one row per sample, and their gene axis."""
+    counts = mutation_counts(mutations, order)
+    axis = _mutation_gene_axis(counts, gene_ref)
+    packed = packed_samples(counts, ["improve_sample_id"], "mutation_count", axis)
+    return packed.withColumn("label", sample_label("improve_sample_id")), axis
+
+
+def _packed_omics(omics: DataFrame, value_col: str, axis: DataFrame, order: DatasetOrder) -> DataFrame:
+    packed = packed_samples(winning_cells(omics, value_col, order), ["improve_sample_id", "dataset"], value_col, axis)
+    return packed.select(
+        "improve_sample_id", order.rank("dataset").alias("_rank"), sample_label("improve_sample_id").alias("label"), "cells"
+    )
+
+
 def matrix_output(matrix: Matrix, value_col: str) -> DataFrame:
     return matrix.cells.select(
         sample_label("improve_sample_id").alias("improve_sample_id"),

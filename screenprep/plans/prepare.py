@@ -26,13 +26,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenprep.constants import METRICS, SPLIT_PARTS
-from screenprep.functions.columns import copy_number_class, sample_label
+from screenprep.constants import COPY_NUMBER_FILL, EXPRESSION_FILL, METRICS, MUTATION_FILL, SPLIT_PARTS
+from screenprep.functions.columns import copy_number_class
 from screenprep.inputs import Inputs
 from screenprep.operators.relational import eligible_rows
 from screenprep.operators.splits import resolve_seeds, unit_columns
@@ -122,14 +121,10 @@ def _has_rows(df: DataFrame | None, inp: Inputs) -> bool:
     return df is not None and not eligible_rows(df, inp.order).limit(1).isEmpty()
 
 
-def _omics_cells(m: features.Matrix, order, value: F.Column, value_col: str) -> DataFrame:
-    return m.cells.select(
-        sample_label("improve_sample_id").alias("improve_sample_id"),
-        order.rank("dataset").alias("_rank"),
-        F.col("improve_sample_id").alias("_sid"),
-        "gene_pos",
-        value.alias(value_col),
-    )
+def _write_matrix(run: _Run, name: str, packed: tuple[DataFrame, DataFrame], text, fill, header, order) -> None:
+    write_matrix(*packed, text, fill, header, order, run.path(FEATURE_FILES[name]), "overwrite")
+    run.header_lines[name] = len(header)
+    run.done(name)
 
 
 def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
@@ -137,49 +132,27 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
     gref = features.gene_reference(inp.genes).checkpoint(eager=True)
     order = inp.order
 
+    same = lambda value: value
+    merged = ["_rank", "improve_sample_id"]
+
     if _has_rows(inp.transcriptomics, inp):
-        m = features.expression_matrix(inp.transcriptomics, gref, order)
-        cells = _omics_cells(m, order, F.col("transcriptomics"), "transcriptomics")
-        write_matrix(cells, m.genes, "transcriptomics", EXPRESSION_HEADER, ["_rank", "_sid"],
-                     run.path(FEATURE_FILES["cancer_gene_expression"]), "overwrite", ["_sid"])
-        run.header_lines["cancer_gene_expression"] = len(EXPRESSION_HEADER)
-        run.done("cancer_gene_expression")
+        packed = features.expression_lines(inp.transcriptomics, gref, order)
+        _write_matrix(run, "cancer_gene_expression", packed, same, F.lit(EXPRESSION_FILL), EXPRESSION_HEADER, merged)
     else:
         report.omit("no eligible expression rows; cancer_gene_expression not written")
 
     if _has_rows(inp.copy_number, inp):
-        m = features.copy_number_matrix(inp.copy_number, gref, order)
-        grid = m.cells.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            m = features.Matrix(grid, m.genes, m.samples)
-            cells = _omics_cells(m, order, F.col("copy_number"), "copy_number")
-            write_matrix(cells, m.genes, "copy_number", COPY_NUMBER_HEADER, ["_rank", "_sid"],
-                         run.path(FEATURE_FILES["cancer_copy_number"]), "overwrite", ["_sid"])
-            run.header_lines["cancer_copy_number"] = len(COPY_NUMBER_HEADER)
-            run.done("cancer_copy_number")
-            classes = _omics_cells(m, order, copy_number_class("copy_number"), "copy_number_class")
-            write_matrix(classes, m.genes, "copy_number_class", COPY_NUMBER_HEADER, ["_rank", "_sid"],
-                         run.path(FEATURE_FILES["cancer_discretized_copy_number"]), "overwrite", ["_sid"])
-            run.header_lines["cancer_discretized_copy_number"] = len(COPY_NUMBER_HEADER)
-            run.done("cancer_discretized_copy_number")
-        finally:
-            grid.unpersist()
+        samples, genes = features.copy_number_lines(inp.copy_number, gref, order)
+        packed = samples.checkpoint(eager=True), genes  # measured cells only, for both files
+        fill = F.lit(COPY_NUMBER_FILL)
+        _write_matrix(run, "cancer_copy_number", packed, same, fill, COPY_NUMBER_HEADER, merged)
+        _write_matrix(run, "cancer_discretized_copy_number", packed, copy_number_class, copy_number_class(fill), COPY_NUMBER_HEADER, merged)
     else:
         report.omit("no eligible copy-number rows; cancer_copy_number and cancer_discretized_copy_number not written")
 
     if _has_rows(inp.mutations, inp):
-        mm = features.mutation_matrix(inp.mutations, gref, order)
-        cells = mm.cells.select(
-            sample_label("improve_sample_id").alias("improve_sample_id"),
-            F.col("improve_sample_id").alias("_sid"),
-            "sample_pos",
-            "gene_pos",
-            "mutation_count",
-        )
-        write_matrix(cells, mm.genes, "mutation_count", COPY_NUMBER_HEADER, ["sample_pos"],
-                     run.path(FEATURE_FILES["cancer_mutation_count"]), "overwrite", ["_sid"])
-        run.header_lines["cancer_mutation_count"] = len(COPY_NUMBER_HEADER)
-        run.done("cancer_mutation_count")
+        packed = features.mutation_lines(inp.mutations, gref, order)
+        _write_matrix(run, "cancer_mutation_count", packed, same, F.lit(MUTATION_FILL), COPY_NUMBER_HEADER, ["label"])
     else:
         report.omit("no eligible mutations; cancer_mutation_count not written")
 
@@ -237,8 +210,7 @@ def _run(
     if with_lists and seeds is None:
         report.note(f"seeds used: {','.join(map(str, used))}")
     inp = Inputs(spark, root, report)
-    inp.experiments
-    inp.genes
+    inp.check()
     if not inp.order.eligible:
         raise ValueError("no experiments: nothing to prepare")
     params = {"run_id": uuid.uuid4().hex, "root": root, "split_type": split_type, "num_splits": num_splits,

@@ -8,7 +8,7 @@ Missing values are written as empty fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ def tsv_line(columns: Sequence[str | Column]) -> Column:
     return F.concat_ws("\t", *[_text(c) for c in columns])
 
 
-def write_lines(lines: DataFrame, order: Sequence[str], path: str, mode: str = "errorifexists") -> None:
-    """Write the ``value`` column as text lines in ``order``."""
+def write_lines(
+    lines: DataFrame, order: Sequence[str], path: str, mode: str = "errorifexists", line: str | Column = "value"
+) -> None:
+    """Write ``line`` of every row as text in ``order``; it is computed after the rows are sorted."""
+    line = F.col(line) if isinstance(line, str) else line
     cols = [F.col(c) for c in order]
     (
         lines.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
-        .select("value")
+        .select(line.alias("value"))
         .write.mode(mode)
         .text(path)
     )
@@ -48,11 +51,8 @@ def write_tsv(df: DataFrame, columns: Sequence[str], order: Sequence[str], path:
     write_lines(header.unionByName(body), ["_block", *order], path, mode)
 
 
-def write_index_lists(lists: DataFrame, path: str, mode: str = "errorifexists", empty: Sequence[str] = ()) -> None:
-    """One headerless, ascending list of row numbers per ``name``: ``path/name=<name>/part-*``.
-
-    ``empty`` names lists that have no rows; each gets one empty part file.
-    """
+def write_index_lists(lists: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """One headerless, ascending list of row numbers per ``name``: ``path/name=<name>/part-*``."""
     (
         lists.select("name", "row_id")
         .repartitionByRange("name", "row_id")
@@ -62,59 +62,45 @@ def write_index_lists(lists: DataFrame, path: str, mode: str = "errorifexists",
         .partitionBy("name")
         .text(path)
     )
-    if empty:
-        spark = lists.sparkSession
-        blank = spark.createDataFrame([], "value string").coalesce(1)
-        for name in empty:
-            blank.write.mode("overwrite").text(f"{path.rstrip('/')}/name={name}")
 
 
-def _field(name: str):
-    return lambda s: s[name]
+def matrix_line(label: str, cells: str, text: Callable[[Column], Column], fill: Column, columns: int) -> Column:
+    """A sample's label, then its value in each of ``columns`` gene columns, tab-separated.
+
+    ``cells`` holds the measured (gene_pos, value) structs in column order, at
+    most one per position; ``text`` turns a value into what is written.  The
+    positions between two measured ones take ``fill``, so the line costs one
+    step per measured cell and no dense array is built.
+    """
+    gap = F.concat(F.lit("\t"), _text(fill))
+    before = lambda i: F.coalesce(F.get(cells, i - 1)["gene_pos"], F.lit(-1))
+    one = lambda cell, i: F.concat(F.repeat(gap, cell["gene_pos"] - before(i) - 1), F.lit("\t"), _text(text(cell["value"])))
+    rest = F.repeat(gap, F.lit(columns - 1) - before(F.size(cells)))
+    return F.concat(F.col(label), F.array_join(F.transform(cells, one), ""), rest)
 
 
 def write_matrix(
-    cells: DataFrame,
+    samples: DataFrame,
     genes: DataFrame,
-    value_col: str,
+    text: Callable[[Column], Column],
+    fill: Column,
     header_order: Sequence[str],
     sample_order: Sequence[str],
     path: str,
     mode: str = "errorifexists",
-    partition_cols: Sequence[str] = (),
 ) -> None:
     """Gene header lines, then one line per sample: its label, then its values in gene order.
 
-    ``cells`` is the long matrix (improve_sample_id label, gene_pos, value and
-    the ``sample_order`` columns); ``genes`` its gene axis.  Each header line
-    starts with the annotation's name.  A sample's line is packed from its
-    cells, at most one per gene position.  ``partition_cols`` names the
-    columns the cells are already partitioned by (such as the numeric sample
-    id), so the packing groups without another shuffle.
+    ``samples`` has one row per sample: ``label``, the measured ``cells`` and
+    the ``sample_order`` columns; ``genes`` is the gene axis.  Each header line
+    starts with the annotation's name.  Rows are brought into order with their
+    measured cells only; the lines are made afterwards, just before writing.
+    Without gene columns every sample still has its line.
     """
-    packed_genes = genes.agg(
-        F.array_sort(
-            F.collect_list(F.struct("gene_pos", *[_text(h).alias(h) for h in header_order]))
-        ).alias("_g")
-    )
-    headers = None
+    axis = genes.agg(F.array_sort(F.collect_list(F.struct("gene_pos", *[_text(h).alias(h) for h in header_order]))).alias("_g"))
+    rows = samples.select(*dict.fromkeys([*sample_order, "label"]), F.lit(len(header_order)).alias("_block"), "cells")
     for i, h in enumerate(header_order):
-        line = packed_genes.select(
-            *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in sample_order],
-            F.lit(i).alias("_block"),
-            F.concat(F.lit(h + "\t"), F.array_join(F.transform("_g", _field(h)), "\t", "")).alias("value"),
-        )
-        headers = line if headers is None else headers.unionByName(line)
-    keys = ["improve_sample_id", *[c for c in sample_order if c != "improve_sample_id"]]
-    keys += [c for c in partition_cols if c not in keys]
-    rows = cells.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("gene_pos", _text(value_col).alias("v")))).alias("_v")
-    )
-    body = rows.select(
-        *sample_order,
-        F.lit(len(header_order)).alias("_block"),
-        F.concat(F.col("improve_sample_id"), F.lit("\t"), F.array_join(F.transform("_v", lambda s: s["v"]), "\t", "")).alias(
-            "value"
-        ),
-    )
-    write_lines(headers.unionByName(body), ["_block", *sample_order], path, mode)
+        line = F.array_join(F.concat(F.array(F.lit(h)), F.col(f"_g.{h}")), "\t")
+        rows = rows.unionByName(axis.select(F.lit(i).alias("_block"), line.alias("header")), allowMissingColumns=True)
+    line = matrix_line("label", "cells", text, fill, genes.count())
+    write_lines(rows, ["_block", *sample_order], path, mode, F.coalesce("header", line))

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from screenprep import jobs
-from screenprep.plans.prepare import process_all
+from screenprep.plans.prepare import export_features, process_all
+from tests.tables import catalog, drug, experiment, gene, mutation, new_root, omics, write_table
 
 
 def _lines(folder):
@@ -135,10 +136,55 @@ def test_matrix_files_read_back_to_the_long_matrix(spark, tables, run):
 
 
 def test_feature_export_writes_response_and_five_feature_files(spark, tables, run, tmp_path):
-    from screenprep.plans.prepare import export_features
-
     _, manifest = run
     result = export_features(spark, tables, str(tmp_path / "export"))
     got = {r.output: r.rows for r in result.manifest.collect()}
     assert got == {k: v for k, v in manifest.items() if "_all" not in k and "_split_" not in k}
     assert len(got) == 6
+
+
+def _small_root(spark, scratch, genes):
+    root = new_root(str(scratch))
+    write_table(spark, root, "dataset_catalog", catalog("A"))
+    write_table(spark, root, "experiments", [experiment("A", 1, "d")])
+    write_table(spark, root, "genes", genes)
+    return root
+
+
+def test_matrix_lines_fill_gaps_and_keep_samples_without_gene_columns(spark, tmp_path):
+    root = _small_root(spark, tmp_path, [gene(2, "B", "E2", 0), gene(2, "B2", "E2b", 1), gene(5, None, "E5", 2)])
+    cells = [(1, 0, 0.5), (1, 2, 3.0), (2, 7, None), (3, 7, 0.1), (3, 5, 1.3)]
+    write_table(spark, root, "copy_number", [omics("copy_number", "A", *c) for c in cells])
+    write_table(spark, root, "mutations", [mutation("A", 2, 5, "x"), mutation("A", 10, 5, "y")])
+    out = str(tmp_path / "small")
+    export_features(spark, root, out)
+    assert _lines(f"{out}/x_data/cancer_copy_number.tsv") == [
+        "entrez_id\t0\t2\t2\t5\t7",
+        "gene_symbol\t\tB\tB2\t\t",
+        "ensembl_gene_id\t\tE2\tE2b\tE5\t",
+        "SAMPLE_ID_1\t0.5\t3.0\t3.0\t1.0\t1.0",
+        "SAMPLE_ID_2\t1.0\t1.0\t1.0\t1.0\t1.0",
+        "SAMPLE_ID_3\t1.0\t1.0\t1.0\t1.3\t0.1",
+    ]
+    classes = _lines(f"{out}/x_data/cancer_discretized_copy_number.tsv")
+    assert classes[3:] == ["SAMPLE_ID_1\t-2\t\t\t0\t0", "SAMPLE_ID_2\t0\t0\t0\t0\t0", "SAMPLE_ID_3\t0\t0\t0\t1\t-2"]
+    # Gene 5 has no symbol, so the mutation file has no gene column left.
+    assert _lines(f"{out}/x_data/cancer_mutation_count.tsv") == [
+        "entrez_id", "gene_symbol", "ensembl_gene_id", "SAMPLE_ID_10", "SAMPLE_ID_2",
+    ]
+
+
+def test_tables_lacking_columns_are_reported_or_fail_before_writing(spark, tmp_path):
+    root = _small_root(spark, tmp_path, [gene(2, "B", "E2", 0)])
+    without = lambda row, name: {k: v for k, v in row.items() if k != name}
+    write_table(spark, root, "drugs", [without(drug("A", "d", "C"), "canSMILES")])
+    out = str(tmp_path / "lacking")
+    result = export_features(spark, root, out)
+    assert [r.output for r in result.manifest.collect()] == ["response"]
+    assert any("canSMILES" in m for m in result.report.skipped)
+    assert any("drug_SMILES" in m for m in result.report.omitted)
+    before = _tree(out)
+    write_table(spark, root, "copy_number", [without(omics("copy_number", "A", 1, 2, 1.0), "entrez_id")])
+    with pytest.raises(ValueError, match="entrez_id"):
+        export_features(spark, root, out, overwrite=True)
+    assert _tree(out) == before
