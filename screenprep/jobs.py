@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenprep.constants import SPLIT_TYPES
+from screenprep.constants import METRICS, SPLIT_RATIO, SPLIT_TYPES
 from screenprep.functions.columns import copy_number_class, sample_label
 from screenprep.inputs import Inputs
 from screenprep.operators.numbering import dense_row_ids
@@ -28,10 +28,10 @@ def _inputs(spark: SparkSession, root: str) -> Inputs:
 # Response table and split lists
 
 
-def response_table(spark: SparkSession, root: str) -> DataFrame:
-    """Wide response table: nine metrics per (dataset, experiment key), dense row ids."""
+def response_table(spark: SparkSession, root: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Wide response table: one column per metric, one row per (dataset, experiment key), dense row ids."""
     inp = _inputs(spark, root)
-    return response.response_output(response.numbered_response(inp.experiments, inp.order))
+    return response.response_output(response.numbered_response(inp.experiments, inp.order, metrics), metrics)
 
 
 def dataset_row_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -41,27 +41,34 @@ def dataset_row_lists(spark: SparkSession, root: str) -> DataFrame:
     return response.list_output(response.row_lists(numbered, inp.experiments))
 
 
-def _splits(spark, root, split_type, num_splits, seeds):
+def _splits(spark, root, split_type, num_splits, seeds, ratio, metrics=()):
+    """Split lists; the metrics are attached before the rows are repeated for every split."""
     inp = _inputs(spark, root)
-    numbered = response.numbered_response(inp.experiments, inp.order)
-    lists = response.row_lists(numbered, inp.experiments)
-    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds)
-    return response.split_output(parts)
+    numbered = response.numbered_response(inp.experiments, inp.order, metrics or METRICS)
+    lists = response.row_lists(numbered, inp.experiments, values=metrics)
+    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds, ratio, metrics)
+    return response.split_output(parts, metrics)
 
 
-def mixed_set_splits(spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None) -> DataFrame:
+def mixed_set_splits(
+    spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None, ratio: Sequence[int] = SPLIT_RATIO
+) -> DataFrame:
     """Repeated 8:1:1 splits over each dataset's (sample, drug) pairs, as response row lists."""
-    return _splits(spark, root, "mixed_set", num_splits, seeds)
+    return _splits(spark, root, "mixed_set", num_splits, seeds, ratio)
 
 
-def drug_blind_splits(spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None) -> DataFrame:
+def drug_blind_splits(
+    spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None, ratio: Sequence[int] = SPLIT_RATIO
+) -> DataFrame:
     """Repeated 8:1:1 splits in which no drug appears in two parts."""
-    return _splits(spark, root, "drug_blind", num_splits, seeds)
+    return _splits(spark, root, "drug_blind", num_splits, seeds, ratio)
 
 
-def cancer_blind_splits(spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None) -> DataFrame:
+def cancer_blind_splits(
+    spark: SparkSession, root: str, num_splits: int = 10, seeds: Sequence[int] | None = None, ratio: Sequence[int] = SPLIT_RATIO
+) -> DataFrame:
     """Repeated 8:1:1 splits in which no sample appears in two parts."""
-    return _splits(spark, root, "cancer_blind", num_splits, seeds)
+    return _splits(spark, root, "cancer_blind", num_splits, seeds, ratio)
 
 
 def split_response_tables(
@@ -70,13 +77,11 @@ def split_response_tables(
     split_type: str = "mixed_set",
     num_splits: int = 10,
     seeds: Sequence[int] | None = None,
+    ratio: Sequence[int] = SPLIT_RATIO,
+    metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
-    """Every split part as a response table: listed rows with their nine metrics."""
-    inp = _inputs(spark, root)
-    numbered = response.numbered_response(inp.experiments, inp.order)
-    lists = response.row_lists(numbered, inp.experiments)
-    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds)
-    return response.split_response(parts, numbered)
+    """Every split part as a response table: listed rows with their metrics."""
+    return _splits(spark, root, split_type, num_splits, seeds, ratio, metrics)
 
 
 # Feature tables
@@ -256,11 +261,17 @@ def split_overlap_check(
     return out
 
 
+def _auc_per_split(spark, root, split_type, num_splits, seeds):
+    """Split rows with their auc only, computed once for the several passes of a model."""
+    rows = split_response_tables(spark, root, split_type, num_splits, seeds)
+    return rows.select("dataset", "split_id", "part", "improve_sample_id", "improve_chem_id", "auc").checkpoint()
+
+
 def drug_mean_baseline_error(
     spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
 ) -> DataFrame:
     """Test RMSE per split of predicting auc by the drug's train mean."""
-    rows = split_response_tables(spark, root, split_type, num_splits, seeds)
+    rows = _auc_per_split(spark, root, split_type, num_splits, seeds)
     return reports.drug_mean_baseline_error(rows)
 
 
@@ -541,7 +552,7 @@ def response_model_per_split(
 ) -> DataFrame:
     """Ridge model of auc per split from drug and sample features; test and val scores."""
     inp = _inputs(spark, root)
-    rows = split_response_tables(spark, root, split_type, num_splits, seeds)
+    rows = _auc_per_split(spark, root, split_type, num_splits, seeds)
     expr = None if inp.transcriptomics is None else features.sparse_cells(inp.transcriptomics, "transcriptomics", inp.order)
     cn = None if inp.copy_number is None else features.sparse_cells(inp.copy_number, "copy_number", inp.order)
     muts = None

@@ -119,10 +119,14 @@ def response_model_per_split(split_rows: DataFrame, samples: DataFrame | None, s
         "improve_chem_id", "auc",
     )
     train = rows.where(F.col("part") == "train")
-    drug_mean = train.groupBy(*base, "improve_chem_id").agg(F.avg("auc").alias("_drug_mean"))
+    drug_mean = train.groupBy(*base, "improve_chem_id").agg(F.avg("auc").alias("_drug_mean"), F.count("*").alias("_drug_rows"))
     all_mean = train.groupBy(*base).agg(F.avg("auc").alias("_all_mean"))
     # Per-(dataset, split, drug) means are bounded by the drug list; broadcast when the count allows.
     feats = bounded_join(rows.join(F.broadcast(all_mean), base, "inner"), drug_mean, [*base, "improve_chem_id"], "left")
+    # A train row's own auc is what the model learns to predict, so it stays out of its drug's mean.
+    others = (F.col("_drug_mean") * F.col("_drug_rows") - F.col("auc")) / (F.col("_drug_rows") - 1)
+    held_out = F.col("part") != "train"
+    feats = feats.withColumn("_drug_mean", F.when(held_out, F.col("_drug_mean")).when(F.col("_drug_rows") > 1, others))
     if samples is not None:
         feats = bounded_join(feats, samples, "improve_sample_id", "left")
     else:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenprep.constants import EXPERIMENT_KEY, METRICS
+from screenprep.constants import EXPERIMENT_KEY, METRICS, SPLIT_RATIO
 from screenprep.functions.columns import checked_not_null, key_equal, sample_label
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import DatasetOrder
@@ -28,7 +28,6 @@ LIST_COLUMNS = (
     "time",
     "study",
 )
-SPLIT_COLUMNS = ("dataset", "split_id", "part", "source_dataset", "row_id", "improve_sample_id", "improve_chem_id", "time", "study")
 
 
 def numbered_response(experiments: DataFrame, order: DatasetOrder, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -79,17 +78,20 @@ def response_output(numbered: DataFrame, metrics: Sequence[str] = METRICS) -> Da
     )
 
 
-def row_lists(numbered: DataFrame, experiments: DataFrame, same_dataset: bool = False) -> DataFrame:
+def row_lists(
+    numbered: DataFrame, experiments: DataFrame, same_dataset: bool = False, values: Sequence[str] = ()
+) -> DataFrame:
     """Internal row lists: (dataset, source_dataset, row_id, sample, drug, time, study).
 
     For every dataset D with experiments, the response rows whose key occurs in
     any experiments row of D (whatever the metric), NULL matching NULL.  The
     response row's own dataset is not compared unless ``same_dataset``, so a
     key shared by two datasets lists both datasets' rows for each of them.
+    ``values`` names columns of the response rows to carry along.
     """
     keys = experiments.select(F.col("dataset").alias("_list_dataset"), *EXPERIMENT_KEY).distinct()
     resp = numbered.select(
-        F.col("dataset").alias("source_dataset"), "row_id", *[F.col(k).alias(f"_r_{k}") for k in EXPERIMENT_KEY]
+        F.col("dataset").alias("source_dataset"), "row_id", *[F.col(k).alias(f"_r_{k}") for k in EXPERIMENT_KEY], *values
     )
     cond = key_equal(keys, resp, [(k, f"_r_{k}") for k in EXPERIMENT_KEY])
     if same_dataset:
@@ -100,6 +102,7 @@ def row_lists(numbered: DataFrame, experiments: DataFrame, same_dataset: bool =
         "source_dataset",
         "row_id",
         *[F.col(f"_r_{k}").alias(k) for k in EXPERIMENT_KEY],
+        *values,
     )
 
 
@@ -121,21 +124,25 @@ def split_lists(
     split_type: str = "mixed_set",
     num_splits: int = 10,
     seeds: Sequence[int] | None = None,
+    ratio: Sequence[int] = SPLIT_RATIO,
+    values: Sequence[str] = (),
 ) -> tuple[DataFrame, list[int]]:
     """Internal split lists (dataset, split_id, part, source_dataset, row_id, key...) and the seeds used.
 
     Units of dataset D are its distinct pairs, drugs or samples in experiments;
     each row of D's list takes the part of the unit of its own sample and drug.
+    ``ratio`` gives the shares of train, test and val; ``values`` names further
+    columns of ``lists`` to keep.
     """
     units = unit_columns(split_type)
     used = resolve_seeds(num_splits, seeds)
     unit_rows = experiments.select("dataset", *units)
-    cuts = split_cuts(unit_rows, units, used)
+    cuts = split_cuts(unit_rows, units, used, ratio)
     parts = assign_parts(lists, cuts, units)
-    return parts.select("dataset", "split_id", "part", "source_dataset", "row_id", *EXPERIMENT_KEY), used
+    return parts.select("dataset", "split_id", "part", "source_dataset", "row_id", *EXPERIMENT_KEY, *values), used
 
 
-def split_output(parts: DataFrame) -> DataFrame:
+def split_output(parts: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     return parts.select(
         "dataset",
         "split_id",
@@ -146,10 +153,5 @@ def split_output(parts: DataFrame) -> DataFrame:
         F.col("improve_drug_id").alias("improve_chem_id"),
         "time",
         "study",
+        *values,
     )
-
-
-def split_response(parts: DataFrame, numbered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Each listed row of each split part with the nine metrics of its response row."""
-    values = numbered.select("row_id", *metrics)
-    return split_output(parts).join(values, "row_id").select(*SPLIT_COLUMNS, *metrics)

@@ -3,9 +3,11 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from screenprep import jobs
+from screenprep.plans.model import RIDGE, response_model_per_split
 from screenprep.constants import METRICS
 from screenprep.sources.tables import read_typed
 
@@ -93,3 +95,22 @@ def test_model_scores_every_held_out_row(spark, tables):
     assert {(r.dataset, r.split_id, r.part): r.scored_rows for r in got} == dict(held)
     for r in got:
         assert math.isfinite(r.rmse) and r.rmse >= 0
+
+
+def test_model_equals_an_independent_solve(spark):
+    # Made-up responses of three drugs.
+    train = [("a", 0.1), ("a", 0.3), ("a", 0.2), ("b", 0.7), ("b", 0.9), ("c", 0.5)]
+    held = [("a", 0.25), ("b", 0.6), ("new", 0.4)]
+    rows = [("D", 0, part, f"SAMPLE_ID_{i}", d, y) for part, side in (("train", train), ("test", held)) for i, (d, y) in enumerate(side)]
+    df = spark.createDataFrame(rows, "dataset string, split_id int, part string, improve_sample_id string, improve_chem_id string, auc double")
+    got = response_model_per_split(df, None, None).collect()
+
+    overall = np.mean([y for _, y in train])
+    others = lambda i: [y for j, (d, y) in enumerate(train) if j != i and d == train[i][0]]
+    x = np.array([[1, np.mean(others(i) or [overall])] for i in range(len(train))])
+    penalty = np.sqrt(RIDGE * len(train)) * np.eye(2)
+    beta = np.linalg.lstsq(np.vstack([x, penalty]), np.array([y for _, y in train] + [0, 0]), rcond=None)[0]
+    known = {d: np.mean([y for e, y in train if e == d]) for d, _ in train}
+    errors = [y - beta @ [1, known.get(d, overall)] for d, y in held]
+    assert [(r.part, r.scored_rows) for r in got] == [("test", 3)]
+    assert got[0].rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))), abs=1e-9)

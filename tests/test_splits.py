@@ -114,3 +114,17 @@ def test_baseline_matches_brute_force(spark, scratch):
     (got,) = jobs.drug_mean_baseline_error(spark, root, "cancer_blind", 1, [42]).collect()
     assert got.test_rows == len(test)
     assert abs(got.rmse - (sum(errs) / len(errs)) ** 0.5) < 1e-12
+
+
+def test_ratio_and_metrics_are_parameters(spark, tables):
+    rows = jobs.split_response_tables(spark, tables, "drug_blind", 1, [3], ratio=(2, 1, 1), metrics=["fit_auc", "auc"])
+    assert rows.columns[-2:] == ["fit_auc", "auc"]
+    whole = {r.row_id: (r.fit_auc, r.auc) for r in jobs.response_table(spark, tables, ["fit_auc", "auc"]).collect()}
+    drugs = {}
+    for r in rows.collect():
+        assert (r.fit_auc, r.auc) == whole[r.row_id]
+        if r.dataset == r.source_dataset:
+            drugs.setdefault(r.dataset, {}).setdefault(r.part, set()).add(r.improve_chem_id)
+    for parts in drugs.values():
+        sizes = {k: len(v) for k, v in parts.items()}
+        assert abs(sizes["train"] - sum(sizes.values()) / 2) <= 2
