@@ -1,13 +1,11 @@
 """Finding benchmark texts inside training documents, with some words exchanged.
 
 A mask names the words of a window that count and ignores the others.  Windows
-of documents and benchmark texts with equal hashes under a mask are joined.  The
-first mask ignores every third word, so a few scattered exchanges don't hide a
-passage; the second ignores a stretch in the middle.  Every second window of a
-document meets all windows of a benchmark text, which is enough for any common
-passage of 13 words.  Hits of one
-document and benchmark text that lie at the same distance from each other form
-an alignment, and the words they prove equal decide.
+of documents and benchmark texts with equal hashes under a mask are joined.  At
+least one mask stays whole in any 11 words of which two are exchanged, and in
+any 15 of which three are.  Such a hit only says how a benchmark text would lie
+in the document; all words of both are then compared in that place, and the
+equal ones decide.
 """
 
 from __future__ import annotations
@@ -15,27 +13,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ((0, 3, 6, 9), (0, 2, 8, 10))  # where the pairs of words start that count
-BROADCAST_WINDOWS = 1_000_000  # benchmark windows (about 30 MB) up to which they go to the documents instead of the reverse
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9))  # the words of a window that count
+LEAST_WORDS = 11  # shorter benchmark texts can't be told from chance
+BRIDGE = 10  # differing words that one equal word outweighs, so that chance equals far away don't add up
+BROADCAST_ROWS = 1_000_000  # benchmark windows or hits (about 30 MB) up to which they go to the documents instead of the reverse
 
 
-def _windows(rows: DataFrame, id_: str, step: int) -> DataFrame:
-    """Every ``step``-th masked window of the texts: ``id_``, ``n_words``, and the window's mask, key and place.
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once, to be broadcast if there are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
-    Words are runs of letters and digits, in lower case.
-    """
+
+def _words(rows: DataFrame, id_: str, name: str) -> DataFrame:
+    """``id_`` and the hashes of a text's words: runs of letters and digits, in lower case."""
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    rows = rows.where("text is not null").select(id_, F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    places = lambda last, step: F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
-    pair = lambda at: F.xxhash64(F.get("words", at), F.get("words", at + 1))
-    rows = rows.select(id_, F.size("words").alias("n_words"), F.transform(places(F.size("words") - 2, 1), pair).alias("pairs"))
+    return rows.where("text is not null").select(id_, F.transform(words, lambda w: F.xxhash64(w)).alias(name))
+
 
-    def masked(mask: int) -> Column:
-        key = lambda at: F.xxhash64(*(F.get("pairs", at + offset) for offset in MASKS[mask]))
-        window = lambda at: F.struct(F.lit(mask).alias("mask"), key(at).alias("key"), at.alias("at"))
-        return F.coalesce(F.transform(places(F.size("pairs") - 1 - MASKS[mask][-1], step), window), F.array())
+def _windows(rows: DataFrame, id_: str, words: str, at: str) -> DataFrame:
+    """Every masked window of the texts: ``id_``, ``n_words``, the window's mask and key, and its place ``at``."""
+    last = F.size(words) - 1 - min(mask[-1] for mask in MASKS)
+    placed = rows.where(last >= 0).select(id_, words, F.explode(F.sequence(F.lit(0), last)).alias(at))
 
-    return rows.select(id_, "n_words", F.explode(F.concat(masked(0), masked(1))).alias("w")).select(id_, "n_words", "w.*")
+    def masked(k: int, mask: tuple[int, ...]) -> Column:
+        key = F.xxhash64(*(F.get(words, F.col(at) + offset) for offset in mask))
+        return F.struct(F.lit(k).alias("mask"), F.when(F.col(at) + mask[-1] < F.size(words), key).alias("key"))
+
+    windows = placed.select(id_, F.size(words).alias("n_words"), at, F.explode(F.array(*(masked(k, mask) for k, mask in enumerate(MASKS)))).alias("w"))
+    return windows.select(id_, "n_words", at, "w.*").where("key is not null")
+
+
+def _equal_words(text: str, other: str) -> Column:
+    """Equal words of two texts laid side by side.
+
+    They are counted along the whole texts, but anew where ``BRIDGE`` times as
+    many words differ as were equal.
+    """
+
+    def step(state: Column, same: Column) -> Column:
+        same = F.coalesce(same, F.lit(False))
+        weight = F.greatest(state["weight"] + F.when(same, BRIDGE).otherwise(-1), F.lit(0))
+        equal = F.when(weight > 0, state["equal"] + same.cast("int")).otherwise(0)
+        return F.struct(weight.alias("weight"), equal.alias("equal"), F.greatest(state["most"], equal).alias("most"))
+
+    start = F.struct(*(F.lit(0).alias(c) for c in ("weight", "equal", "most")))
+    return F.aggregate(F.zip_with(text, other, lambda a, b: a == b), start, step, lambda state: state["most"])
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, words: int = 13, share: float = 0.8) -> DataFrame:
@@ -43,19 +66,20 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, words: int = 13, share: floa
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
-    ``matched`` (words proven equal in the best alignment) and ``item_words``,
+    ``matched`` (equal words in the best alignment) and ``item_words``,
     where at least ``words`` words match, or ``share`` of a shorter text.  Null
     and empty texts match nothing, nor do benchmark texts of fewer than 11
     words, which can't be told from chance.  Repeated rows give one result.
     """
-    items = _windows(benchmark, "item_id", 1).withColumnsRenamed({"at": "item_at", "n_words": "item_words"}).distinct().checkpoint()
-    if items.count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
-
-    hits = _windows(docs, "doc_id", 2).drop("n_words").join(items, ["mask", "key"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    covered = [F.array(*(F.lit(k + more) for k in mask for more in (0, 1))) for mask in MASKS]
-    offsets = F.when(F.col("mask") == 0, covered[0]).otherwise(covered[1])
-    equal = hits.select("doc_id", "item_id", "item_words", "shift", F.explode(offsets).alias("offset"), "item_at")
-    aligned = equal.groupBy("doc_id", "item_id", "item_words", "shift").agg(F.count_distinct(F.col("item_at") + F.col("offset")).alias("matched"))
+    items = _words(benchmark, "item_id", "item").where(F.size("item") >= LEAST_WORDS).distinct()
+    windows = _small(_windows(items, "item_id", "item", "item_at").withColumnRenamed("n_words", "item_words").distinct())
+    hits = _windows(_words(docs, "doc_id", "doc"), "doc_id", "doc", "at").join(windows, ["mask", "key"])
+    hits = _small(hits.select("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+
+    hit = _words(docs.join(hits, "doc_id", "left_semi"), "doc_id", "doc").join(hits, "doc_id")
+    beside = hit.select("doc_id", "item_id", "item_words", "shift", F.slice("doc", F.greatest("shift", F.lit(0)) + 1, F.col("item_words")).alias("doc"))
+    beside = beside.join(items.withColumn("item_words", F.size("item")), ["item_id", "item_words"])
+    beside = beside.withColumn("item", F.slice("item", 1 - F.least("shift", F.lit(0)), F.col("item_words")))
+    aligned = beside.select("doc_id", "item_id", "item_words", _equal_words("item", "doc").alias("matched"))
     best = aligned.groupBy("doc_id", "item_id", "item_words").agg(F.max("matched").alias("matched"))
     return best.where(F.col("matched") >= F.least(F.lit(words), F.ceil(F.col("item_words") * share))).select("doc_id", "item_id", "matched", "item_words")

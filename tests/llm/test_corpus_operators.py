@@ -127,6 +127,23 @@ def test_overlaps_survive_exchanged_words_and_skip_clean_texts(spark):
     assert set(got) == {(1, 7), (2, 7)} and got[1, 7] >= 29
 
 
+def test_overlaps_count_all_equal_words_wherever_two_are_exchanged(spark):
+    docs, want = [], {}
+    for n in (11, 12, 16, 20):
+        item = [f"item{n}word{k}" for k in range(n)]  # made up, as are the texts around it
+        for changed in [(), *itertools.combinations(range(n), 2)]:
+            words = [f"other{k}" if k in changed else w for k, w in enumerate(item)]
+            docs.append((len(docs), " ".join(prose(len(docs), len(docs) % 3) + words + prose(1, 9)), "s"))
+            want[docs[-1][0], n] = n - len(changed)
+    passage = [f"long{k}" for k in range(60)]
+    docs.append((9000, " ".join(["x", *passage[20:33], "y"]), "s"))
+    docs.append((9001, " ".join(w if k < 6 or k % 40 == 0 else f"own{k}" for k, w in enumerate(f"far{k}" for k in range(600))), "s"))
+    want[9000, 60] = 13
+    items = [(n, " ".join(f"item{n}word{k}" for k in range(n))) for n in (11, 12, 16, 20)] + [(60, " ".join(passage)), (600, " ".join(f"far{k}" for k in range(600)))]
+    found = overlaps(spark.createDataFrame(docs, DOC), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.matched for r in found.collect()} == want
+
+
 def test_shared_lines_stay_once_and_copies_are_no_boilerplate(spark):
     banner, copied = "Accept all cookies to read on", "A whole page that was copied to many sites"
     docs = [(i, f"Own text of page number {i}\n {banner}\nshort", f"site{i}") for i in range(12)]
