@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 ERROR = 0.15  # relative standard deviation of the sketches
 NEAR = 3 * ERROR  # estimates this close to the threshold are replaced by exact counts
+BLANKS = " \t\r\v\f\xa0"
 
 
 def _lines(docs: DataFrame, site: str, least_chars: int) -> DataFrame:
+    """Hash and place of every line that has ``least_chars`` characters, and at least one, without the blanks around it."""
     lines = docs.select("doc_id", F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.length("line") >= least_chars).select("doc_id", "site", "page", "position", F.xxhash64(F.trim("line")).alias("line"))
+    lines = lines.withColumn("line", F.trim("line", F.lit(BLANKS)))
+    return lines.where(F.length("line") >= max(least_chars, 1)).select("doc_id", "site", "page", "position", F.xxhash64("line").alias("line"))
 
 
 def shared_lines(lines: DataFrame, least_sites: int) -> DataFrame:
@@ -31,15 +34,15 @@ def shared_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return spread.where(sure).union(exact.where(F.least("sites", "pages") >= least_sites)).select("line", "first")
 
 
-def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = 10, least_chars: int = 20) -> DataFrame:
+def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = 10, least_chars: int = 0) -> DataFrame:
     """``docs`` with the lines removed that at least ``least_sites`` sites share.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept, and
     ``lines_removed`` is added.  A shared line stays where it comes first (by
     doc_id), so its text is not lost.  Copies of one whole text count as one
     text, so copying a page to many sites does not make its lines shared.
-    Blanks around a line and lines under ``least_chars`` characters don't
-    count; null sites are no site.  A null text stays null; a text left without
+    Blanks around a line, blank lines and lines under ``least_chars`` characters
+    don't count; null sites are no site.  A null text stays null; a text left without
     lines is empty.
     """
     lines = _lines(docs, site, least_chars)

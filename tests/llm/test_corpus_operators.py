@@ -149,8 +149,16 @@ def test_shared_lines_stay_once_and_copies_are_no_boilerplate(spark):
     docs = [(i, f"Own text of page number {i}\n {banner}\nshort", f"site{i}") for i in range(12)]
     docs += [(i + 20, copied, f"site{i}") for i in range(12)] + [(40, None, "site1"), (41, "", None)]
     got = {r.doc_id: r for r in without_shared_lines(spark.createDataFrame(docs, DOC)).collect()}
-    assert got[0].text == docs[0][1] and got[5].text == "Own text of page number 5\nshort" and got[5].lines_removed == 1
+    assert got[0].text == docs[0][1] and got[5].text == "Own text of page number 5" and got[5].lines_removed == 2
     assert got[25].text == copied and got[40].text is None and got[41].text == "" and len(got) == 26
+    long_only = {r.doc_id: r for r in without_shared_lines(spark.createDataFrame(docs, DOC), least_chars=20).collect()}
+    assert long_only[5].text == "Own text of page number 5\nshort" and long_only[5].lines_removed == 1
+
+
+def test_short_shared_lines_go_whatever_their_padding_and_blank_lines_stay(spark):
+    docs = [(i, f"Text {i}\n\n{' ' * i}Menu{' ' * i}\r\n \t\r\nEnd {i}", f"site{i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in without_shared_lines(spark.createDataFrame(docs, DOC)).collect()}
+    assert got == {0: docs[0][1], **{i: f"Text {i}\n\n \t\r\nEnd {i}" for i in range(1, 12)}}
 
 
 def test_mix_meets_its_targets(spark):
