@@ -21,17 +21,17 @@ def _lines(docs: DataFrame, site: str, least_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= max(least_chars, 1)).select("doc_id", "site", "page", "position", F.xxhash64("line").alias("line"))
 
 
-def shared_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """Hash and first place of every line found on at least ``least_sites`` sites and in as many different texts."""
-    first = F.min(F.struct("doc_id", "position")).alias("first")
-    spread = lines.groupBy("line").agg(
-        F.approx_count_distinct("site", ERROR).alias("sites"), F.approx_count_distinct("page", ERROR).alias("pages"), first
-    )
-    spread = spread.where(F.least("sites", "pages") >= least_sites * (1 - NEAR)).checkpoint()
-    sure = F.least("sites", "pages") > least_sites * (1 + NEAR)
-    near = lines.join(spread.where(~sure).select("line"), "line", "left_semi")
-    exact = near.groupBy("line").agg(F.count_distinct("site").alias("sites"), F.count_distinct("page").alias("pages"), first)
-    return spread.where(sure).union(exact.where(F.least("sites", "pages") >= least_sites)).select("line", "first")
+def repeats(lines: DataFrame, least_sites: int) -> DataFrame:
+    """Every place but the first of lines found on at least ``least_sites`` sites, unless they stand in copies of one text only."""
+    varied = (F.min("page") != F.max("page")).alias("varied")
+    spread = lines.groupBy("line").agg(F.approx_count_distinct("site", ERROR).alias("sites"), varied)
+    spread = spread.where(F.col("varied") & (F.col("sites") >= least_sites * (1 - NEAR)))
+    spread = spread.select("line", (F.col("sites") > least_sites * (1 + NEAR)).alias("sure")).checkpoint()
+    places = lines.drop("page").join(spread, "line").checkpoint()
+    exact = F.count_distinct(F.when(~F.col("sure"), F.col("site"))).alias("sites")
+    shared = places.groupBy("line", "sure").agg(exact, F.min(F.struct("doc_id", "position")).alias("first"))
+    shared = shared.where(F.col("sure") | (F.col("sites") >= least_sites)).select("line", "first")
+    return places.join(shared, "line").where(F.struct("doc_id", "position") != F.col("first")).select("doc_id", "position")
 
 
 def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = 10, least_chars: int = 0) -> DataFrame:
@@ -39,15 +39,13 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept, and
     ``lines_removed`` is added.  A shared line stays where it comes first (by
-    doc_id), so its text is not lost.  Copies of one whole text count as one
-    text, so copying a page to many sites does not make its lines shared.
+    doc_id), so its text is not lost.  A line that stands only in copies of one
+    whole text is not shared, so copying a page to many sites keeps its lines.
     Blanks around a line, blank lines and lines under ``least_chars`` characters
     don't count; null sites are no site.  A null text stays null; a text left without
     lines is empty.
     """
-    lines = _lines(docs, site, least_chars)
-    shared = shared_lines(lines, least_sites).checkpoint()
-    again = lines.join(shared, "line").where(F.struct("doc_id", "position") != F.col("first"))
+    again = repeats(_lines(docs, site, least_chars), least_sites)
     gone = again.groupBy("doc_id").agg(F.collect_set("position").alias("_gone")).withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(gone, docs["doc_id"] == F.col("_doc_id"), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k))

@@ -161,6 +161,14 @@ def test_short_shared_lines_go_whatever_their_padding_and_blank_lines_stay(spark
     assert got == {0: docs[0][1], **{i: f"Text {i}\n\n \t\r\nEnd {i}" for i in range(1, 12)}}
 
 
+def test_shared_lines_go_even_if_they_stand_in_two_texts_only(spark):
+    line = "Notice that many sites print below a text"
+    docs = [(i, f"Text {'AB'[i % 2]}\n{line}", f"site{i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in without_shared_lines(spark.createDataFrame(docs, DOC)).collect()}
+    assert got[0] == docs[0][1] and all(line not in got[i] for i in range(1, 12))
+    assert got[1] == "Text B" and got[2] == "Text A"
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 7 % 50)), [None, "a", "b", "c"][min(i % 9, 3)]) for i in range(900)] + [(999, None, "a"), (1000, "", "b")]
     docs = spark.createDataFrame(rows, DOC)
