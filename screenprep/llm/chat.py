@@ -6,9 +6,10 @@ template rewrites history and the turn is reported.  A second rendering with a
 probe as the turn's text shows where the text lies inside the span, which gives
 the loss mask.
 
-A template may look at a stated number of earlier turns, so only that many are
-rendered again for each turn: a conversation of any length takes time in
-proportion to its turns, and a task holds a few turns at a time.
+Whole prefixes are rendered, so a template may look at any earlier turn.  For a
+template known to look at a few earlier turns only, a caller can have just those
+rendered again: then a conversation of any length takes time in proportion to
+its turns, and a task holds a few turns at a time.
 """
 
 from __future__ import annotations
@@ -49,13 +50,17 @@ def read_turn(span: str) -> tuple[str, str]:
     return unescaped(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)), unescaped(text)
 
 
-def format_turns(turns: DataFrame, template: Template = marked_turns, looks_back: int = 1, learned: str = "assistant") -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = marked_turns, looks_back: int | None = None, learned: str = "assistant") -> DataFrame:
     """One row per turn with its span of the formatted conversation.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  Turns are taken by ``turn`` (nulls first), ties by role and
     text; repeated rows stay.  Null roles and texts count as empty.
 
+    ``looks_back`` is the number of earlier turns that what ``template`` makes
+    of a turn depends on; without it, all earlier turns are rendered each time.
+    ``marked_turns`` needs none, so 1 is enough for it.
+
     Returns ``conv_id``, ``position`` (from 0), ``span``, ``loss_start`` and
     ``loss_end`` (code points inside the span that a model learns: the text of
     ``learned`` turns, else null) and ``stable``.  If the template changed

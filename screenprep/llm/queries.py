@@ -79,4 +79,4 @@ def page_verdicts(spark: SparkSession, root: str, most: int = 5000) -> DataFrame
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of conversations, read back from their formatted text."""
-    return formatted_digests(format_turns(turns))
+    return formatted_digests(format_turns(turns, looks_back=1))

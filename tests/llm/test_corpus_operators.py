@@ -118,6 +118,24 @@ def test_chat_round_trip_and_templates_that_rewrite_history(spark):
     assert [r.stable for r in format_turns(df.where("conv_id = 2"), counting).orderBy("position").collect()] == [True, False]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    made_up = [("user", "ask"), ("assistant", "<think>why</think>call"), ("tool", "42"), ("user", "more"), ("assistant", "done")]  # invented turns
+    df = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(made_up)], "conv_id long, turn long, role string, text string")
+
+    def forgetful(messages):
+        """Starts with a user turn, and drops reasoning before the last user turn."""
+        if messages[0]["role"] != "user":
+            raise ValueError("a conversation starts with a user turn")
+        last = max(k for k, m in enumerate(messages) if m["role"] == "user")
+        shown = lambda k, text: text.split("</think>")[-1] if k < last else text
+        return "".join(f"[{m['role']}]{shown(k, m['content'])}" for k, m in enumerate(messages))
+
+    got = format_turns(df, forgetful).orderBy("position").collect()
+    assert [r.stable for r in got] == [True, True, True, False, True]
+    assert [r.span for r in got] == ["[user]ask", "[assistant]<think>why</think>call", "[tool]42", None, "[assistant]done"]
+    assert (got[4].loss_start, got[4].loss_end) == (11, 15)
+
+
 def test_overlaps_survive_exchanged_words_and_skip_clean_texts(spark):
     item = prose(1, 30)
     changed = [*item[:9], "other", *item[10:20], "words", *item[21:]]
