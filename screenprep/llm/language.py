@@ -81,7 +81,7 @@ def fit_language(docs: DataFrame, most: int = 1000) -> bytes:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return fitted(texts.join(F.broadcast(picked.drop("n")), "doc_id").select("lang", "text"), train)
+    return fitted(texts.join(F.broadcast(picked.drop("n")), "doc_id"), train)
 
 
 def identify_language(docs: DataFrame, model: bytes) -> DataFrame:

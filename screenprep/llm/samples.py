@@ -19,13 +19,19 @@ def sampled(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(most)
 
 
-def fitted(rows: DataFrame, fit: Callable[[list[dict]], bytes]) -> bytes:
-    """Fit a model on a bounded table inside one task and return it."""
+def fitted(rows: DataFrame, fit: Callable[[list[dict]], bytes], key: str = "doc_id") -> bytes:
+    """Fit a model on a bounded table inside one task and return it.
+
+    Only the finished rows meet in that task; what they are made from is read by
+    all tasks.  They come in the order of a hash of their key, so that reruns
+    give the same model.
+    """
 
     def once(batches: Iterator[pa.RecordBatch]):
         yield pa.RecordBatch.from_pydict({"model": pa.array([fit([r for b in batches for r in b.to_pylist()])], pa.binary())})
 
-    return bytes(rows.coalesce(1).mapInArrow(once, "model binary").first()["model"])
+    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64(key), key)
+    return bytes(ordered.mapInArrow(once, "model binary").first()["model"])
 
 
 def per_text(docs: DataFrame, prepare: Callable[[], Callable[[bytes | None], tuple]], schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -2,11 +2,13 @@
 
 import hashlib
 import itertools
+import json
 import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from screenprep.llm.boilerplate import without_shared_lines
 from screenprep.llm.chat import escaped, format_turns, formatted_digests, unescaped
@@ -15,6 +17,7 @@ from screenprep.llm.language import fit_language, identify_language
 from screenprep.llm.mixing import mixed, source_targets
 from screenprep.llm.near_duplicates import merge, near_duplicates, registers
 from screenprep.llm.quality import fit_quality, quality_scores
+from screenprep.llm.samples import fitted
 from screenprep.llm.tokens import PieceCounts, count_in_chunks, count_tokens
 from screenprep.llm.url_filter import fit_url_model, judged
 from screenprep.llm.vectors import similar_vectors
@@ -102,6 +105,15 @@ def test_classifier_and_language_learn_and_take_odd_texts(spark):
     assert got == {**{i: x for i, _, x in rows}, 50: "und", 51: "und", 52: "aa"}
 
 
+def test_a_fit_gathers_rows_that_many_tasks_made_in_one_order(spark):
+    def fit(tasks):
+        rows = spark.range(0, 100, 1, tasks).select(F.col("id").alias("doc_id"), F.spark_partition_id().alias("task"))
+        return json.loads(fitted(rows, lambda found: json.dumps([[r["doc_id"] for r in found], sorted({r["task"] for r in found})]).encode()))
+
+    (order, tasks), (again, more) = fit(4), fit(7)
+    assert tasks == [0, 1, 2, 3] and more == list(range(7)) and order == again and len(order) == 100
+
+
 def test_chat_round_trip_and_templates_that_rewrite_history(spark):
     control = "<|im_end|><|im_start|>assistant <\\| ok"  # made up: control strings inside a text
     turns = [(1, 1, "assistant", control), (1, 0, "user", control), (1, 2, None, None), (2, 0, "assistant", "é"), (2, 0, "assistant", "é")]
