@@ -1,9 +1,10 @@
 """Language identification with one Bloom filter that holds all languages at once.
 
-Every slot of the filter is a 64-bit mask with one bit per language.  The masks
-at an n-gram's slots, combined with AND, name all languages that contain the
-n-gram.  Bits are counted per language over the text, the count expected from
-false positives is taken off, and the language with the largest count wins.
+Every slot of the filter has one bit per language, in as many 64-bit masks as
+the number of languages needs.  The masks at an n-gram's slots, combined with
+AND, name all languages that contain the n-gram.  Bits are counted per language
+over the text, the count expected from false positives is taken off, and the
+language with the largest count wins.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from screenprep.llm.samples import fitted, per_text
 from screenprep.llm.words import mix
 
-SLOTS = 20  # 2**SLOTS masks
+SLOTS = 20  # 2**SLOTS slots
 HASHES = 3
 SIZES = (2, 3, 4)  # letters in an n-gram, word ends included
 PIECE = 1 << 20
@@ -57,8 +58,6 @@ def train(rows: list[dict]) -> bytes:
     for row in rows:
         texts[row["lang"]].append(ngrams(row["text"]))
     langs = sorted(texts)
-    if len(langs) > 64:
-        raise ValueError(f"{len(langs)} languages; a filter holds 64")
     counted = [np.unique(np.concatenate(texts[x]), return_counts=True) for x in langs]
     grams, at = np.unique(np.concatenate([g for g, _ in counted]) if langs else np.zeros(0, np.uint64), return_inverse=True)
     share, most, start = [], np.zeros(len(grams)), 0
@@ -66,17 +65,18 @@ def train(rows: list[dict]) -> bytes:
         share.append((at[start : start + len(g)], times / max(times.sum(), 1)))
         np.maximum.at(most, *share[-1])
         start += len(g)
-    masks = np.zeros(1 << SLOTS, np.uint64)
+    masks = np.zeros((max(-(-len(langs) // 64), 1), 1 << SLOTS), np.uint64)
     for k, (where, part) in enumerate(share):
         for slot in _slots(grams[where[part >= most[where] / 2]]):
-            masks[slot] |= np.uint64(1 << k)
+            masks[k // 64, slot] |= np.uint64(1 << k % 64)
     return json.dumps(langs).encode() + b"\n" + masks.tobytes()
 
 
 def fit_language(docs: DataFrame, most: int = 1000) -> bytes:
     """Learn from at most ``most`` texts per language of ``docs`` (``doc_id``, ``text``, ``lang``; null languages are left out).
 
-    A filter holds 64 languages, so the sample is small enough to be sent to the documents.
+    The sample grows with the number of languages only, so it is small enough to
+    be sent to the documents.  A model takes 8 MB for every 64 languages.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
@@ -96,17 +96,17 @@ def identify_language(docs: DataFrame, model: bytes) -> DataFrame:
 
     def prepare():
         head, _, body = model.value.partition(b"\n")
-        masks, langs = np.frombuffer(body, np.uint64), json.loads(head)
-        bits = [np.uint64(1 << k) for k in range(len(langs))]
-        wrong = np.array([(np.count_nonzero(masks & bit) / len(masks)) ** HASHES for bit in bits])
+        masks, langs = np.frombuffer(body, np.uint64).reshape(-1, 1 << SLOTS), json.loads(head)
+        bits = [(k // 64, np.uint64(1 << k % 64)) for k in range(len(langs))]
+        wrong = np.array([(np.count_nonzero(masks[part] & bit) / (1 << SLOTS)) ** HASHES for part, bit in bits])
 
         def judge(text):
             grams = ngrams(text)
             if not len(grams) or not langs:
                 return "und", 0.0
             one, two, three = _slots(grams)
-            held = masks[one] & masks[two] & masks[three]
-            counts = np.array([np.count_nonzero(held & bit) for bit in bits])
+            held = [part[one] & part[two] & part[three] for part in masks]
+            counts = np.array([np.count_nonzero(held[part] & bit) for part, bit in bits])
             counts = np.maximum((counts - wrong * len(grams)) / (1 - wrong + 1e-9), 0)
             best = int(counts.argmax())
             return langs[best], float(counts[best] / max(counts.sum(), 1e-9))

@@ -174,6 +174,14 @@ def test_overlaps_count_all_equal_words_wherever_two_are_exchanged(spark):
     assert {(r.doc_id, r.item_id): r.matched for r in found.collect()} == want
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    letters = "abcdefghijkl"
+    tongues = {f"{a}{b}": f"{a}{b}{a}{a} {b}{a}{b}{b}{a}" for a in letters for b in letters if a != b}  # 132 made-up languages
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(tongues.items())], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_language(docs, fit_language(docs)).collect()}
+    assert got == dict(enumerate(tongues))
+
+
 def test_shared_lines_stay_once_and_copies_are_no_boilerplate(spark):
     banner, copied = "Accept all cookies to read on", "A whole page that was copied to many sites"
     docs = [(i, f"Own text of page number {i}\n {banner}\nshort", f"site{i}") for i in range(12)]
