@@ -9,12 +9,15 @@ from screenprep.llm.boilerplate import without_shared_lines
 from screenprep.llm.chat import format_turns, formatted_digests
 from screenprep.llm.decontamination import overlaps
 from screenprep.llm.language import fit_language, identify_language
+from screenprep.llm.manifest import audited
 from screenprep.llm.mixing import mixed
 from screenprep.llm.near_duplicates import near_duplicates
 from screenprep.llm.quality import fit_quality, quality_scores
 from screenprep.llm.samples import not_in_fold, sampled
+from screenprep.llm.secrets import secrets
 from screenprep.llm.tokens import count_tokens
 from screenprep.llm.url_filter import RULES, fit_url_model, judged, matched_rule, parsed
+from screenprep.llm.vector_codes import codebook_digest, vector_codes
 from screenprep.llm.vectors import similar_vectors
 
 
@@ -80,3 +83,27 @@ def page_verdicts(spark: SparkSession, root: str, most: int = 5000) -> DataFrame
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of conversations, read back from their formatted text."""
     return formatted_digests(format_turns(turns, looks_back=1))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets(_table(spark, root, "documents"))
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    count = lambda kind: F.size(of(kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    formed = ("assign", "access", "hex")
+    return found.select("doc_id", *map(count, formed), F.sha2(listed(of(*formed)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight indexes into codebooks of 16 entries, in hexadecimal."""
+    codes, books = vector_codes(_table(spark, root, "embeddings"))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return codes.select("vec_id", code.alias("code"), "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def document_audit(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether received documents belong to the dataset, with digests of their proofs."""
+    found = audited(docs, received, ["doc_id", "source", "lang", "n_chars", "text"])
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
