@@ -6,6 +6,7 @@ are what a scheduler or notebook calls; the logic lives in ``screenprep.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,15 @@ from screenprep.inputs import Inputs
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import eligible_rows
 from screenprep.operators.splits import assign_parts, resolve_seeds, split_cuts, unit_columns, unit_parts
-from screenprep.plans import estimates, features, model, reports, response
+from screenprep.plans import associations, curves, estimates, features, model, releases, reports, response
+from screenprep.sinks.text import write_index_lists
 from screenprep.sources.tables import read_raw
 
 
+# Experiments loaded from this moment on count as new unless a job is told otherwise.
+NEW_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _inputs(spark: SparkSession, root: str) -> Inputs:
     return Inputs(spark, root)
 
@@ -579,3 +585,100 @@ def response_outlier_rows(spark: SparkSession, root: str) -> DataFrame:
     """Response values outside their metric's valid range, with the range."""
     inp = _inputs(spark, root)
     return reports.response_outliers(response.numbered_response(inp.experiments, inp.order))
+
+
+# Dose-response curves
+
+
+def dose_curve_refit(spark: SparkSession, root: str) -> DataFrame:
+    """Dose-response curve of every experiment, fitted anew to its wells."""
+    return curves.refitted_curves(_inputs(spark, root).require("dose_wells")).drop("low_um", "high_um")
+
+
+def shipped_fit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped fit values beside those of the refitted curves, experiment by experiment."""
+    inp, wide = _wide(spark, root)
+    return curves.fit_differences(wide, curves.refitted_curves(inp.require("dose_wells")))
+
+
+def common_dose_range_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Area under every refitted curve over the doses that all datasets tested for its drug."""
+    refitted = curves.refitted_curves(_inputs(spark, root).require("dose_wells")).checkpoint()
+    return curves.common_range_curves(refitted)
+
+
+# Associations with drug response
+
+
+def _responses(spark, root, metric):
+    inp, wide = _wide(spark, root)
+    return inp, associations.sample_responses(wide, metric).checkpoint()
+
+
+def expression_response_association(spark: SparkSession, root: str, metric: str = "auc", min_samples: int = 5) -> DataFrame:
+    """Correlation of every gene's expression with the response to every drug."""
+    inp, responses = _responses(spark, root, metric)
+    cells = features.sparse_cells(inp.require("transcriptomics"), "transcriptomics", inp.order)
+    return associations.expression_response_association(responses, cells, min_samples)
+
+
+def mutation_response_association(spark: SparkSession, root: str, metric: str = "auc", min_samples: int = 3) -> DataFrame:
+    """Response of mutated samples against that of the others, per drug and gene."""
+    inp, responses = _responses(spark, root, metric)
+    counts = features.mutation_counts(inp.require("mutations"), inp.order).checkpoint()
+    return associations.mutation_response_association(responses, counts, min_samples)
+
+
+def drug_response_similarity(spark: SparkSession, root: str, metric: str = "auc", min_samples: int = 5) -> DataFrame:
+    """Correlation of the responses to every two drugs over the samples tested with both."""
+    _, responses = _responses(spark, root, metric)
+    return associations.drug_response_similarity(responses, min_samples)
+
+
+# New data: changed values, extended splits
+
+
+def response_release_diff(
+    spark: SparkSession, root: str, old_cutoff: dt.datetime = NEW_FROM, new_cutoff: dt.datetime | None = None
+) -> DataFrame:
+    """Response values that were added or changed between two loading dates."""
+    return releases.release_differences(_inputs(spark, root).experiments, old_cutoff, new_cutoff)
+
+
+def extend_splits(
+    spark: SparkSession,
+    root: str,
+    cutoff: dt.datetime = NEW_FROM,
+    split_type: str = "mixed_set",
+    num_splits: int = 10,
+    seeds: Sequence[int] | None = None,
+    ratio: Sequence[int] = SPLIT_RATIO,
+    out: str | None = None,
+) -> DataFrame:
+    """Parts of all units where those loaded before ``cutoff`` keep theirs.
+
+    With ``out``, also writes the response rows of every dataset, split and part
+    there as ``lists``, and the seeds as ``seeds``.
+    """
+    inp = _inputs(spark, root)
+    used = resolve_seeds(num_splits, seeds)
+    parts = releases.extended_splits(inp.experiments, cutoff, split_type, used, ratio)
+    if out is not None:
+        lists = response.row_lists(response.numbered_response(inp.experiments, inp.order), inp.experiments)
+        rows = releases.extended_lists(lists, parts, split_type)
+        name = F.concat_ws("_", "dataset", F.lit("split"), F.col("split_id").cast("string"), "part").alias("name")
+        write_index_lists(rows.select(name, "row_id"), f"{out}/lists")
+        spark.createDataFrame([(i, s) for i, s in enumerate(used)], "split_id int, seed long").coalesce(1).write.csv(f"{out}/seeds", header=True)
+    return parts
+
+
+def split_seed_report(
+    spark: SparkSession,
+    root: str,
+    split_type: str = "mixed_set",
+    num_splits: int = 10,
+    seeds: Sequence[int] | None = None,
+    ratio: Sequence[int] = SPLIT_RATIO,
+) -> DataFrame:
+    """Seed and unit counts of every dataset and split, given or drawn."""
+    return releases.split_seed_report(_inputs(spark, root).experiments, split_type, resolve_seeds(num_splits, seeds), ratio)

@@ -106,6 +106,15 @@ SCHEMAS: dict[str, tuple[Col, ...]] = {
         Col("source", S),
         Col("study", S),
     ),
+    "dose_wells": (
+        Col("dataset", S, True),
+        Col("improve_sample_id", L, True),
+        Col("improve_drug_id", S, True),
+        Col("study", S, True),
+        Col("time", L, True),
+        Col("dose_um", D, True),
+        Col("viability", D, True),
+    ),
 }
 
 
