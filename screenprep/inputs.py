@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenprep.operators.relational import DatasetOrder
 from screenprep.sources.tables import MissingColumnsError, RunReport, read_typed
@@ -31,10 +32,11 @@ class Inputs:
 
     @cached_property
     def catalog_names(self) -> list[str]:
-        """Dataset names of the catalog, needed only for the per-dataset layout."""
+        """Dataset names in the catalog's order, needed only for the per-dataset layout."""
         if self.catalog is None:
             return []
-        return [r[0] for r in self.catalog.select("dataset").collect()]
+        ranked = self.catalog.orderBy(F.col("dataset_ord").asc_nulls_last(), "dataset")
+        return [r[0] for r in ranked.select("dataset").collect()]
 
     def check(self) -> None:
         """Open every table, so that an unusable one fails before anything is written.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenprep.constants import COPY_NUMBER_FILL, ENSEMBL_SOURCE, EXPRESSION_FILL, MUTATION_FILL
-from screenprep.functions.columns import copy_number_class, sample_label
+from screenprep.functions.columns import checked_not_null, copy_number_class, sample_label
 from screenprep.operators.merge import dense_grid, gene_axis, merged_cells, packed_samples, winning_cells
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import DatasetOrder, bounded_join, eligible_rows, keep_first
@@ -25,10 +25,11 @@ def gene_reference(genes: DataFrame) -> DataFrame:
     """Ensembl rows only; per (entrez_id, gene_symbol) the row of smallest source_row.
 
     Returns entrez_id, ensembl_gene_id, gene_symbol and the source_row kept.
-    A NULL symbol is a group of its own; text is compared exactly.
+    A NULL symbol is a group of its own; text is compared exactly.  A NULL gene
+    id fails the job.
     """
     ensembl = genes.where(F.col("other_id_source") == F.lit(ENSEMBL_SOURCE)).select(
-        "entrez_id", "gene_symbol", "other_id", "source_row"
+        checked_not_null("entrez_id", "genes: entrez_id is null").alias("entrez_id"), "gene_symbol", "other_id", "source_row"
     )
     first = keep_first(ensembl, ["entrez_id", "gene_symbol"], "source_row")
     return first.select(

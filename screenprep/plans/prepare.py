@@ -30,16 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenprep.constants import COPY_NUMBER_FILL, EXPRESSION_FILL, METRICS, MUTATION_FILL, SPLIT_PARTS
+from screenprep.constants import COPY_NUMBER_FILL, EXPRESSION_FILL, METRICS, MUTATION_FILL, SPLIT_PARTS, SPLIT_RATIO
 from screenprep.functions.columns import copy_number_class
 from screenprep.inputs import Inputs
-from screenprep.operators.relational import eligible_rows
+from screenprep.operators.relational import eligible_rows, union_by_name
 from screenprep.operators.splits import resolve_seeds, unit_columns
 from screenprep.plans import features, response
 from screenprep.session import scratch_path
 from screenprep.sinks import storage
 from screenprep.sinks.text import write_index_lists, write_matrix, write_tsv
-from screenprep.sources.tables import RunReport
+from screenprep.sources.tables import DATASET_TABLES, RunReport, missing_columns, read_dataset_table
 
 RESPONSE_FILE = "y_data/response.tsv"
 SPLITS_DIR = "splits"
@@ -59,6 +59,7 @@ class RunResult:
     manifest: DataFrame
     report: RunReport
     seeds: list[int] = field(default_factory=list)
+    inputs: Inputs | None = None
 
 
 class _Run:
@@ -86,17 +87,17 @@ def _start(spark: SparkSession, out: str, overwrite: bool, params: dict) -> None
     info.write.mode("overwrite" if overwrite else "errorifexists").text(out)
 
 
-def _write_response(run: _Run, numbered: DataFrame) -> None:
-    out = response.response_output(numbered)
+def _write_response(run: _Run, numbered: DataFrame, metrics: Sequence[str]) -> None:
+    out = response.response_output(numbered, metrics)
     cols = [c for c in out.columns if c != "row_id"]
     write_tsv(out, cols, ["row_id"], run.path(RESPONSE_FILE), "overwrite")
     run.done("response")
 
 
-def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_splits, seeds) -> None:
+def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_splits, seeds, ratio) -> None:
     # Both the dataset lists and every split list are cut from these rows: computed once.
     lists = response.row_lists(numbered, inp.experiments).checkpoint(eager=True)
-    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds)
+    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds, ratio)
     named = lists.select(F.concat(F.col("dataset"), F.lit("_all")).alias("name"), "row_id").unionByName(
         parts.select(
             F.concat_ws("_", "dataset", F.lit("split"), F.col("split_id").cast("string"), "part").alias("name"),
@@ -108,12 +109,12 @@ def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_sp
     ]
     path = run.path(SPLITS_DIR)
     write_index_lists(named, path, "overwrite")
-    present = {n[len("name="):] for n in storage.list_names(run.spark, path) if n.startswith("name=")}
+    present = set(storage.partition_values(run.spark, path, "name"))
     missing = [n for n in expected if n not in present]
     if missing:
         blank = run.spark.createDataFrame([], "value string").coalesce(1)
         for name in missing:
-            blank.write.mode("overwrite").text(f"{path}/name={name}")
+            blank.write.mode("overwrite").text(f"{path}/{storage.partition_folder(run.spark, 'name', name)}")
     run.done("splits")
 
 
@@ -181,7 +182,7 @@ def _manifest(run: _Run, with_lists: bool) -> DataFrame:
     rows: list[tuple[str, int]] = [(r["output"], int(r["rows"])) for r in counts.collect()]
     if with_lists:
         path = run.path(SPLITS_DIR)
-        names = [n[len("name="):] for n in storage.list_names(spark, path) if n.startswith("name=")]
+        names = storage.partition_values(spark, path, "name")
         counts = {
             r["name"]: r["count"]
             for r in spark.read.option("basePath", path).text(path).groupBy("name").count().collect()
@@ -203,8 +204,11 @@ def _run(
     seeds: Sequence[int] | None,
     overwrite: bool,
     progress: Callable[[str], None] | None,
+    metrics: Sequence[str] = METRICS,
+    ratio: Sequence[int] = SPLIT_RATIO,
 ) -> RunResult:
     report = RunReport()
+    response.check_metrics(metrics)
     unit_columns(split_type)
     used = resolve_seeds(num_splits, seeds) if with_lists else []
     if with_lists and seeds is None:
@@ -214,17 +218,17 @@ def _run(
     if not inp.order.eligible:
         raise ValueError("no experiments: nothing to prepare")
     params = {"run_id": uuid.uuid4().hex, "root": root, "split_type": split_type, "num_splits": num_splits,
-              "seeds": ",".join(map(str, used)), "metrics": ",".join(METRICS)}
+              "seeds": ",".join(map(str, used)), "ratio": ":".join(map(str, ratio)), "metrics": ",".join(metrics)}
     _start(spark, out, overwrite, params)
     run = _Run(spark, out, overwrite, progress)
-    numbered = response.numbered_response(inp.experiments, inp.order)
-    _write_response(run, numbered)
+    numbered = response.numbered_response(inp.experiments, inp.order, metrics)
+    _write_response(run, numbered, metrics)
     if with_lists:
-        _write_lists(run, inp, numbered, split_type, num_splits, used)
+        _write_lists(run, inp, numbered, split_type, num_splits, used, ratio)
     _write_features(run, inp, report)
     manifest = _manifest(run, with_lists)
     _write_report(run, report, used)
-    return RunResult(manifest, report, used)
+    return RunResult(manifest, report, used, inp)
 
 
 def _write_report(run: _Run, report: RunReport, seeds: Sequence[int]) -> None:
@@ -245,12 +249,40 @@ def process_all(
     seeds: Sequence[int] | None = None,
     overwrite: bool = False,
     progress: Callable[[str], None] | None = None,
+    metrics: Sequence[str] = METRICS,
+    ratio: Sequence[int] = SPLIT_RATIO,
 ) -> RunResult:
     """Write every output of a preparation run and return its manifest.
 
-    ``progress`` is called with each output's name once it is written.
+    ``progress`` is called with each output's name once it is written.  The
+    response file has the columns ``metrics``; ``ratio`` gives the shares of
+    train, test and val.
     """
-    return _run(spark, root, out, True, split_type, num_splits, seeds, overwrite, progress)
+    return _run(spark, root, out, True, split_type, num_splits, seeds, overwrite, progress, metrics, ratio)
+
+
+def prepare_from_folders(spark: SparkSession, root: str, out: str, **options) -> DataFrame:
+    """Run ``process_all`` on one folder per dataset and tell what became of every table.
+
+    ``root`` holds ``dataset_catalog`` and a folder per dataset.  Returns a row
+    per catalog dataset and table: ``status`` is 'absent' (no file), 'unused'
+    (genes outside the first dataset, tables of a dataset without experiments),
+    'skipped' (``missing_columns`` names what it lacks) or 'used'; ``rows``
+    counts the rows of a used file.  ``options`` are those of ``process_all``.
+    """
+    inp = process_all(spark, root, out, **options).inputs
+    found = []
+    for at, dataset in enumerate(inp.catalog_names):
+        for kind in DATASET_TABLES:
+            table = read_dataset_table(spark, inp.root, dataset, kind)
+            missing = [] if table is None else missing_columns(table, kind)
+            wanted = at == 0 if kind == "genes" else kind == "experiments" or dataset in inp.order.eligible
+            status = "absent" if table is None else "unused" if not wanted else "skipped" if missing else "used"
+            found.append((dataset, kind, status, ", ".join(missing) if status == "skipped" else None, table if status == "used" else None))
+    # One small aggregate per used file, all in one job.
+    rows = [table.agg(F.count("*").alias("rows")).select(F.lit(d).alias("dataset"), F.lit(k).alias("table_name"), "rows") for d, k, _, _, table in found if table is not None]
+    states = spark.createDataFrame([f[:4] for f in found], "dataset string, table_name string, status string, missing_columns string")
+    return states.join(union_by_name(rows), ["dataset", "table_name"], "left")
 
 
 def export_features(

@@ -30,6 +30,12 @@ LIST_COLUMNS = (
 )
 
 
+def check_metrics(metrics: Sequence[str]) -> None:
+    unknown = [m for m in metrics if m not in METRICS]
+    if unknown or not metrics:
+        raise ValueError(f"unknown metrics {unknown}; expected some of {', '.join(METRICS)}")
+
+
 def numbered_response(experiments: DataFrame, order: DatasetOrder, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Internal response frame: row_id, dataset, numeric sample id, drug id, time, study, metrics.
 

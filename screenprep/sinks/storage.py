@@ -27,3 +27,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The folder name under which Spark stores a partition, with special characters escaped."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{column}={names.escapePathName(value)}"
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a partition folder directly inside ``path``."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    start = f"{column}="
+    return [names.unescapePathName(n[len(start):]) for n in list_names(spark, path) if n.startswith(start)]

@@ -118,6 +118,10 @@ SCHEMAS: dict[str, tuple[Col, ...]] = {
 }
 
 
+# Tables that every dataset ships in a folder of its own.
+DATASET_TABLES = ("experiments", "genes", "drugs", "transcriptomics", "copy_number", "mutations")
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns the job needs; the message names them and the table."""
 
@@ -208,6 +212,12 @@ def _read_any(spark: SparkSession, base: str) -> DataFrame | None:
     return None
 
 
+def read_dataset_table(spark: SparkSession, root: str, dataset: str, kind: str) -> DataFrame | None:
+    """One table of one dataset's own folder, tagged with the dataset; None when it isn't there."""
+    part = _read_any(spark, f"{root}/{dataset}/{kind}")
+    return part if part is None or "dataset" in part.columns else part.withColumn("dataset", F.lit(dataset))
+
+
 def read_raw(
     spark: SparkSession,
     root: str,
@@ -219,8 +229,8 @@ def read_raw(
     """Read one table kind for all datasets, or None when no dataset ships it.
 
     In the per-dataset layout a dataset whose file lacks required columns is
-    skipped and reported; the others are combined by column name.  Genes come
-    from the first dataset that ships them.
+    skipped and reported; the others are combined by column name.  Genes are
+    those of the first dataset alone, and columns missing there are an error.
     """
     root = root.rstrip("/")
     df = _read_any(spark, f"{root}/{kind}")
@@ -229,14 +239,13 @@ def read_raw(
     if not datasets:
         return None
     frames = []
-    for name in datasets:
-        part = _read_any(spark, f"{root}/{name}/{kind}")
+    for name in datasets[:1] if kind == "genes" else datasets:
+        part = read_dataset_table(spark, root, name, kind)
         if part is None:
             continue
-        if "dataset" not in part.columns:
-            part = part.withColumn("dataset", F.lit(name))
-        need = [n for n in (required or [c.name for c in SCHEMAS[kind] if c.required]) if n != "dataset"]
-        missing = [n for n in need if n not in part.columns]
+        missing = missing_columns(part, kind, required)
+        if missing and kind == "genes":
+            raise MissingColumnsError(f"{kind} of dataset {name}", missing)
         if missing:
             message = f"{kind} of dataset {name}: missing required columns {', '.join(missing)}; skipped"
             if report is not None:
@@ -245,8 +254,6 @@ def read_raw(
                 log.warning(message)
             continue
         frames.append(part)
-        if kind == "genes":  # one reference for all datasets: the first one's
-            break
     if not frames:
         return None
     out = frames[0]
