@@ -12,6 +12,9 @@ restarted at any point:
   latest row of a key.  On a large cluster the RocksDB state store provider
   keeps that state off the JVM heap.
 
+Stored tables are compacted into snapshots from time to time, so that a read
+touches one snapshot and the batches after it, however long a stream runs.
+
 No watermark is used: the state keeps every key, so a late row (however
 late) still updates its key exactly once.  A batch only writes a folder of its
 own, and replaying it after a failure writes the same values again, so restarts
@@ -21,6 +24,7 @@ neither lose nor double count rows.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -102,23 +106,60 @@ def validated_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 # Keyed aggregates with upsert
 
 
-def upsert_into(table: str):
+SNAPSHOTS = "_snapshots"  # a name that Spark's readers of the table's own folder pass over
+
+
+def upsert_into(table: str, keys: Sequence[str], compact_every: int | None = None):
     """A ``foreachBatch`` function that adds each batch's rows to ``table`` as a folder of its own.
 
     Stored data is never changed: a replayed batch replaces only its own
     folder, so a stop at any point loses nothing.  ``stored`` reads the latest
-    row of every key.
+    row of every key.  After every ``compact_every`` batches the table is compacted.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table, keys)
 
     return apply
 
 
+def states(spark: SparkSession, table: str) -> tuple[str | None, list[int]]:
+    """What a reader has to combine: the newest finished snapshot, if any, and the batches after it.
+
+    Spark marks a folder as finished when all of its files are in place, so an
+    unfinished one is never seen.
+    """
+    finished = lambda path: storage.exists(spark, f"{path}/_SUCCESS")
+    snapshots = [(int(v.split("_")[0]), f"{table}/{SNAPSHOTS}/upto={v}") for v in storage.partition_values(spark, f"{table}/{SNAPSHOTS}", "upto")]
+    upto, snapshot = max((s for s in snapshots if finished(s[1])), default=(None, None))
+    batches = sorted(int(v) for v in storage.partition_values(spark, table, "batch"))
+    return snapshot, [n for n in batches if (upto is None or n > upto) and finished(f"{table}/batch={n}")]
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
+    """Merge all states of ``table`` into one new snapshot; returns how many there were.
+
+    Readers go over to the snapshot at once when it is finished.  A compaction
+    that was stopped leaves a folder that no reader looks at, and the next one
+    writes another.  Merged batches stay where they are and are no longer read.
+    """
+    snapshot, later = states(spark, table)
+    if later:
+        stored(spark, table, keys).write.parquet(f"{table}/{SNAPSHOTS}/upto={later[-1]}_{uuid.uuid4().hex}")
+    return len(later) + (snapshot is not None)
+
+
 def stored(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key of an upserted table; keys may hold NULLs."""
-    rows = spark.read.parquet(table)
+    snapshot, later = states(spark, table)
+    merged = None if snapshot is None else spark.read.parquet(snapshot)
+    if not later:
+        return merged
+    rows = spark.read.option("basePath", table).parquet(*[f"{table}/batch={n}" for n in later])
+    if merged is not None:
+        rows = rows.unionByName(merged.withColumn("batch", F.lit(later[0] - 1)))
     values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
     return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*")
 
@@ -130,6 +171,7 @@ def keyed_aggregate(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int | None = None,
 ):
     """Start a running aggregate by ``keys`` whose touched keys are upserted into ``table``."""
     grouped = stream.groupBy(*keys).agg(*aggs)
@@ -138,7 +180,7 @@ def keyed_aggregate(
     writer = (
         grouped.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(table))
+        .foreachBatch(upsert_into(table, keys, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -176,9 +218,9 @@ def response_from_state(state: DataFrame, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def response_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def response_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int | None = None):
     """Start the response upsert: running metric sums per response key, upserted per batch."""
-    return keyed_aggregate(stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now)
+    return keyed_aggregate(stream, list(RESPONSE_KEY), response_state_aggs(), table, checkpoint, available_now, compact_every)
 
 
 def response_upsert_job(spark: SparkSession, root: str) -> DataFrame:
@@ -188,13 +230,13 @@ def response_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return response_from_state(stored(spark, f"{base}/table", RESPONSE_KEY))
 
 
-def first_seen_pairs(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def first_seen_pairs(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int | None = None):
     aggs = [
         F.min("loaded_at").alias("first_loaded_at"),
         F.min("assay_date").alias("first_assay_date"),
         F.count(F.lit(1)).alias("rows"),
     ]
-    return keyed_aggregate(stream, PAIR_KEY, aggs, table, checkpoint, available_now)
+    return keyed_aggregate(stream, PAIR_KEY, aggs, table, checkpoint, available_now, compact_every)
 
 
 def first_seen_pairs_job(spark: SparkSession, root: str) -> DataFrame:
@@ -206,14 +248,14 @@ def first_seen_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_load_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, metrics=METRICS):
+def daily_load_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int | None = None, metrics=METRICS):
     day = stream.withColumn("load_day", utc_date("loaded_at"))
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("dose_response_metric").isin(list(metrics)), F.lit(1))).alias("listed_metric_rows"),
         F.count(F.when(is_late(), F.lit(1))).alias("late_rows"),
     ]
-    return keyed_aggregate(day, DAY_KEY, aggs, table, checkpoint, available_now)
+    return keyed_aggregate(day, DAY_KEY, aggs, table, checkpoint, available_now, compact_every)
 
 
 def daily_load_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -223,13 +265,13 @@ def daily_load_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return stored(spark, f"{base}/table", DAY_KEY).select("dataset", "load_day", "rows", "listed_metric_rows", "late_rows")
 
 
-def late_arrivals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def late_arrivals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int | None = None):
     late = stream.where(is_late()).withColumn("assay_month", F.trunc(utc_date("assay_date"), "month"))
     aggs = [
         F.count(F.lit(1)).alias("late_rows"),
         F.max(delay_micros("loaded_at", "assay_date") / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
     ]
-    return keyed_aggregate(late, MONTH_KEY, aggs, table, checkpoint, available_now)
+    return keyed_aggregate(late, MONTH_KEY, aggs, table, checkpoint, available_now, compact_every)
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -237,3 +279,32 @@ def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "late-arrivals")
     _run(late_arrivals(experiments_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
     return stored(spark, f"{base}/table", MONTH_KEY).select("dataset", "assay_month", "late_rows", "max_delay_days")
+
+
+# Every keyed table: how its stream starts, its keys, the column that counts what went into it, and its rows for readers.
+KEYED_TABLES = {
+    "streaming_response_upsert": (response_upsert, RESPONSE_KEY, "_listed", response_from_state),
+    "streaming_first_seen_pairs": (first_seen_pairs, PAIR_KEY, "rows", None),
+    "daily_load_counts": (daily_load_counts, DAY_KEY, "rows", None),
+    "late_arrivals_report": (late_arrivals, MONTH_KEY, "late_rows", None),
+}
+
+
+def keep_compacted(spark: SparkSession, source: str, base: str, compact_every: int, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring all keyed tables below ``base`` up to date, compacting them on the way and at the end.
+
+    Returns per table its ``rows``, the experiments rows merged into it
+    (``merged_rows``), and how many stored states a reader had to combine before
+    and after the last compaction.
+    """
+    found = []
+    for name, (start, keys, counter, shown) in KEYED_TABLES.items():
+        table = f"{base}/{name}/table"
+        stream = experiments_stream(spark, source, max_files_per_trigger)
+        _run(start(stream, table, f"{base}/{name}/checkpoint", compact_every=compact_every))
+        before = compact(spark, table, keys)
+        snapshot, later = states(spark, table)
+        rows = stored(spark, table, keys)
+        merged = rows.agg(F.coalesce(F.sum(counter), F.lit(0)).alias("n")).first()["n"]
+        found.append((name, (shown(rows) if shown else rows).count(), merged, before, len(later) + (snapshot is not None)))
+    return spark.createDataFrame(found, "table_name string, rows long, merged_rows long, states_before long, states_after long")

@@ -115,10 +115,43 @@ def test_late_arrivals_without_late_rows_and_after_an_empty_batch(spark, scratch
 def test_a_replayed_batch_replaces_what_a_stopped_write_left(spark, scratch):
     table = f"{scratch}/t"
     rows = lambda n: spark.createDataFrame([("a", n), (None, n)], "k string, n long")
-    write = ingest.upsert_into(table)
+    write = ingest.upsert_into(table, ["k"])
     write(rows(1), 0)
     (Path(table) / "batch=1" / "_temporary" / "0").mkdir(parents=True)  # as a stop during the write leaves it
     assert {tuple(r) for r in ingest.stored(spark, table, ["k"]).collect()} == {("a", 1), (None, 1)}
     write(rows(2).where("k = 'a'"), 1)
     write(rows(2).where("k = 'a'"), 1)
     assert {tuple(r) for r in ingest.stored(spark, table, ["k"]).collect()} == {("a", 2), (None, 1)}
+
+
+def test_compaction_changes_no_row_and_survives_a_stop(spark, scratch):
+    table, read = f"{scratch}/t", lambda: {tuple(r) for r in ingest.stored(spark, table, ["k"]).collect()}
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n long")
+    write = ingest.upsert_into(table, ["k"], compact_every=3)
+    write(rows(("a", 1), (None, 1)), 0)
+    write(rows(("a", 2), ("b", 2)), 1)
+    assert ingest.states(spark, table) == (None, [0, 1])
+    write(rows(("b", 3)), 2)  # the third batch compacts
+    first, later = ingest.states(spark, table)
+    assert first and later == [] and read() == {("a", 2), (None, 1), ("b", 3)}
+    write(rows((None, 4)), 3)
+    (Path(table) / ingest.SNAPSHOTS / "upto=3_stopped" / "_temporary").mkdir(parents=True)  # as a stop during a compaction leaves it
+    assert ingest.states(spark, table) == (first, [3]) and read() == {("a", 2), (None, 4), ("b", 3)}
+    write(rows((None, 4)), 3)  # the batch is replayed after the stop
+    assert ingest.compact(spark, table, ["k"]) == 2 and ingest.compact(spark, table, ["k"]) == 1
+    assert read() == {("a", 2), (None, 4), ("b", 3)}
+    write(rows(("c", 5)), 4)
+    assert read() == {("a", 2), (None, 4), ("b", 3), ("c", 5)}
+
+
+def test_compacted_tables_equal_the_batch_results(spark, arrival_root, scratch):
+    root, folder, later = arrival_root
+    for batch in later:
+        _append(batch, folder)
+    found = {r.table_name: r for r in ingest.keep_compacted(spark, root, f"{scratch}/tables", 2, 1).collect()}
+    assert all(r.states_after == 1 and r.states_before <= 3 for r in found.values())
+    exp, response = read_typed(spark, root, "experiments"), jobs.response_table(spark, root).drop("row_id")
+    assert found["streaming_first_seen_pairs"].merged_rows == found["daily_load_counts"].merged_rows == exp.count()
+    table = ingest.stored(spark, f"{scratch}/tables/streaming_response_upsert/table", ingest.RESPONSE_KEY)
+    _same(ingest.response_from_state(table).drop("last_loaded_at"), response)
+    assert found["streaming_response_upsert"].rows == response.count()
