@@ -16,7 +16,9 @@ BLANKS = " \t\r\v\f\xa0"
 
 def _lines(docs: DataFrame, site: str, least_chars: int) -> DataFrame:
     """Hash and place of every line that has ``least_chars`` characters, and at least one, without the blanks around it."""
-    lines = docs.select("doc_id", F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    # The page's hash is taken before its lines are listed, or else once for every line.
+    pages = docs.select("doc_id", F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.split("text", "\n").alias("lines"))
+    lines = pages.select("doc_id", "site", "page", F.posexplode("lines").alias("position", "line"))
     lines = lines.withColumn("line", F.trim("line", F.lit(BLANKS)))
     return lines.where(F.length("line") >= max(least_chars, 1)).select("doc_id", "site", "page", "position", F.xxhash64("line").alias("line"))
 
@@ -38,7 +40,7 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     """``docs`` with the lines removed that at least ``least_sites`` sites share.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; all columns are kept, and
-    ``lines_removed`` is added.  A shared line stays where it comes first (by
+    ``lines_removed`` is added, or replaced where it exists.  A shared line stays where it comes first (by
     doc_id), so its text is not lost.  A line that stands only in copies of one
     whole text is not shared, so copying a page to many sites keeps its lines.
     Blanks around a line, blank lines and lines under ``least_chars`` characters
@@ -46,9 +48,11 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     lines is empty.
     """
     again = repeats(_lines(docs, site, least_chars), least_sites)
-    gone = again.groupBy("doc_id").agg(F.collect_set("position").alias("_gone")).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(gone, docs["doc_id"] == F.col("_doc_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+    gone = again.groupBy("doc_id").agg(F.collect_set("position").alias("gone"))
+    # The table's own columns travel as one, so that none of their names can clash.
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.split("text", "\n").alias("lines"))
+    joined = rows.join(gone.withColumnRenamed("doc_id", "id"), "id", "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n"))
+    columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))

@@ -5,7 +5,8 @@ of documents and benchmark texts with equal hashes under a mask are joined.  At
 least one mask stays whole in any 11 words of which two are exchanged, and in
 any 15 of which three are.  Such a hit only says how a benchmark text would lie
 in the document; all words of both are then compared in that place, and the
-equal ones decide.
+equal ones decide.  Texts too short for a mask are joined on a hash of all their
+words.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9))  # the words of a window that count
-LEAST_WORDS = 11  # shorter benchmark texts can't be told from chance
+SHORT = 10  # benchmark texts of up to so many words are found word for word only
 BRIDGE = 10  # differing words that one equal word outweighs, so that chance equals far away don't add up
 BROADCAST_ROWS = 1_000_000  # benchmark windows or hits (about 30 MB) up to which they go to the documents instead of the reverse
 
@@ -61,17 +62,35 @@ def _equal_words(text: str, other: str) -> Column:
     return F.aggregate(F.zip_with(text, other, lambda a, b: a == b), start, step, lambda state: state["most"])
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, words: int = 13, share: float = 0.8) -> DataFrame:
+def _word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold a short benchmark text as it is."""
+    lengths = [r[0] for r in items.select(F.size("item")).distinct().collect()]  # SHORT values at most
+    keys = _small(items.select("item_id", F.size("item").alias("item_words"), F.xxhash64("item").alias("key")).distinct())
+    placed = _words(docs, "doc_id", "doc").select("doc_id", "doc", F.posexplode("doc").alias("at", "_"))
+    run = lambda n: F.when(F.col("at") + n <= F.size("doc"), F.struct(F.lit(n).alias("item_words"), F.xxhash64(F.slice("doc", F.col("at") + 1, n)).alias("key")))
+    windows = placed.select("doc_id", F.explode(F.array(*map(run, lengths or [1]))).alias("w")).select("doc_id", "w.*")
+    return windows.join(keys, ["item_words", "key"]).select("doc_id", "item_id", F.col("item_words").alias("matched"), "item_words").distinct()
+
+
+def overlaps(docs: DataFrame, benchmark: DataFrame, words: int = 13, share: float = 0.8, least_words: int = 1) -> DataFrame:
     """Benchmark texts found in documents, one row per pair.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``matched`` (equal words in the best alignment) and ``item_words``,
-    where at least ``words`` words match, or ``share`` of a shorter text.  Null
-    and empty texts match nothing, nor do benchmark texts of fewer than 11
-    words, which can't be told from chance.  Repeated rows give one result.
+    where at least ``words`` words match, or ``share`` of a shorter text.  Texts
+    of ten words or fewer must stand in the document word for word; those under
+    ``least_words`` words are left out.  Null and empty texts match nothing.
+    Repeated rows give one result.
     """
-    items = _words(benchmark, "item_id", "item").where(F.size("item") >= LEAST_WORDS).distinct()
+    items = _words(benchmark, "item_id", "item").where(F.size("item") >= max(least_words, 1)).distinct()
+    short, long = items.where(F.size("item") <= SHORT), items.where(F.size("item") > SHORT)
+    found = _aligned(docs, long, words, share)
+    return found if short.isEmpty() else found.union(_word_for_word(docs, short))
+
+
+def _aligned(docs: DataFrame, items: DataFrame, words: int, share: float) -> DataFrame:
+    """Documents in which enough words of a benchmark text stand in their places."""
     windows = _small(_windows(items, "item_id", "item", "item_at").withColumnRenamed("n_words", "item_words").distinct())
     hits = _windows(_words(docs, "doc_id", "doc"), "doc_id", "doc", "at").join(windows, ["mask", "key"])
     hits = _small(hits.select("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).distinct())

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenprep.llm.samples import fitted, per_text
+from screenprep.llm.samples import per_text
 from screenprep.llm.words import mix
+from screenprep.session import ensure_checkpoint_dir
 
 SLOTS = 20  # 2**SLOTS slots
 HASHES = 3
 SIZES = (2, 3, 4)  # letters in an n-gram, word ends included
 PIECE = 1 << 20
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # also finds signs such as ² and ½, which are dropped afterwards
 
 
 def ngrams(text: bytes | None) -> np.ndarray:
@@ -32,6 +34,7 @@ def ngrams(text: bytes | None) -> np.ndarray:
     text, found = (text or b"").decode("utf-8", "replace"), []
     for at in range(0, len(text), PIECE):
         words = LETTERS.findall(text[at : at + PIECE].lower())
+        words = [word for word in (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words) if word]
         if not words:
             continue
         codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
@@ -48,40 +51,44 @@ def _slots(grams: np.ndarray):
     return [((h >> np.uint64(k * SLOTS)) & np.uint64((1 << SLOTS) - 1)).astype(np.int64) for k in range(HASHES)]
 
 
-def train(rows: list[dict]) -> bytes:
-    """Filter from rows with ``text`` and ``lang``: a language holds the n-grams that are common in it.
+def _counted(texts: DataFrame) -> DataFrame:
+    """How often every n-gram, hashed, stands in the texts of every language: ``lang``, ``gram``, ``times``."""
 
-    An n-gram belongs to every language in which it is at least half as
-    frequent as in the language where it is most frequent.
-    """
-    texts = defaultdict(list)
-    for row in rows:
-        texts[row["lang"]].append(ngrams(row["text"]))
-    langs = sorted(texts)
-    counted = [np.unique(np.concatenate(texts[x]), return_counts=True) for x in langs]
-    grams, at = np.unique(np.concatenate([g for g, _ in counted]) if langs else np.zeros(0, np.uint64), return_inverse=True)
-    share, most, start = [], np.zeros(len(grams)), 0
-    for g, times in counted:
-        share.append((at[start : start + len(g)], times / max(times.sum(), 1)))
-        np.maximum.at(most, *share[-1])
-        start += len(g)
-    masks = np.zeros((max(-(-len(langs) // 64), 1), 1 << SLOTS), np.uint64)
-    for k, (where, part) in enumerate(share):
-        for slot in _slots(grams[where[part >= most[where] / 2]]):
-            masks[k // 64, slot] |= np.uint64(1 << k % 64)
-    return json.dumps(langs).encode() + b"\n" + masks.tobytes()
+    def rows(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                grams, times = np.unique(mix(ngrams(text.as_py())), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], names=["lang", "gram", "times"])
+
+    return texts.select("lang", "text").mapInArrow(rows, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
 
 
 def fit_language(docs: DataFrame, most: int = 1000) -> bytes:
     """Learn from at most ``most`` texts per language of ``docs`` (``doc_id``, ``text``, ``lang``; null languages are left out).
 
-    The sample grows with the number of languages only, so it is small enough to
-    be sent to the documents.  A model takes 8 MB for every 64 languages.
+    An n-gram belongs to every language in which it is at least half as
+    frequent as in the language where it is most frequent.  Texts are counted
+    where they are; only the filter's slots meet on the driver.  A model takes
+    8 MB for every 64 languages, and is small enough to be sent to the documents.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return fitted(texts.join(F.broadcast(picked.drop("n")), "doc_id"), train)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked.drop("n")), "doc_id")
+    counted = _counted(texts).checkpoint()
+
+    totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("times").alias("n")).collect()}
+    langs = sorted(totals)
+    known = docs.sparkSession.createDataFrame([(x, k, totals[x]) for k, x in enumerate(langs)], "lang string, k int, n long")
+    shares = counted.join(F.broadcast(known), "lang").select("gram", "k", (F.col("times") / F.col("n")).alias("share"))
+    held = shares.groupBy("gram").agg(F.max("share").alias("most"), F.collect_list(F.struct("k", "share")).alias("in"))  # a row per language at most
+    held = held.select("gram", F.explode(F.filter("in", lambda x: x["share"] >= F.col("most") / 2)["k"]).alias("k"))
+    slot = lambda j: F.shiftrightunsigned("gram", j * SLOTS).bitwiseAND(F.lit((1 << SLOTS) - 1)).cast("int")
+    bits = held.select(F.floor(F.col("k") / 64).cast("int").alias("part"), F.expr("shiftleft(1L, k % 64)").alias("bit"), F.explode(F.array(*map(slot, range(HASHES)))).alias("slot"))
+    found = bits.groupBy("part", "slot").agg(F.bit_or("bit").alias("mask")).toPandas()
+    masks = np.zeros((max(-(-len(langs) // 64), 1), 1 << SLOTS), np.uint64)
+    masks[found["part"].to_numpy(int), found["slot"].to_numpy(int)] = found["mask"].to_numpy(np.int64).view(np.uint64)
+    return json.dumps(langs).encode() + b"\n" + masks.tobytes()
 
 
 def identify_language(docs: DataFrame, model: bytes) -> DataFrame:

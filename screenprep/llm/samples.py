@@ -31,7 +31,8 @@ def fitted(rows: DataFrame, fit: Callable[[list[dict]], bytes], key: str = "doc_
         yield pa.RecordBatch.from_pydict({"model": pa.array([fit([r for b in batches for r in b.to_pylist()])], pa.binary())})
 
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64(key), key)
-    return bytes(ordered.mapInArrow(once, "model binary").first()["model"])
+    model = ordered.mapInArrow(once, "model binary").first()
+    return bytes(model["model"]) if model else fit([])  # Spark runs no task over an empty table
 
 
 def per_text(docs: DataFrame, prepare: Callable[[], Callable[[bytes | None], tuple]], schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:
