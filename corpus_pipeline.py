@@ -28,7 +28,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that many sources share; one that held nothing else goes."""
+    """Documents without the lines that many sources share; one that held nothing else goes.
+
+    ``n_chars`` is counted again where lines were removed.
+    """
     found = without_shared_lines(docs).where("lines_removed = 0 or text <> ''")
     chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return found.withColumn("n_chars", chars).select(docs.columns)
@@ -47,7 +50,8 @@ def without_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of the mix, with the number of ``copies`` to train on."""
+    """Documents of the mix, with the number of ``copies`` to train on, in place of any such column."""
+    docs = docs.drop("copies")
     taken = mixed(docs).where("copies > 0").select("doc_id", "copies")
     return docs.join(taken, "doc_id").select(*docs.columns, "copies")
 
