@@ -260,14 +260,16 @@ def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent:
     Then d(x) > c(n(x) + n(h)), and x and y share at least
     (d(x) + d(y) - c(n(x) + n(y))) / 2 differences, which is more than
     (d(y) + c(n(h) - n(y))) / 2 and at least d(x) - n(x)(1 / similarity - 1).
+    Only differences that several components hold can lead to such a pair; what
+    all copies of one family share against the hub is never joined.
     With differences in order of frequency, the first shared one has at least
     that many at or after it on both sides, so the others need not be joined.
     """
     c, longer = (100 - percent) / (100 + percent), (100 - percent) / percent
     found = _differences(rows.select("a", "b"), docs, words).checkpoint()
-    each = found.select("a", "b", F.explode("runs").alias("run"))
-    held = each.groupBy("a", "run").agg(F.count("*").alias("n")).where("n > 1")
-    common = each.join(held, ["a", "run"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
+    each = found.join(rows.select("a", "b", "root"), ["a", "b"]).select("a", "b", "root", F.explode("runs").alias("run"))
+    held = each.groupBy("a", "run").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("wanted")).where("wanted").drop("wanted")
+    common = each.drop("root").join(held, ["a", "run"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
     sizes = found.select("a", "b", "n_a", F.col("n_b").alias("n"), F.size("runs").alias("d"))
     ranked = common.join(sizes, ["a", "b"]).join(rows, ["a", "b"])
     ranked = ranked.select("a", "b", "root", "apart", "n_a", "n", "d", F.size("common").alias("m"), F.posexplode("common").alias("at", "of"))
