@@ -553,21 +553,26 @@ def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reports.dataset_inventory(inp.catalog, tables)
 
 
+def _model_features(inp):
+    """Features of all profiled samples, and the structures of all drugs."""
+    expr = None if inp.transcriptomics is None else features.sparse_cells(inp.transcriptomics, "transcriptomics", inp.order)
+    cn = None if inp.copy_number is None else features.sparse_cells(inp.copy_number, "copy_number", inp.order)
+    muts = None if inp.mutations is None else features.mutation_counts(inp.mutations, inp.order).where("mutation_count > 0")
+    return model.sample_features(expr, cn, muts), None if inp.drugs is None else features.smiles_table(inp.drugs, inp.order)
+
+
 def response_model_per_split(
     spark: SparkSession, root: str, split_type: str = "mixed_set", num_splits: int = 10, seeds: Sequence[int] | None = None
 ) -> DataFrame:
-    """Ridge model of auc per split from drug and sample features; test and val scores."""
-    inp = _inputs(spark, root)
+    """Model of auc per split from drug and sample features; test and val scores."""
     rows = _auc_per_split(spark, root, split_type, num_splits, seeds)
-    expr = None if inp.transcriptomics is None else features.sparse_cells(inp.transcriptomics, "transcriptomics", inp.order)
-    cn = None if inp.copy_number is None else features.sparse_cells(inp.copy_number, "copy_number", inp.order)
-    muts = None
-    if inp.mutations is not None:
-        muts = eligible_rows(inp.mutations, inp.order).where(
-            F.col("entrez_id").isNotNull() & F.col("mutation").isNotNull()
-        )
-    smiles = None if inp.drugs is None else features.smiles_table(inp.drugs, inp.order)
-    return model.response_model_per_split(rows, model.sample_features(expr, cn, muts), smiles)
+    return model.response_model_per_split(rows, *_model_features(_inputs(spark, root)))
+
+
+def cross_dataset_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A response model per dataset, scored on every other dataset."""
+    inp, wide = _wide(spark, root)
+    return model.cross_dataset_scores(wide, *_model_features(inp))
 
 
 def sample_feature_coverage(spark: SparkSession, root: str) -> DataFrame:

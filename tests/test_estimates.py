@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from screenprep import jobs
-from screenprep.plans.model import RIDGE, response_model_per_split
+from screenprep.plans.model import ridge_weights
 from screenprep.constants import METRICS
 from screenprep.sources.tables import read_typed
+from tests.tables import catalog, drug, experiment, gene, new_root, omics, write_table
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -97,20 +98,40 @@ def test_model_scores_every_held_out_row(spark, tables):
         assert math.isfinite(r.rmse) and r.rmse >= 0
 
 
-def test_model_equals_an_independent_solve(spark):
-    # Made-up responses of three drugs.
-    train = [("a", 0.1), ("a", 0.3), ("a", 0.2), ("b", 0.7), ("b", 0.9), ("c", 0.5)]
-    held = [("a", 0.25), ("b", 0.6), ("new", 0.4)]
-    rows = [("D", 0, part, f"SAMPLE_ID_{i}", d, y) for part, side in (("train", train), ("test", held)) for i, (d, y) in enumerate(side)]
-    df = spark.createDataFrame(rows, "dataset string, split_id int, part string, improve_sample_id string, improve_chem_id string, auc double")
-    got = response_model_per_split(df, None, None).collect()
-
-    overall = np.mean([y for _, y in train])
-    others = lambda i: [y for j, (d, y) in enumerate(train) if j != i and d == train[i][0]]
-    x = np.array([[1, np.mean(others(i) or [overall])] for i in range(len(train))])
-    penalty = np.sqrt(RIDGE * len(train)) * np.eye(2)
-    beta = np.linalg.lstsq(np.vstack([x, penalty]), np.array([y for _, y in train] + [0, 0]), rcond=None)[0]
-    known = {d: np.mean([y for e, y in train if e == d]) for d, _ in train}
-    errors = [y - beta @ [1, known.get(d, overall)] for d, y in held]
-    assert [(r.part, r.scored_rows) for r in got] == [("test", 3)]
-    assert got[0].rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))), abs=1e-9)
+@pytest.mark.parametrize("ridge", [0.1, 10.0])
+def test_weights_equal_an_independent_solve(ridge):
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.normal(3, 2, (50, 3)), np.ones(50)])  # the last feature never varies
+    y = x @ [1.0, -2.0, 0.0, 0.0] + rng.normal(0, 1, 50)
+    z = np.column_stack([np.ones(50), x, y])
+    start, weights = ridge_weights(z.T @ z, ridge)
+    scaled = (x[:, :3] - x[:, :3].mean(0)) / x[:, :3].std(0)
+    want = np.linalg.lstsq(np.vstack([scaled, np.sqrt(ridge * 50) * np.eye(3)]), np.append(y - y.mean(), [0, 0, 0]), rcond=None)[0]
+    assert weights == pytest.approx([*(want / x[:, :3].std(0)), 0])
+    assert start + x @ weights == pytest.approx(y.mean() + scaled @ want)
+
+
+def _planted(spark, scratch):
+    """Made-up screens in which a sample's first gene and a drug's structure set the response."""
+    rng, root = np.random.default_rng(2), new_root(scratch)
+    level = {s: float(rng.normal()) for s in range(120)}
+    smiles = {f"D{k}": ("CCCC" if k % 2 else "NONO") * (1 + k % 3) for k in range(12)}
+    cells = [omics("transcriptomics", "ab"[s % 2], s, 1 + g, v if g == 0 else float(rng.normal(0, 0.1))) for s, v in level.items() for g in range(5)]
+    auc = lambda s, d: 0.5 + 0.1 * level[s] + (0.1 if "C" in smiles[d] else -0.1)
+    write_table(spark, root, "dataset_catalog", catalog("a", "b"))
+    write_table(spark, root, "experiments", [experiment("ab"[s % 2], s, d, value=auc(s, d)) for s in level for d in smiles] + [experiment("b", 0, "D0", value=9.0)])
+    write_table(spark, root, "genes", [gene(1, "G", "E", 0)])
+    write_table(spark, root, "transcriptomics", cells)
+    write_table(spark, root, "drugs", [drug("a", d, s) for d, s in smiles.items()])
+    return root
+
+
+def test_models_find_a_planted_effect(spark, scratch):
+    root = _planted(spark, scratch)
+    for r in jobs.response_model_per_split(spark, root, "cancer_blind", num_splits=1, seeds=[1]).where("dataset = 'a'").collect():
+        assert r.rmse < 0.6 * r.baseline_rmse and r.r2 > 0.6
+    found = {(r.train_dataset, r.test_dataset): r for r in jobs.cross_dataset_model_scores(spark, root).collect()}
+    assert set(found) == {("a", "b"), ("b", "a")}
+    r = found["a", "b"]
+    assert (r.train_rows, r.test_rows) == (720, 720)  # the pair that both screens tested is left out
+    assert r.rmse < 0.5 * r.baseline_rmse
