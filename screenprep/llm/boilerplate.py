@@ -50,8 +50,9 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     again = repeats(_lines(docs, site, least_chars), least_sites)
     gone = again.groupBy("doc_id").agg(F.collect_set("position").alias("gone"))
     # The table's own columns travel as one, so that none of their names can clash.
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.split("text", "\n").alias("lines"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
     joined = rows.join(gone.withColumnRenamed("doc_id", "id"), "id", "left")
+    joined = joined.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n"))
     columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "lines_removed"]
