@@ -266,12 +266,12 @@ def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent:
     that many at or after it on both sides, so the others need not be joined.
     """
     c, longer = (100 - percent) / (100 + percent), (100 - percent) / percent
-    found = _differences(rows.select("a", "b"), docs, words).checkpoint()
-    each = found.join(rows.select("a", "b", "root"), ["a", "b"]).select("a", "b", "root", F.explode("runs").alias("run"))
+    found = _differences(rows.select("a", "b"), docs, words).join(rows, ["a", "b"]).checkpoint()
+    each = found.select("a", "b", "root", F.explode("runs").alias("run"))
     held = each.groupBy("a", "run").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("wanted")).where("wanted").drop("wanted")
     common = each.drop("root").join(held, ["a", "run"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
-    sizes = found.select("a", "b", "n_a", F.col("n_b").alias("n"), F.size("runs").alias("d"))
-    ranked = common.join(sizes, ["a", "b"]).join(rows, ["a", "b"])
+    sizes = found.select("a", "b", "root", "apart", "n_a", F.col("n_b").alias("n"), F.size("runs").alias("d"))
+    ranked = common.join(sizes, ["a", "b"])
     ranked = ranked.select("a", "b", "root", "apart", "n_a", "n", "d", F.size("common").alias("m"), F.posexplode("common").alias("at", "of"))
     ranked = ranked.withColumn("left", F.col("m") - F.col("at")).withColumn("run", F.col("of.run")).drop("of", "m", "at").checkpoint()
     one = ranked.where(F.col("apart") & (F.col("left") >= F.col("d") - longer * F.col("n") - 1e-6))
