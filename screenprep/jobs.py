@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenprep.constants import METRICS, SPLIT_RATIO, SPLIT_TYPES
+from screenprep.constants import EXPRESSION_FILL, METRICS, SPLIT_RATIO, SPLIT_TYPES
 from screenprep.functions.columns import copy_number_class, sample_label
 from screenprep.inputs import Inputs
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import eligible_rows
 from screenprep.operators.splits import assign_parts, resolve_seeds, split_cuts, unit_columns, unit_parts
-from screenprep.plans import associations, curves, estimates, features, model, releases, reports, response
-from screenprep.sinks.text import write_index_lists
+from screenprep.plans import associations, batches, curves, estimates, features, learning, model, releases, reports, response
+from screenprep.plans.prepare import EXPRESSION_HEADER
+from screenprep.sinks.text import write_index_lists, write_matrix
 from screenprep.sources.tables import read_raw
 
 
@@ -128,6 +129,22 @@ def merged_expression_cells(spark: SparkSession, root: str) -> DataFrame:
     return features.sparse_cells(inp.require("transcriptomics"), "transcriptomics", inp.order)
 
 
+def batch_adjusted_expression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merged expression cells without the level and spread of the dataset that measured them.
+
+    With ``out``, also writes them there as an expression file with the samples
+    and genes of the usual one.
+    """
+    inp = _inputs(spark, root)
+    measured = inp.require("transcriptomics")
+    cells = batches.batch_adjusted(features.sparse_cells(measured, "transcriptomics", inp.order))
+    if out is not None:
+        values = cells.select("improve_sample_id", "entrez_id", "dataset", F.col("adjusted").alias("transcriptomics"))
+        packed = features.expression_lines(measured, features.gene_reference(inp.genes), inp.order, values)
+        write_matrix(*packed, lambda value: value, F.lit(EXPRESSION_FILL), EXPRESSION_HEADER, ["_rank", "improve_sample_id"], out)
+    return cells
+
+
 def merged_copy_number_cells(spark: SparkSession, root: str) -> DataFrame:
     """Measured copy-number cells of each sample's winning dataset, unfilled."""
     inp = _inputs(spark, root)
@@ -673,10 +690,45 @@ def extend_splits(
         rows = releases.extended_lists(lists, parts, split_type)
         name = F.concat_ws("_", "dataset", F.lit("split"), F.col("split_id").cast("string"), "part").alias("name")
         write_index_lists(rows.select(name, "row_id"), f"{out}/lists")
-        spark.createDataFrame([(i, s) for i, s in enumerate(used)], "split_id int, seed long").coalesce(1).write.csv(f"{out}/seeds", header=True)
+        _write_seeds(spark, used, out)
     return parts
 
 
+def _write_seeds(spark, seeds, out):
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate(seeds)], "split_id int, seed long")
+    rows.coalesce(1).write.csv(f"{out}/seeds", header=True)
+
+
+def learning_curve_splits(
+    spark: SparkSession,
+    root: str,
+    subsets: int = 6,
+    split_type: str = "mixed_set",
+    num_splits: int = 10,
+    seeds: Sequence[int] | None = None,
+    ratio: Sequence[int] = SPLIT_RATIO,
+    out: str | None = None,
+) -> DataFrame:
+    """Train rows of every split with the smallest of ``subsets`` nested subsets, each half the one before, that holds them.
+
+    With ``out``, also writes every subset's response rows there as ``lists``,
+    and the seeds as ``seeds``; seeds that were drawn are logged as well.
+    """
+    inp = _inputs(spark, root)
+    used = resolve_seeds(num_splits, seeds)
+    lists = response.row_lists(response.numbered_response(inp.experiments, inp.order), inp.experiments).checkpoint()
+    rows = learning.training_subsets(lists, inp.experiments, split_type, used, subsets, ratio)
+    if out is not None:
+        each = rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.col("smallest_subset"))))
+        name = F.concat_ws("_", "dataset", F.lit("split"), F.col("split_id").cast("string"), F.lit("train"), F.col("subset").cast("string"))
+        write_index_lists(each.select(name.alias("name"), "row_id"), f"{out}/lists")
+        _write_seeds(spark, used, out)
+    return rows.select(
+        "dataset", "split_id", "smallest_subset", "source_dataset", "row_id",
+        sample_label("improve_sample_id").alias("improve_sample_id"), F.col("improve_drug_id").alias("improve_chem_id"), "time", "study",
+    )
+
+
 def split_seed_report(
     spark: SparkSession,
     root: str,

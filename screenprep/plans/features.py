@@ -90,9 +90,17 @@ def copy_number_matrix(copy_number: DataFrame, gene_ref: DataFrame, order: Datas
     return _omics_matrix(copy_number, "copy_number", gene_ref, order, COPY_NUMBER_FILL, False, None)
 
 
-def expression_lines(transcriptomics: DataFrame, gene_ref: DataFrame, order: DatasetOrder) -> tuple[DataFrame, DataFrame]:
-    """Merged expression with one row per sample, and its gene axis."""
+def expression_lines(
+    transcriptomics: DataFrame, gene_ref: DataFrame, order: DatasetOrder, values: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Merged expression with one row per sample, and its gene axis.
+
+    ``values`` holds merged cells to write in place of the measured ones; samples and genes stay.
+    """
     axis = expression_axis(transcriptomics, gene_ref, order)
+    if values is not None:
+        unmeasured = transcriptomics.withColumn("transcriptomics", F.lit(None).cast("double"))
+        transcriptomics = unmeasured.unionByName(values, allowMissingColumns=True)
     return _packed_omics(transcriptomics, "transcriptomics", axis, order), axis
 
 
