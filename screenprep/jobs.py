@@ -18,7 +18,7 @@ from screenprep.inputs import Inputs
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import eligible_rows
 from screenprep.operators.splits import assign_parts, resolve_seeds, split_cuts, unit_columns, unit_parts
-from screenprep.plans import associations, batches, curves, estimates, features, learning, model, releases, reports, response
+from screenprep.plans import associations, batches, curves, estimates, features, learning, model, ranking, releases, reports, response
 from screenprep.plans.prepare import EXPRESSION_HEADER
 from screenprep.sinks.text import write_index_lists, write_matrix
 from screenprep.sources.tables import read_raw
@@ -657,6 +657,32 @@ def drug_response_similarity(spark: SparkSession, root: str, metric: str = "auc"
     return associations.drug_response_similarity(responses, min_samples)
 
 
+def _known_pairs(spark, root):
+    """All response rows, and the mean auc of every sample and drug that has one."""
+    _, wide = _wide(spark, root)
+    wide = wide.select("improve_sample_id", "improve_drug_id", "auc").where("improve_drug_id IS NOT NULL").checkpoint()
+    return wide, associations.sample_responses(wide, "auc").checkpoint()
+
+
+def untested_drug_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every sample the ``k`` untested drugs with the strongest expected effect, which is the lowest auc.
+
+    Logs the prediction's error on held-out pairs, which ``drug_ranking_errors`` returns.
+    """
+    wide, pairs = _known_pairs(spark, root)
+    ranking.log_errors(pairs)
+    found = ranking.untested_drugs(pairs, wide, k)
+    return found.select(
+        sample_label("improve_sample_id").alias("improve_sample_id"), "rank",
+        F.col("improve_drug_id").alias("improve_chem_id"), F.col("predicted").alias("predicted_auc"),
+    )
+
+
+def drug_ranking_errors(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Errors of the ranking's prediction, and of the mean, on a random tenth of the pairs kept out of learning."""
+    return ranking.held_out_errors(_known_pairs(spark, root)[1], seed)
+
+
 # New data: changed values, extended splits
 
 
