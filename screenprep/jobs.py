@@ -18,7 +18,7 @@ from screenprep.inputs import Inputs
 from screenprep.operators.numbering import dense_row_ids
 from screenprep.operators.relational import eligible_rows
 from screenprep.operators.splits import assign_parts, resolve_seeds, split_cuts, unit_columns, unit_parts
-from screenprep.plans import associations, batches, curves, estimates, features, learning, model, ranking, releases, reports, response
+from screenprep.plans import associations, batches, components as directions, curves, estimates, features, learning, model, ranking, releases, reports, response
 from screenprep.plans.prepare import EXPRESSION_HEADER
 from screenprep.sinks.text import write_index_lists, write_matrix
 from screenprep.sources.tables import read_raw
@@ -145,6 +145,22 @@ def batch_adjusted_expression(spark: SparkSession, root: str, out: str | None =
     return cells
 
 
+def expression_components(spark: SparkSession, root: str, components: int = 10, out: str | None = None) -> DataFrame:
+    """Every sample's scores along the main directions of variation of the expression matrix.
+
+    With ``out``, also writes the gene columns there with their mean and their
+    weight in every component, so that new samples can be scored.
+    """
+    inp = _inputs(spark, root)
+    packed, axis = features.expression_lines(inp.require("transcriptomics"), features.gene_reference(inp.genes), inp.order)
+    axis = axis.checkpoint()
+    scores, means, weights = directions.principal_components(packed, axis.count(), components)
+    if out is not None:
+        rows = [(i, float(mean), own.tolist()) for i, (mean, own) in enumerate(zip(means, weights))]
+        axis.join(spark.createDataFrame(rows, "gene_pos int, mean double, weights array<double>"), "gene_pos").write.parquet(out)
+    return scores.withColumn("improve_sample_id", sample_label("improve_sample_id"))
+
+
 def merged_copy_number_cells(spark: SparkSession, root: str) -> DataFrame:
     """Measured copy-number cells of each sample's winning dataset, unfilled."""
     inp = _inputs(spark, root)
