@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id"))
     passes = 0
     while not links.isEmpty():
-        either = links.union(links.select("b", "a"))
+        either = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         order = lambda c: F.struct(F.xxhash64(F.lit(passes // 2), F.col(c)).alias("h"), F.col(c).alias("id"))
         nearest = either.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a"))).alias("n"))
         nearest = nearest.select(F.col("a").alias("root"), F.col("n.id").alias("next")).checkpoint()

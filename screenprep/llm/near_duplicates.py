@@ -143,10 +143,10 @@ def _selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs with the texts ``t_a`` and ``t_b`` of their documents."""
+    """The pairs, with all their columns, and the texts ``t_a`` and ``t_b`` of their documents."""
     texts = _selected(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t_{c}"))
-    return _spread(pairs).join(side("b"), "b").join(side("a"), "a").select("a", "b", "t_a", "t_b")
+    return _spread(pairs).join(side("b"), "b").join(side("a"), "a").select(*pairs.columns, "t_a", "t_b")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -166,7 +166,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
 
 def _differences(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The runs that only one document of a pair holds, with the sizes ``n_a`` and ``n_b`` of both sets."""
+    """The runs that only one document of a pair holds, with the sizes ``n_a`` and ``n_b`` of both sets; ``root`` and ``apart`` stay."""
+
+    kept = ("a", "b", "root", "apart")
 
     def rows(batches):
         sets = lru_cache(64)(lambda text: shingles(text, words))
@@ -174,9 +176,9 @@ def _differences(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             found = [(sets(a.as_py()), shingles(b.as_py(), words)) for a, b in zip(batch["t_a"], batch["t_b"])]
             runs = [np.setxor1d(one, other, assume_unique=True).view(np.int64) for one, other in found]
             sizes = [pa.array([len(pair[k]) for pair in found], pa.int64()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *sizes, pa.array(runs, pa.list_(pa.int64()))], names=["a", "b", "n_a", "n_b", "runs"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *sizes, pa.array(runs, pa.list_(pa.int64()))], names=[*kept, "n_a", "n_b", "runs"])
 
-    return _with_texts(pairs, docs).mapInArrow(rows, "a long, b long, n_a long, n_b long, runs array<long>")
+    return _with_texts(pairs, docs).mapInArrow(rows, "a long, b long, root long, apart boolean, n_a long, n_b long, runs array<long>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,10 +207,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return _confirmed(_likely(pairs, classes, percent / 100).checkpoint(), docs, words, percent)
 
     links = linked(pairs).checkpoint()
-    roots = _merged(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
+    roots = _moved(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
     hubs = _hubs(members, links, roots)
-    roots = _merged(roots, linked(_apart(hubs, roots).where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
-    roots = _merged(roots, linked(_sharing_differences(_apart(hubs, roots), docs, words, percent)))
+    rows = _apart(hubs, roots)
+    merged = _merged(roots, linked(rows.where("apart").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    rows = rows if merged is roots else _apart(hubs, merged)
+    roots = _merged(merged, linked(_sharing_differences(rows, docs, words, percent)))
 
     final = sets.join(roots.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select("identity", "n_shingles", F.coalesce("root", "class_id").alias("component_id")).checkpoint()
     return (
@@ -220,10 +224,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``root``, the smallest id of its component, after the components that ``links`` connect are joined."""
+    """``doc_id`` and ``root``, the smallest id of its component, after the components that ``links`` connect are joined.
+
+    Returns ``roots`` itself if there are no links.
+    """
+    links = links.checkpoint()
+    if links.isEmpty():
+        return roots
     side = lambda c: roots.toDF(c, f"root_{c}")
-    ends = links.join(side("a"), "a").join(side("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-    moved = connected_components(ends).toDF("root", "to")
+    return _moved(roots, links.join(side("a"), "a").join(side("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+
+
+def _moved(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The same for links between roots."""
+    moved = connected_components(links).toDF("root", "to")
     return roots.join(moved, "root", "left").select("doc_id", F.coalesce("to", "root").alias("root")).checkpoint()
 
 
@@ -245,10 +259,10 @@ def _hubs(members: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _apart(hubs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The hubs' pairs with the component of ``b`` and whether it is ``apart`` from the hub's; hubs with no class apart go."""
+    """The hubs' pairs with the component of ``b`` and whether it is ``apart`` from the hub's."""
     side = lambda c: roots.toDF(c, f"root_{c}")
-    rows = hubs.join(side("b"), "b").join(side("a"), "a").select("a", "b", F.col("root_b").alias("root"), (F.col("root_a") != F.col("root_b")).alias("apart")).checkpoint()
-    return rows.join(rows.where("apart").select("a").distinct(), "a", "left_semi")
+    rows = hubs.join(side("b"), "b").join(side("a"), "a")
+    return rows.select("a", "b", F.col("root_b").alias("root"), (F.col("root_a") != F.col("root_b")).alias("apart")).checkpoint()
 
 
 def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -266,7 +280,8 @@ def _sharing_differences(rows: DataFrame, docs: DataFrame, words: int, percent:
     that many at or after it on both sides, so the others need not be joined.
     """
     c, longer = (100 - percent) / (100 + percent), (100 - percent) / percent
-    found = _differences(rows.select("a", "b"), docs, words).join(rows, ["a", "b"]).checkpoint()
+    rows = rows.join(rows.where("apart").select("a").distinct(), "a", "left_semi").checkpoint()  # hubs with no class apart go
+    found = _differences(rows, docs, words).checkpoint()
     each = found.select("a", "b", "root", F.explode("runs").alias("run"))
     held = each.groupBy("a", "run").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("wanted")).where("wanted").drop("wanted")
     common = each.drop("root").join(held, ["a", "run"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
