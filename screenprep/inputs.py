@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ class Inputs:
     """The raw tables under ``root`` with declared types, plus the dataset order.
 
     Tables are read on first use; the dataset order (a handful of names) is
-    collected once per run.
+    collected once per run.  The datasets ``added`` come after all others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, report: RunReport | None = None):
+    def __init__(self, spark: SparkSession, root: str, report: RunReport | None = None, added: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.report = report or RunReport()
+        self.added = added
 
     def table(self, kind: str) -> DataFrame | None:
         """The typed table, from the long-form file or else from the per-dataset folders."""
@@ -36,7 +38,8 @@ class Inputs:
         if self.catalog is None:
             return []
         ranked = self.catalog.orderBy(F.col("dataset_ord").asc_nulls_last(), "dataset")
-        return [r[0] for r in ranked.select("dataset").collect()]
+        names = [r[0] for r in ranked.select("dataset").collect()]
+        return [n for n in names if n not in self.added] + [n for n in self.added if n in names]
 
     def check(self) -> None:
         """Open every table, so that an unusable one fails before anything is written.
@@ -71,7 +74,7 @@ class Inputs:
 
     @cached_property
     def order(self) -> DatasetOrder:
-        return DatasetOrder.from_tables(self.catalog, self.experiments)
+        return DatasetOrder.from_tables(self.catalog, self.experiments).ending_with(self.added)
 
     @cached_property
     def genes(self) -> DataFrame:

@@ -48,6 +48,11 @@ class DatasetOrder:
         elig = tuple(sorted({n for n in eligible if n is not None}, key=lambda n: rank[n]))
         return cls(ranked, ords, elig)
 
+    def ending_with(self, names: Sequence[str]) -> DatasetOrder:
+        """The same datasets, with ``names`` last and in the given order."""
+        last = lambda found: tuple([n for n in found if n not in names] + [n for n in names if n in found])
+        return DatasetOrder(last(self.ranked), self.catalog_ord, last(self.eligible))
+
     def rank(self, c: str | Column = "dataset") -> Column:
         """0-based precedence of a dataset name; NULL for unknown names."""
         c = F.col(c) if isinstance(c, str) else c

@@ -22,6 +22,7 @@ before anything is written.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -206,6 +207,7 @@ def _run(
     progress: Callable[[str], None] | None,
     metrics: Sequence[str] = METRICS,
     ratio: Sequence[int] = SPLIT_RATIO,
+    added: Sequence[str] = (),
 ) -> RunResult:
     report = RunReport()
     response.check_metrics(metrics)
@@ -213,12 +215,13 @@ def _run(
     used = resolve_seeds(num_splits, seeds) if with_lists else []
     if with_lists and seeds is None:
         report.note(f"seeds used: {','.join(map(str, used))}")
-    inp = Inputs(spark, root, report)
+    inp = Inputs(spark, root, report, added)
     inp.check()
     if not inp.order.eligible:
         raise ValueError("no experiments: nothing to prepare")
     params = {"run_id": uuid.uuid4().hex, "root": root, "split_type": split_type, "num_splits": num_splits,
-              "seeds": ",".join(map(str, used)), "ratio": ":".join(map(str, ratio)), "metrics": ",".join(metrics)}
+              "seeds": ",".join(map(str, used)), "ratio": ":".join(map(str, ratio)), "metrics": ",".join(metrics),
+              "added": json.dumps(list(added))}
     _start(spark, out, overwrite, params)
     run = _Run(spark, out, overwrite, progress)
     numbered = response.numbered_response(inp.experiments, inp.order, metrics)
@@ -251,14 +254,16 @@ def process_all(
     progress: Callable[[str], None] | None = None,
     metrics: Sequence[str] = METRICS,
     ratio: Sequence[int] = SPLIT_RATIO,
+    added: Sequence[str] = (),
 ) -> RunResult:
     """Write every output of a preparation run and return its manifest.
 
     ``progress`` is called with each output's name once it is written.  The
     response file has the columns ``metrics``; ``ratio`` gives the shares of
-    train, test and val.
+    train, test and val.  The datasets ``added`` come after all others, in the
+    given order.
     """
-    return _run(spark, root, out, True, split_type, num_splits, seeds, overwrite, progress, metrics, ratio)
+    return _run(spark, root, out, True, split_type, num_splits, seeds, overwrite, progress, metrics, ratio, added)
 
 
 def prepare_from_folders(spark: SparkSession, root: str, out: str, **options) -> DataFrame:

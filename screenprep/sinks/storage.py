@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new path, which must not exist."""
+    fs, p = _fs_path(spark, path)
+    if exists(spark, to) or not fs.rename(p, _fs_path(spark, to)[1]):
+        raise OSError(f"can't rename {path} to {to}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
