@@ -3,9 +3,10 @@
 The curve falls from 1 to a lower plateau: ``einf + (1 - einf) / (1 + (dose / ec50) ** hs)``.
 Wells are first summed up per dose, so an experiment reaches its fit as a few
 numbers, however often its wells are repeated.  Many experiments are fitted at
-once on whole arrays.  For a given slope and midpoint the best plateau has a
-closed form, so two parameters remain: a grid over both finds every valley of
-the error, and damped Gauss-Newton steps go down the deepest ones.
+once on whole arrays, doses first, so that sums over doses add up long rows.
+For a given slope and midpoint the best plateau has a closed form, so two
+parameters remain: a grid over both finds every valley of the error, and damped
+Gauss-Newton steps go down the deepest ones, each until it gains nothing more.
 """
 
 from __future__ import annotations
@@ -31,25 +32,92 @@ GRID_SLOPES = 13
 GRID_STEP = 0.2  # largest distance of midpoints on the grid, in natural logarithms of the dose
 VALLEYS = 6
 STEPS = 25
-AT_ONCE = 1 << 20  # numbers of the grid worked on at a time
-
-
-def _errors(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray, log_mid: np.ndarray, log_slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted residuals at the best plateau, and that plateau; doses are the last axis."""
-    fallen = 1 / (1 + np.exp(np.clip(np.exp(log_slope)[..., None] * (log_mid[..., None] - log_dose), -500, 500)))
-    above = mean - 1 + fallen
-    norm = (n * fallen**2).sum(-1)
-    einf = np.clip((n * above * fallen).sum(-1) / np.where(norm > 0, norm, 1), 0, 1)
-    return np.sqrt(n) * (above - einf[..., None] * fallen), einf
-
-
-def _valleys(error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest grid points (midpoint, slope) of each experiment that no neighbour lies below."""
-    wide = np.pad(error, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
-    rows, columns = error.shape[1:]
-    around = [wide[:, i : i + rows, j : j + columns] for i in range(3) for j in range(3)]
-    flat = np.where(error <= np.min(around, axis=0), error, np.inf).reshape(len(error), -1)
-    return np.unravel_index(np.argsort(flat, axis=1)[:, :VALLEYS], (rows, columns))
+GAIN = 1e-14  # share of its error that a step must promise, or the valley's floor is reached
+LEAST_GAIN = 1e-18  # the same as a squared error, for curves without any
+AT_ONCE = 1 << 15  # grid points worked on at a time; they should fit into a processor's cache
+FITS = 1024  # experiments fitted at a time
+
+
+def _depth(n: np.ndarray, lack: np.ndarray, fallen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How far the best curve of the given shape falls below 1, whether that is inside its bounds, and the shape's square."""
+    weighted = n * fallen
+    norm = (weighted * fallen).sum(0)
+    depth = (weighted * lack).sum(0) / np.where(norm > 0, norm, 1)
+    return np.clip(depth, 0, 1), (depth > 0) & (depth < 1), norm
+
+
+def _grid_errors(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, mids: np.ndarray, log_slopes: np.ndarray) -> np.ndarray:
+    """Squared error at the best plateau by midpoint, slope and experiment."""
+    norm, along, term = np.zeros((3, len(mids), len(log_slopes), mids.shape[1]))
+    slopes, centre = np.exp(log_slopes)[:, None], (mids[0] + mids[-1]) / 2
+    narrow = (mids[-1] - mids[0]).max() * slopes.max() < 1400  # so that neither factor overflows, nor their product
+    rise = np.exp((mids - centre)[:, None] * slopes) if narrow else None
+    wide = lambda x: np.tile(x[:, None], (1, len(slopes), 1))  # longer rows to multiply by
+    for x, count, weight in zip(log_dose, wide(n), wide(n * lack)):
+        fallen = rise * np.exp((centre - x) * slopes) if narrow else np.exp(np.minimum((mids - x)[:, None] * slopes, 500))
+        fallen += 1
+        np.reciprocal(fallen, out=fallen)
+        along += np.multiply(fallen, weight, out=term)
+        fallen *= fallen
+        norm += np.multiply(fallen, count, out=term)
+    depth = np.clip(along / np.where(norm > 0, norm, 1), 0, 1)
+    return (n * lack**2).sum(0) - depth * (2 * along - depth * norm)
+
+
+def _valleys(error: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lowest grid points (midpoint, slope) of each experiment that no neighbour lies below, and which of them exist."""
+    rows, columns, experiments = error.shape
+    around = np.pad(error, ((1, 1), (1, 1), (0, 0)), constant_values=np.inf)
+    around = np.minimum(np.minimum(around[:-2], around[1:-1]), around[2:])
+    around = np.minimum(np.minimum(around[:, :-2], around[:, 1:-1]), around[:, 2:])
+    flat = np.where(error <= around, error, np.inf).reshape(-1, experiments).T
+    lowest = np.argpartition(flat, VALLEYS, axis=1)[:, :VALLEYS]
+    return *np.unravel_index(lowest.T, (rows, columns)), np.isfinite(np.take_along_axis(flat, lowest, 1)).T
+
+
+def _descend(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, at: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where Gauss-Newton steps lead from every start ``at`` (midpoint, slope), the curve's depth there and its error."""
+
+    def shape(at, log_dose, n, lack):
+        slope = np.exp(at[1])
+        ahead = slope * (log_dose - at[0])
+        fallen = 1 / (1 + np.exp(np.minimum(-ahead, 500)))
+        depth, free, norm = _depth(n, lack, fallen)
+        return slope, ahead, fallen, depth, free, norm, depth * fallen - lack
+
+    squared = lambda n, residual: (n * residual**2).sum(0)
+    ended, depths, errors = at.copy(), np.empty(at.shape[1]), np.empty(at.shape[1])
+    open_, damping = np.arange(at.shape[1]), np.full(at.shape[1], 1e-2)
+    now = shape(at, log_dose, n, lack)
+    error = squared(n, now[-1])
+    for _ in range(STEPS):
+        slope, ahead, fallen, depth, free, norm, residual = now
+        bend = fallen * (1 - fallen)
+        slants = []
+        for change in (-slope * bend, ahead * bend):
+            shift = np.where(free, (n * change * (lack - 2 * depth * fallen)).sum(0) / np.where(norm > 0, norm, 1), 0)
+            slants.append(shift * fallen + depth * change)
+        downhill = -np.stack([(n * s * residual).sum(0) for s in slants])
+        held = ((at <= least) & (downhill < 0)) | ((at >= most) & (downhill > 0))
+        slants, downhill = [np.where(h, 0, s) for h, s in zip(held, slants)], np.where(held, 0, downhill)
+        a, b, c = ((n * slants[i] * slants[j]).sum(0) for i, j in ((0, 0), (0, 1), (1, 1)))
+        a, c = a * (1 + damping) + 1e-15, c * (1 + damping) + 1e-15
+        step = np.stack([c * downhill[0] - b * downhill[1], a * downhill[1] - b * downhill[0]]) / (a * c - b * b)
+        there = np.clip(at + np.clip(step, -1, 1), least, most)
+        other = shape(there, log_dose, n, lack)
+        there_error = squared(n, other[-1])
+        better = there_error < error
+        at, error = np.where(better, there, at), np.where(better, there_error, error)
+        now = [np.where(better, new, old) for new, old in zip(other, now)]
+        damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-9, 1e9)
+        ended[:, open_], depths[open_], errors[open_] = at, now[3], error
+        go = (step * downhill).sum(0) > GAIN * error + LEAST_GAIN
+        if not go.any():
+            break
+        open_, damping, error = open_[go], damping[go], error[go]
+        at, least, most, log_dose, n, lack = (x[:, go] for x in (at, least, most, log_dose, n, lack))
+        now = [x[..., go] for x in now]
+    return ended, depths, errors
 
 
 def fit_curves(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -58,48 +126,36 @@ def fit_curves(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray) -> tuple[n
     Every row is an experiment: the logarithms of its doses, the wells of each
     and their mean.
     """
-    low, high = log_dose.min(1) - np.log(BEYOND), log_dose.max(1) + np.log(BEYOND)
-    mids = np.linspace(low, high, int(np.ceil((high - low).max() / GRID_STEP)) + 1, axis=1)
+    log_dose, n, lack = (np.ascontiguousarray(x.T) for x in (log_dose, n, 1 - mean))
+    low, high = log_dose.min(0) - np.log(BEYOND), log_dose.max(0) + np.log(BEYOND)
+    mids = np.linspace(low, high, int(np.ceil((high - low).max() / GRID_STEP)) + 1)
     slopes = np.linspace(*np.log(SLOPES), GRID_SLOPES)
-    shape = (*mids.shape, GRID_SLOPES)
-    grid, _ = _errors(log_dose[:, None, None], n[:, None, None], mean[:, None, None], np.broadcast_to(mids[..., None], shape), np.broadcast_to(slopes, shape))
-    at, slope = _valleys((grid**2).sum(-1))
-
-    data = (log_dose[:, None], n[:, None], mean[:, None])
-    at = np.stack([np.take_along_axis(mids, at, 1), slopes[slope]], -1)
-    bounds = np.stack([np.stack([low, high], -1), np.broadcast_to(np.log(SLOPES), (len(low), 2))], -1)
-    least, most = bounds[:, None, 0], bounds[:, None, 1]
-    residual, einf = _errors(*data, at[..., 0], at[..., 1])
-    damping = np.full(at.shape[:2], 1e-2)
-    for _ in range(STEPS):
-        change = np.where(at + 1e-6 > most, -1e-6, 1e-6)
-        slant = np.stack([(_errors(*data, at[..., 0] + change[..., 0] * (k == 0), at[..., 1] + change[..., 1] * (k == 1))[0] - residual) / change[..., k, None] for k in (0, 1)], -2)
-        downhill = -(slant * residual[..., None, :]).sum(-1)
-        held = ((at <= least) & (downhill < 0)) | ((at >= most) & (downhill > 0))
-        slant, downhill = np.where(held[..., None], 0, slant), np.where(held, 0, downhill)
-        a, b, c = (slant[..., 0, :] ** 2).sum(-1), (slant[..., 0, :] * slant[..., 1, :]).sum(-1), (slant[..., 1, :] ** 2).sum(-1)
-        a, c = a * (1 + damping) + 1e-15, c * (1 + damping) + 1e-15
-        step = np.stack([c * downhill[..., 0] - b * downhill[..., 1], a * downhill[..., 1] - b * downhill[..., 0]], -1) / (a * c - b * b)[..., None]
-        there = np.clip(at + np.clip(step, -1, 1), least, most)
-        other, plateau = _errors(*data, there[..., 0], there[..., 1])
-        better = (other**2).sum(-1) < (residual**2).sum(-1)
-        at, residual, einf = np.where(better[..., None], there, at), np.where(better[..., None], other, residual), np.where(better, plateau, einf)
-        damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-9, 1e9)
-    error = (residual**2).sum(-1)
-    best = error.argmin(1)[:, None]
-    take = lambda x: np.take_along_axis(x, best, 1)[:, 0]
-    return take(einf), np.exp(take(at[..., 1])), take(at[..., 0]), take(error)
-
-
-def _fitted(doses: list[list[dict] | None]) -> dict[str, np.ndarray]:
+    starts, real = np.empty((2, VALLEYS, len(low))), np.empty((VALLEYS, len(low)), bool)
+    each = max(1, AT_ONCE // (len(mids) * GRID_SLOPES))
+    for part in (slice(k, k + each) for k in range(0, len(low), each)):
+        mid, slope, real[:, part] = _valleys(_grid_errors(log_dose[:, part], n[:, part], lack[:, part], mids[:, part], slopes))
+        starts[:, :, part] = np.take_along_axis(mids[:, part], mid, 0), slopes[slope]
+
+    of = np.nonzero(real)[1]  # the experiment of every start
+    bounds = (np.stack([end[of], np.full(len(of), np.log(slope))]) for end, slope in zip((low, high), SLOPES))
+    found = np.full((4, *real.shape), np.inf)
+    at, found[2, real], found[3, real] = _descend(log_dose[:, of], n[:, of], lack[:, of], starts[:, real], *bounds)
+    found[:2, real] = at
+    log_mid, log_slope, depth, error = found[:, found[3].argmin(0), np.arange(len(low))]
+    return 1 - depth, np.exp(log_slope), log_mid, error
+
+
+def _fitted(doses: pa.ListArray) -> dict[str, np.ndarray]:
     """Curve values of experiments given as lists of (log_dose, n, mean); NaN where there are too few doses."""
-    sizes = np.array([len(d) for d in doses])
+    sizes = np.asarray(doses.value_lengths())
+    first = np.cumsum(sizes) - sizes
+    by_name = dict(zip((f.name for f in doses.type.value_type), map(np.asarray, doses.flatten().flatten())))
     found = np.full((4, len(doses)), np.nan)
     for size in np.unique(sizes[sizes >= LEAST_DOSES]):
         rows = np.flatnonzero(sizes == size)
-        each = max(1, AT_ONCE // (int(size) * GRID_SLOPES * 100))
-        for part in np.split(rows, range(each, len(rows), each)):
-            found[:, part] = fit_curves(*(np.array([[d[c] for d in doses[k]] for k in part], float) for c in ("log_dose", "n", "mean")))
+        for part in np.split(rows, range(FITS, len(rows), FITS)):
+            at = first[part, None] + np.arange(size)
+            found[:, part] = fit_curves(*(by_name[c][at] for c in ("log_dose", "n", "mean")))
     return dict(zip(("fit_einf", "fit_hs", "log_mid", "between"), found))
 
 
@@ -126,7 +182,9 @@ def refitted_curves(wells: DataFrame) -> DataFrame:
         F.count("v").alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("v")).alias("within"), F.min("v").alias("least"), F.max("v").alias("most")
     )
     dose = F.when(F.col("dose").isNotNull(), F.struct(F.log("dose").alias("log_dose"), F.col("n").cast("double").alias("n"), "mean"))
-    each = by_dose.groupBy(*CURVE_KEY).agg(
+    # Fits take far longer than reading, so the keys go to all tasks instead of being packed by size.
+    spread = by_dose.repartition(int(wells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CURVE_KEY)
+    each = spread.groupBy(*CURVE_KEY).agg(
         F.sum("n").alias("wells"), F.count("dose").alias("doses"), F.min("dose").alias("low_um"), F.max("dose").alias("high_um"),
         F.sum("within").alias("within"), (F.min("least") != F.max("most")).alias("varied"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("centre"), F.sort_array(F.collect_list(dose)).alias("by_dose"),
@@ -134,14 +192,12 @@ def refitted_curves(wells: DataFrame) -> DataFrame:
 
     def fit(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            found = _fitted(batch["by_dose"].to_pylist())
+            found = _fitted(batch["by_dose"])
             columns = [pa.array(c, from_pandas=True) for c in found.values()]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *found])
 
-    # Fits take far longer than reading, so the keys go to all tasks instead of being packed by size.
-    spread = each.repartition(int(wells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CURVE_KEY)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in each.schema.fields)
-    fitted = spread.mapInArrow(fit, f"{schema}, fit_einf double, fit_hs double, log_mid double, between double")
+    fitted = each.mapInArrow(fit, f"{schema}, fit_einf double, fit_hs double, log_mid double, between double")
     ends = F.col("low_um"), F.col("high_um")
     sse, ec50 = F.col("between") + F.col("within"), F.exp("log_mid")
     square = lambda x: x * x

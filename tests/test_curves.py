@@ -1,6 +1,7 @@
 """Refitted dose-response curves against a dense search over slopes and midpoints."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from screenprep import jobs
 from screenprep.plans import curves
 from tests import tables as tb
+from tests.test_plans import formatted
 
 
 def well(dose, v, dataset="a", sample=1, drug="A", time=24, study="s"):
@@ -60,6 +62,15 @@ def test_unusable_wells_and_few_doses(spark, scratch):
     assert found[3].fit_r2 is None and found[3].sse < 1e-3
 
 
+def test_fits_go_to_all_tasks(spark, scratch):
+    root = tb.new_root(scratch)
+    tb.write_table(spark, root, "dose_wells", [well(1.0, 0.5)])
+    plan = formatted(jobs.dose_curve_refit(spark, root))
+    # The last exchange before the fits has a fixed number of partitions, which adaptive execution leaves alone.
+    exchanges = re.findall(r"hashpartitioning\(.*?\), (\w+)", plan)
+    assert exchanges and exchanges[-1] == "REPARTITION_BY_NUM"
+
+
 def test_common_range_spans_what_all_datasets_tested(spark, scratch):
     doses = {"a": (0.01, 0.1, 1.0, 10.0), "b": (0.1, 1.0, 10.0, 100.0)}
     rows = [well(x, height(x, 0.2, 1.0, 1.0), dataset=d) for d, own in doses.items() for x in own]
