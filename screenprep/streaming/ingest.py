@@ -160,8 +160,9 @@ def stored(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     rows = spark.read.option("basePath", table).parquet(*[f"{table}/batch={n}" for n in later])
     if merged is not None:
         rows = rows.unionByName(merged.withColumn("batch", F.lit(later[0] - 1)))
-    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
-    return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*")
+    # Column by column: numbers and times are then merged in hash tables, a struct only by sorting all rows.
+    values = [F.max_by(c, "batch").alias(c) for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(*values)
 
 
 def keyed_aggregate(

@@ -155,3 +155,11 @@ def test_compacted_tables_equal_the_batch_results(spark, arrival_root, scratch):
     table = ingest.stored(spark, f"{scratch}/tables/streaming_response_upsert/table", ingest.RESPONSE_KEY)
     _same(ingest.response_from_state(table).drop("last_loaded_at"), response)
     assert found["streaming_response_upsert"].rows == response.count()
+
+
+def test_stored_rows_are_merged_without_sorting(spark, scratch):
+    for batch, value in ((0, 1.0), (1, None)):
+        spark.createDataFrame([("k", value, batch)], "key string, value double, n long").write.parquet(f"{scratch}/table/batch={batch}")
+    latest = ingest.stored(spark, f"{scratch}/table", ["key"])
+    assert [tuple(r) for r in latest.collect()] == [("k", None, 1)]
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
