@@ -37,7 +37,7 @@ from screenprep.inputs import Inputs
 from screenprep.operators.relational import eligible_rows, union_by_name
 from screenprep.operators.splits import resolve_seeds, unit_columns
 from screenprep.plans import features, response
-from screenprep.session import scratch_path
+from screenprep.session import at_once, scratch_path
 from screenprep.sinks import storage
 from screenprep.sinks.text import write_index_lists, write_matrix, write_tsv
 from screenprep.sources.tables import DATASET_TABLES, RunReport, missing_columns, read_dataset_table
@@ -88,17 +88,17 @@ def _start(spark: SparkSession, out: str, overwrite: bool, params: dict) -> None
     info.write.mode("overwrite" if overwrite else "errorifexists").text(out)
 
 
-def _write_response(run: _Run, numbered: DataFrame, metrics: Sequence[str]) -> None:
+def _write_response(run: _Run, numbered: DataFrame, metrics: Sequence[str]) -> str:
     out = response.response_output(numbered, metrics)
     cols = [c for c in out.columns if c != "row_id"]
     write_tsv(out, cols, ["row_id"], run.path(RESPONSE_FILE), "overwrite")
-    run.done("response")
+    return "response"
 
 
-def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_splits, seeds, ratio) -> None:
+def _write_lists(run: _Run, inp: Inputs, keys: DataFrame, numbered: DataFrame, split_type, num_splits, seeds, ratio) -> str:
     # Both the dataset lists and every split list are cut from these rows: computed once.
-    lists = response.row_lists(numbered, inp.experiments).checkpoint(eager=True)
-    parts, _ = response.split_lists(lists, inp.experiments, split_type, num_splits, seeds, ratio)
+    lists = response.row_lists(numbered, keys).checkpoint(eager=True)
+    parts, _ = response.split_lists(lists, keys, split_type, num_splits, seeds, ratio)
     named = lists.select(F.concat(F.col("dataset"), F.lit("_all")).alias("name"), "row_id").unionByName(
         parts.select(
             F.concat_ws("_", "dataset", F.lit("split"), F.col("split_id").cast("string"), "part").alias("name"),
@@ -116,7 +116,7 @@ def _write_lists(run: _Run, inp: Inputs, numbered: DataFrame, split_type, num_sp
         blank = run.spark.createDataFrame([], "value string").coalesce(1)
         for name in missing:
             blank.write.mode("overwrite").text(f"{path}/{storage.partition_folder(run.spark, 'name', name)}")
-    run.done("splits")
+    return "splits"
 
 
 def _has_rows(df: DataFrame | None, inp: Inputs) -> bool:
@@ -126,7 +126,6 @@ def _has_rows(df: DataFrame | None, inp: Inputs) -> bool:
 def _write_matrix(run: _Run, name: str, packed: tuple[DataFrame, DataFrame], text, fill, header, order) -> None:
     write_matrix(*packed, text, fill, header, order, run.path(FEATURE_FILES[name]), "overwrite")
     run.header_lines[name] = len(header)
-    run.done(name)
 
 
 def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
@@ -137,35 +136,48 @@ def _write_features(run: _Run, inp: Inputs, report: RunReport) -> None:
     same = lambda value: value
     merged = ["_rank", "improve_sample_id"]
 
-    if _has_rows(inp.transcriptomics, inp):
+    # Each step returns the names of the files it wrote and why it left any out.
+    def expression():
+        if not _has_rows(inp.transcriptomics, inp):
+            return [], "no eligible expression rows; cancer_gene_expression not written"
         packed = features.expression_lines(inp.transcriptomics, gref, order)
         _write_matrix(run, "cancer_gene_expression", packed, same, F.lit(EXPRESSION_FILL), EXPRESSION_HEADER, merged)
-    else:
-        report.omit("no eligible expression rows; cancer_gene_expression not written")
+        return ["cancer_gene_expression"], None
 
-    if _has_rows(inp.copy_number, inp):
+    def copy_number():
+        if not _has_rows(inp.copy_number, inp):
+            return [], "no eligible copy-number rows; cancer_copy_number and cancer_discretized_copy_number not written"
         samples, genes = features.copy_number_lines(inp.copy_number, gref, order)
         packed = samples.checkpoint(eager=True), genes  # measured cells only, for both files
         fill = F.lit(COPY_NUMBER_FILL)
         _write_matrix(run, "cancer_copy_number", packed, same, fill, COPY_NUMBER_HEADER, merged)
         _write_matrix(run, "cancer_discretized_copy_number", packed, copy_number_class, copy_number_class(fill), COPY_NUMBER_HEADER, merged)
-    else:
-        report.omit("no eligible copy-number rows; cancer_copy_number and cancer_discretized_copy_number not written")
+        return ["cancer_copy_number", "cancer_discretized_copy_number"], None
 
-    if _has_rows(inp.mutations, inp):
+    def mutation_count():
+        if not _has_rows(inp.mutations, inp):
+            return [], "no eligible mutations; cancer_mutation_count not written"
         packed = features.mutation_lines(inp.mutations, gref, order)
         _write_matrix(run, "cancer_mutation_count", packed, same, F.lit(MUTATION_FILL), COPY_NUMBER_HEADER, ["label"])
-    else:
-        report.omit("no eligible mutations; cancer_mutation_count not written")
+        return ["cancer_mutation_count"], None
 
-    smiles = None if inp.drugs is None else features.smiles_table(inp.drugs, order)
-    if smiles is not None and not smiles.limit(1).isEmpty():
+    def drug_smiles():
+        smiles = None if inp.drugs is None else features.smiles_table(inp.drugs, order)
+        if smiles is None or smiles.limit(1).isEmpty():
+            return [], "no eligible drugs; drug_SMILES not written"
         write_tsv(smiles, ["improve_chem_id", "canSMILES"], ["improve_chem_id", "canSMILES"],
                   run.path(FEATURE_FILES["drug_SMILES"]), "overwrite")
         run.header_lines["drug_SMILES"] = 1
-        run.done("drug_SMILES")
-    else:
-        report.omit("no eligible drugs; drug_SMILES not written")
+        return ["drug_SMILES"], None
+
+    def tell(found):
+        written, omitted = found
+        for name in written:
+            run.done(name)
+        if omitted:
+            report.omit(omitted)
+
+    at_once(run.spark, [expression, copy_number, mutation_count, drug_smiles], tell)
 
 
 def _manifest(run: _Run, with_lists: bool) -> DataFrame:
@@ -224,10 +236,14 @@ def _run(
               "added": json.dumps(list(added))}
     _start(spark, out, overwrite, params)
     run = _Run(spark, out, overwrite, progress)
-    numbered = response.numbered_response(inp.experiments, inp.order, metrics)
-    _write_response(run, numbered, metrics)
+    keys = response.response_keys(inp.experiments, metrics)
+    if with_lists:
+        keys = keys.checkpoint(eager=True)  # far fewer than experiments rows; the lists and their splits need them as well
+    numbered = response.numbered_keys(keys, inp.order, metrics)
+    steps = [lambda: _write_response(run, numbered, metrics)]
     if with_lists:
-        _write_lists(run, inp, numbered, split_type, num_splits, used, ratio)
+        steps.append(lambda: _write_lists(run, inp, keys, numbered, split_type, num_splits, used, ratio))
+    at_once(spark, steps, run.done)
     _write_features(run, inp, report)
     manifest = _manifest(run, with_lists)
     _write_report(run, report, used)

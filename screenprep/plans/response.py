@@ -36,16 +36,12 @@ def check_metrics(metrics: Sequence[str]) -> None:
         raise ValueError(f"unknown metrics {unknown}; expected some of {', '.join(METRICS)}")
 
 
-def numbered_response(experiments: DataFrame, order: DatasetOrder, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Internal response frame: row_id, dataset, numeric sample id, drug id, time, study, metrics.
+def response_keys(experiments: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """One row per (dataset, experiment key) of ``experiments``, with its metrics and whether any is ``listed``.
 
     One aggregation (combined map-side) pivots the metrics: each metric column
-    is the mean of the key's non-null values of exactly that metric name.  Keys
-    with no listed metric give no row.  Rows are numbered in the order
-    (dataset precedence, sample, drug, time, study), NULLs first.
+    is the mean of the key's non-null values of exactly that metric name.
     """
-    if not order.eligible:
-        raise ValueError("experiments is empty: no dataset has an experiments row")
     metric = F.col("dose_response_metric")
     value = F.col("dose_response_value")
     keyed = experiments.select(
@@ -57,20 +53,31 @@ def numbered_response(experiments: DataFrame, order: DatasetOrder, metrics: Sequ
         "dose_response_metric",
         "dose_response_value",
     )
-    wide = (
-        keyed.groupBy("dataset", *EXPERIMENT_KEY)
-        .agg(
-            F.max(metric.isin(list(metrics)).cast("int")).alias("_listed"),
-            *[F.avg(F.when(metric == F.lit(m), value)).alias(m) for m in metrics],
-        )
-        .where(F.col("_listed") == 1)
-        .drop("_listed")
-        .withColumn("_rank", order.rank("dataset"))
+    return keyed.groupBy("dataset", *EXPERIMENT_KEY).agg(
+        F.max(metric.isin(list(metrics)).cast("int")).alias("listed"),
+        *[F.avg(F.when(metric == F.lit(m), value)).alias(m) for m in metrics],
     )
+
+
+def numbered_keys(keys: DataFrame, order: DatasetOrder, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Internal response frame: row_id, dataset, numeric sample id, drug id, time, study, metrics.
+
+    ``keys`` are those of ``response_keys``; keys with no listed metric give no
+    row.  Rows are numbered in the order (dataset precedence, sample, drug,
+    time, study), NULLs first.
+    """
+    if not order.eligible:
+        raise ValueError("experiments is empty: no dataset has an experiments row")
+    wide = keys.where(F.col("listed") == 1).drop("listed").withColumn("_rank", order.rank("dataset"))
     numbered = dense_row_ids(wide, ["_rank", *EXPERIMENT_KEY], "row_id")
     return numbered.select("row_id", "dataset", *EXPERIMENT_KEY, *metrics)
 
 
+def numbered_response(experiments: DataFrame, order: DatasetOrder, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The response frame of ``numbered_keys``, straight from the experiments."""
+    return numbered_keys(response_keys(experiments, metrics), order, metrics)
+
+
 def response_output(numbered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Public layout: labelled samples and the drug id as ``improve_chem_id``."""
     return numbered.select(

@@ -10,9 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a local session configured like the cluster jobs expect."""
@@ -58,3 +64,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/screenprep-{name}-{uuid.uuid4().hex}"
+
+
+def at_once(spark: SparkSession, steps: Sequence[Callable[[], Result]], then: Callable[[Result], object] = lambda result: None) -> None:
+    """Run independent steps side by side, so that the jobs of one use the cores that another leaves idle.
+
+    ``then`` gets their results in the given order.  A failure is raised only
+    when no step is running any more, so nothing is written afterwards.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            then(running.result())

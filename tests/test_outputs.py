@@ -188,3 +188,19 @@ def test_tables_lacking_columns_are_reported_or_fail_before_writing(spark, tmp_p
     with pytest.raises(ValueError, match="entrez_id"):
         export_features(spark, root, out, overwrite=True)
     assert _tree(out) == before
+
+
+def test_experiments_are_summed_up_once_for_response_and_lists(spark, tables, tmp_path):
+    from screenprep.plans import prepare
+
+    seen = []
+    def counted(experiments, metrics):
+        seen.append(metrics)
+        return response_keys(experiments, metrics)
+
+    response_keys = prepare.response.response_keys
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(prepare.response, "response_keys", counted)
+        patched.setattr(prepare.response, "row_lists", lambda numbered, keys, f=prepare.response.row_lists: seen.append("listed" in keys.columns) or f(numbered, keys))
+        process_all(spark, tables, str(tmp_path / "once"), num_splits=1, seeds=[1])
+    assert seen == [prepare.METRICS, True]
