@@ -287,18 +287,19 @@ def prepare_from_folders(spark: SparkSession, root: str, out: str, **options) ->
 
     ``root`` holds ``dataset_catalog`` and a folder per dataset.  Returns a row
     per catalog dataset and table: ``status`` is 'absent' (no file), 'unused'
-    (genes outside the first dataset, tables of a dataset without experiments),
+    (genes after the first dataset that ships them, tables of a dataset without experiments),
     'skipped' (``missing_columns`` names what it lacks) or 'used'; ``rows``
     counts the rows of a used file.  ``options`` are those of ``process_all``.
     """
     inp = process_all(spark, root, out, **options).inputs
-    found = []
-    for at, dataset in enumerate(inp.catalog_names):
+    found, annotated = [], False
+    for dataset in inp.catalog_names:
         for kind in DATASET_TABLES:
             table = read_dataset_table(spark, inp.root, dataset, kind)
             missing = [] if table is None else missing_columns(table, kind)
-            wanted = at == 0 if kind == "genes" else kind == "experiments" or dataset in inp.order.eligible
+            wanted = not annotated if kind == "genes" else kind == "experiments" or dataset in inp.order.eligible
             status = "absent" if table is None else "unused" if not wanted else "skipped" if missing else "used"
+            annotated |= kind == "genes" and table is not None
             found.append((dataset, kind, status, ", ".join(missing) if status == "skipped" else None, table if status == "used" else None))
     # One small aggregate per used file, all in one job.
     rows = [table.agg(F.count("*").alias("rows")).select(F.lit(d).alias("dataset"), F.lit(k).alias("table_name"), "rows") for d, k, _, _, table in found if table is not None]

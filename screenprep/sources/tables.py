@@ -230,7 +230,8 @@ def read_raw(
 
     In the per-dataset layout a dataset whose file lacks required columns is
     skipped and reported; the others are combined by column name.  Genes are
-    those of the first dataset alone, and columns missing there are an error.
+    those of the first dataset that ships them alone, and columns missing there
+    are an error.
     """
     root = root.rstrip("/")
     df = _read_any(spark, f"{root}/{kind}")
@@ -239,7 +240,7 @@ def read_raw(
     if not datasets:
         return None
     frames = []
-    for name in datasets[:1] if kind == "genes" else datasets:
+    for name in datasets:
         part = read_dataset_table(spark, root, name, kind)
         if part is None:
             continue
@@ -254,6 +255,8 @@ def read_raw(
                 log.warning(message)
             continue
         frames.append(part)
+        if kind == "genes":
+            break
     if not frames:
         return None
     out = frames[0]
