@@ -6,12 +6,14 @@ numbers, however often its wells are repeated.  Many experiments are fitted at
 once on whole arrays, doses first, so that sums over doses add up long rows.
 For a given slope and midpoint the best plateau has a closed form, so two
 parameters remain: a grid over both finds every valley of the error, and damped
-Gauss-Newton steps go down the deepest ones, each until it gains nothing more.
+Newton steps go down the deepest ones, each until it gains nothing more or can't
+reach the depth of another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,95 +31,151 @@ LEAST_DOSES = 4
 SLOPES = (0.1, 10.0)
 BEYOND = 100.0  # how far the midpoint may lie outside the doses, as a factor
 GRID_SLOPES = 13
-GRID_STEP = 0.2  # largest distance of midpoints on the grid, in natural logarithms of the dose
+GRID_STEP = 0.1  # distance of midpoints on the grid for the steepest curves, in natural logarithms of the dose
+FLAT_STEPS = 20  # the same for the flattest ones, in such steps
 VALLEYS = 6
-STEPS = 25
+STEPS = 40
 GAIN = 1e-14  # share of its error that a step must promise, or the valley's floor is reached
 LEAST_GAIN = 1e-18  # the same as a squared error, for curves without any
+REACH = 10  # a valley is left when so many times its last gain wouldn't bring it down to another's error
+SURE_STEPS = 2  # steps taken in every valley before that
 AT_ONCE = 1 << 15  # grid points worked on at a time; they should fit into a processor's cache
 FITS = 1024  # experiments fitted at a time
 
 
-def _depth(n: np.ndarray, lack: np.ndarray, fallen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How far the best curve of the given shape falls below 1, whether that is inside its bounds, and the shape's square."""
-    weighted = n * fallen
-    norm = (weighted * fallen).sum(0)
-    depth = (weighted * lack).sum(0) / np.where(norm > 0, norm, 1)
-    return np.clip(depth, 0, 1), (depth > 0) & (depth < 1), norm
+def _grid(steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Midpoints above the lowest one and logarithms of slopes, over ``steps`` of ``GRID_STEP``, and the neighbours of every point, earlier ones first.
+
+    A curve changes along its midpoint as fast as it is steep, so flatter ones need fewer midpoints.
+    """
+    slopes = np.linspace(*np.log(SLOPES), GRID_SLOPES)
+    apart = [GRID_STEP * min(SLOPES[1] / slope, FLAT_STEPS) for slope in np.exp(slopes)]
+    counts = [int(np.ceil(steps * GRID_STEP / d)) + 1 for d in apart]
+    first = np.cumsum([0, *counts])
+    mids = np.concatenate([d * np.arange(k) for d, k in zip(apart, counts)])
+    column = np.repeat(np.arange(GRID_SLOPES), counts)
+    beside = []
+    for side, along in ((-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)):
+        other = np.clip(column + side, 0, GRID_SLOPES - 1)
+        at = np.rint(mids / np.array(apart)[other]).astype(int) + along
+        exists = (other == column + side) & (at >= 0) & (at < np.array(counts)[other])
+        beside.append(np.where(exists, first[other] + at, len(mids)))
+    return mids, slopes[column], np.stack(beside)
 
 
 def _grid_errors(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, mids: np.ndarray, log_slopes: np.ndarray) -> np.ndarray:
-    """Squared error at the best plateau by midpoint, slope and experiment."""
-    norm, along, term = np.zeros((3, len(mids), len(log_slopes), mids.shape[1]))
-    slopes, centre = np.exp(log_slopes)[:, None], (mids[0] + mids[-1]) / 2
-    narrow = (mids[-1] - mids[0]).max() * slopes.max() < 1400  # so that neither factor overflows, nor their product
-    rise = np.exp((mids - centre)[:, None] * slopes) if narrow else None
-    wide = lambda x: np.tile(x[:, None], (1, len(slopes), 1))  # longer rows to multiply by
-    for x, count, weight in zip(log_dose, wide(n), wide(n * lack)):
-        fallen = rise * np.exp((centre - x) * slopes) if narrow else np.exp(np.minimum((mids - x)[:, None] * slopes, 500))
+    """Squared error at the best plateau by grid point and experiment, less the error of no fall at all, in units of each experiment.
+
+    It only tells where to start, so single precision will do; the units keep all numbers within its range.
+    """
+    single = lambda x: x.astype(np.float32)
+    size, share, slopes = np.maximum(np.abs(lack).max(0), 1), n / n.max(0), single(np.exp(log_slopes)[:, None])
+    mids, log_dose, weights, shares = single(mids[:, None]), single(log_dose), single(share * (lack / size)), single(share)
+    norm, along, fallen, term = np.zeros((4, len(mids), log_dose.shape[1]), np.float32)
+    for x, weight, share in zip(log_dose, weights, shares):
+        np.multiply(np.subtract(mids, x, out=fallen), slopes, out=fallen)
+        np.exp(np.minimum(fallen, 80, out=fallen), out=fallen)
         fallen += 1
         np.reciprocal(fallen, out=fallen)
         along += np.multiply(fallen, weight, out=term)
         fallen *= fallen
-        norm += np.multiply(fallen, count, out=term)
-    depth = np.clip(along / np.where(norm > 0, norm, 1), 0, 1)
-    return (n * lack**2).sum(0) - depth * (2 * along - depth * norm)
-
-
-def _valleys(error: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lowest grid points (midpoint, slope) of each experiment that no neighbour lies below, and which of them exist."""
-    rows, columns, experiments = error.shape
-    around = np.pad(error, ((1, 1), (1, 1), (0, 0)), constant_values=np.inf)
-    around = np.minimum(np.minimum(around[:-2], around[1:-1]), around[2:])
-    around = np.minimum(np.minimum(around[:, :-2], around[:, 1:-1]), around[:, 2:])
-    flat = np.where(error <= around, error, np.inf).reshape(-1, experiments).T
+        norm += np.multiply(fallen, share, out=term)
+    depth = np.clip(along / np.maximum(norm, np.float32(1e-30)), 0, single(1 / size))
+    return depth * (depth * norm - 2 * along)
+
+
+def _valleys(error: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest grid points of each experiment that no neighbour lies below, and which of them exist; of equal neighbours the first counts."""
+    bordered = np.concatenate([error, np.full((1, error.shape[1]), np.inf, error.dtype)])
+    before, after = (reduce(np.minimum, (bordered[points] for points in half)) for half in np.split(beside, 2))
+    flat = np.where((error < before) & (error <= after), error, np.inf).T
     lowest = np.argpartition(flat, VALLEYS, axis=1)[:, :VALLEYS]
-    return *np.unravel_index(lowest.T, (rows, columns)), np.isfinite(np.take_along_axis(flat, lowest, 1)).T
+    return lowest.T, np.isfinite(np.take_along_axis(flat, lowest, 1)).T
+
 
+def _fallen(log_dose: np.ndarray, log_mid: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much of its way down the curve has fallen at every dose, and how far that dose is from the midpoint, in units of the slope."""
+    ahead = slope * (log_dose - log_mid)
+    return 1 / (1 + np.exp(np.minimum(-ahead, 500))), ahead
 
-def _descend(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, at: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where Gauss-Newton steps lead from every start ``at`` (midpoint, slope), the curve's depth there and its error."""
 
-    def shape(at, log_dose, n, lack):
-        slope = np.exp(at[1])
-        ahead = slope * (log_dose - at[0])
-        fallen = 1 / (1 + np.exp(np.minimum(-ahead, 500)))
-        depth, free, norm = _depth(n, lack, fallen)
-        return slope, ahead, fallen, depth, free, norm, depth * fallen - lack
+def _sums(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums over the doses of all products that a step needs.
 
-    squared = lambda n, residual: (n * residual**2).sum(0)
-    ended, depths, errors = at.copy(), np.empty(at.shape[1]), np.empty(at.shape[1])
+    These are the fall with itself and ``lack``, its change by midpoint and by
+    slope with both, the changes with each other, and the residual with the
+    second changes.
+    """
+    slope = np.exp(at[1])
+    fallen, ahead = _fallen(log_dose, at[0], slope)
+    dot = lambda x, y: np.einsum("ij,ij->j", x, y)
+    weighted = n * fallen
+    norm, along = dot(weighted, fallen), dot(weighted, lack)
+    by_mid = fallen * (1 - fallen)
+    bend = n * (_depth(norm, along) * fallen - lack) * by_mid * (1 - 2 * fallen)
+    by_slope = ahead * by_mid
+    by_mid *= -slope
+    m, s, turn = n * by_mid, n * by_slope, bend * ahead
+    return np.stack([
+        norm, along, dot(m, fallen), dot(m, lack), dot(s, fallen), dot(s, lack), dot(m, by_mid), dot(m, by_slope), dot(s, by_slope),
+        slope**2 * bend.sum(0), -slope * turn.sum(0), dot(turn, ahead),
+    ])
+
+
+def _depth(norm: np.ndarray, along: np.ndarray) -> np.ndarray:
+    """How far the best curve of a given shape falls below 1."""
+    return np.clip(along / np.where(norm > 0, norm, 1), 0, 1)
+
+
+def _descend(
+    log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, at: np.ndarray, least: np.ndarray, most: np.ndarray, of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where Newton steps, or Gauss-Newton steps where the error isn't convex, lead from every start ``at`` (midpoint, slope) of the experiments ``of``, and the error there."""
+    flat = np.einsum("ij,ij,ij->j", n, lack, lack)
+    under = lambda sums: _depth(*sums[:2]) * (_depth(*sums[:2]) * sums[0] - 2 * sums[1])
+    ended, errors, lowest = at.copy(), np.empty(at.shape[1]), np.full(of.max(initial=0) + 1, np.inf)
     open_, damping = np.arange(at.shape[1]), np.full(at.shape[1], 1e-2)
-    now = shape(at, log_dose, n, lack)
-    error = squared(n, now[-1])
-    for _ in range(STEPS):
-        slope, ahead, fallen, depth, free, norm, residual = now
-        bend = fallen * (1 - fallen)
-        slants = []
-        for change in (-slope * bend, ahead * bend):
-            shift = np.where(free, (n * change * (lack - 2 * depth * fallen)).sum(0) / np.where(norm > 0, norm, 1), 0)
-            slants.append(shift * fallen + depth * change)
-        downhill = -np.stack([(n * s * residual).sum(0) for s in slants])
+    sums = _sums(log_dose, n, lack, at)
+    error = flat + under(sums)
+    for taken in range(STEPS):
+        norm, along, *slants, aa, ab, bb, bend_a, bend_ab, bend_b = sums
+        depth = _depth(norm, along)
+        free, norm = (depth > 0) & (depth < 1), np.where(norm > 0, norm, 1)
+        # The plateau shifts along with midpoint and slope.
+        shifts = [np.where(free, (with_lack - 2 * depth * with_fall) / norm, 0) for with_fall, with_lack in (slants[:2], slants[2:])]
+        downhill = np.stack([
+            shift * (along - depth * norm) + depth * (with_lack - depth * with_fall) for shift, (with_fall, with_lack) in zip(shifts, (slants[:2], slants[2:]))
+        ])
+        (p, q), fall_a, fall_b = shifts, depth * slants[0], depth * slants[2]
+        aa, ab, bb = depth**2 * aa, depth**2 * ab, depth**2 * bb
+        gauss = np.stack([p * p * norm + 2 * p * fall_a + aa, p * q * norm + p * fall_b + q * fall_a + ab, q * q * norm + 2 * q * fall_b + bb])
+        exact = np.stack([
+            aa + depth * bend_a - p * p * norm, ab + depth * (bend_ab + fall_a - slants[1]) - p * q * norm, bb + depth * (bend_b + fall_b - slants[3]) - q * q * norm
+        ])
+        convex = (exact[0] > 0) & (exact[2] > 0) & (exact[0] * exact[2] > exact[1] ** 2)
+        a, b, c = np.where(convex, exact, gauss)
         held = ((at <= least) & (downhill < 0)) | ((at >= most) & (downhill > 0))
-        slants, downhill = [np.where(h, 0, s) for h, s in zip(held, slants)], np.where(held, 0, downhill)
-        a, b, c = ((n * slants[i] * slants[j]).sum(0) for i, j in ((0, 0), (0, 1), (1, 1)))
+        downhill = np.where(held, 0, downhill)
+        a, b, c = np.where(held[0], 0, a), np.where(held.any(0), 0, b), np.where(held[1], 0, c)
         a, c = a * (1 + damping) + 1e-15, c * (1 + damping) + 1e-15
         step = np.stack([c * downhill[0] - b * downhill[1], a * downhill[1] - b * downhill[0]]) / (a * c - b * b)
-        there = np.clip(at + np.clip(step, -1, 1), least, most)
-        other = shape(there, log_dose, n, lack)
-        there_error = squared(n, other[-1])
+        reach = np.stack([np.maximum(1, 2 / np.exp(at[1])), np.ones(len(open_))])
+        there = np.clip(at + np.clip(step, -reach, reach), least, most)
+        other = _sums(log_dose, n, lack, there)
+        there_error = flat + under(other)
         better = there_error < error
-        at, error = np.where(better, there, at), np.where(better, there_error, error)
-        now = [np.where(better, new, old) for new, old in zip(other, now)]
+        at, error, sums = np.where(better, there, at), np.where(better, there_error, error), np.where(better, other, sums)
         damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-9, 1e9)
-        ended[:, open_], depths[open_], errors[open_] = at, now[3], error
-        go = (step * downhill).sum(0) > GAIN * error + LEAST_GAIN
+        ended[:, open_], errors[open_] = at, error
+        gain = (step * downhill).sum(0)
+        np.minimum.at(lowest, of, error)
+        beaten = better & (error - REACH * gain > lowest[of]) & (taken >= SURE_STEPS)
+        go = (gain > GAIN * error + LEAST_GAIN) & ~beaten
         if not go.any():
             break
-        open_, damping, error = open_[go], damping[go], error[go]
-        at, least, most, log_dose, n, lack = (x[:, go] for x in (at, least, most, log_dose, n, lack))
-        now = [x[..., go] for x in now]
-    return ended, depths, errors
+        open_, damping, error, flat, of = (x[go] for x in (open_, damping, error, flat, of))
+        at, least, most, log_dose, n, lack, sums = (x[:, go] for x in (at, least, most, log_dose, n, lack, sums))
+    return ended, errors
 
 
 def fit_curves(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -128,35 +186,43 @@ def fit_curves(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray) -> tuple[n
     """
     log_dose, n, lack = (np.ascontiguousarray(x.T) for x in (log_dose, n, 1 - mean))
     low, high = log_dose.min(0) - np.log(BEYOND), log_dose.max(0) + np.log(BEYOND)
-    mids = np.linspace(low, high, int(np.ceil((high - low).max() / GRID_STEP)) + 1)
-    slopes = np.linspace(*np.log(SLOPES), GRID_SLOPES)
+    mids, slopes, beside = _grid(int(np.ceil((high - low).max() / GRID_STEP)))
     starts, real = np.empty((2, VALLEYS, len(low))), np.empty((VALLEYS, len(low)), bool)
-    each = max(1, AT_ONCE // (len(mids) * GRID_SLOPES))
+    each = max(1, AT_ONCE // len(mids))
     for part in (slice(k, k + each) for k in range(0, len(low), each)):
-        mid, slope, real[:, part] = _valleys(_grid_errors(log_dose[:, part], n[:, part], lack[:, part], mids[:, part], slopes))
-        starts[:, :, part] = np.take_along_axis(mids[:, part], mid, 0), slopes[slope]
+        error = _grid_errors(log_dose[:, part] - low[part], n[:, part], lack[:, part], mids, slopes)
+        lowest, real[:, part] = _valleys(error, beside)
+        starts[:, :, part] = np.minimum(low[part] + mids[lowest], high[part]), slopes[lowest]
 
     of = np.nonzero(real)[1]  # the experiment of every start
     bounds = (np.stack([end[of], np.full(len(of), np.log(slope))]) for end, slope in zip((low, high), SLOPES))
-    found = np.full((4, *real.shape), np.inf)
-    at, found[2, real], found[3, real] = _descend(log_dose[:, of], n[:, of], lack[:, of], starts[:, real], *bounds)
-    found[:2, real] = at
-    log_mid, log_slope, depth, error = found[:, found[3].argmin(0), np.arange(len(low))]
-    return 1 - depth, np.exp(log_slope), log_mid, error
+    found = np.full((3, *real.shape), np.inf)
+    found[:2, real], found[2, real] = _descend(log_dose[:, of], n[:, of], lack[:, of], starts[:, real], *bounds, of)
+    log_mid, log_slope, _ = found[:, found[2].argmin(0), np.arange(len(low))]
+    slope = np.exp(log_slope)
+    fallen, _ = _fallen(log_dose, log_mid, slope)
+    depth = _depth((n * fallen**2).sum(0), (n * fallen * lack).sum(0))
+    return 1 - depth, slope, log_mid, (n * (depth * fallen - lack) ** 2).sum(0)
 
 
 def _fitted(doses: pa.ListArray) -> dict[str, np.ndarray]:
-    """Curve values of experiments given as lists of (log_dose, n, mean); NaN where there are too few doses."""
+    """Curve values of experiments given as lists of (log_dose, n, mean); NaN where there are too few doses.
+
+    ``between`` and ``total`` sum up the squared distances of the means from the
+    curve and from the mean of all wells.
+    """
     sizes = np.asarray(doses.value_lengths())
     first = np.cumsum(sizes) - sizes
-    by_name = dict(zip((f.name for f in doses.type.value_type), map(np.asarray, doses.flatten().flatten())))
-    found = np.full((4, len(doses)), np.nan)
+    values = np.stack([np.asarray(c) for c in doses.flatten().flatten()])
+    found = np.full((5, len(doses)), np.nan)
     for size in np.unique(sizes[sizes >= LEAST_DOSES]):
         rows = np.flatnonzero(sizes == size)
         for part in np.split(rows, range(FITS, len(rows), FITS)):
-            at = first[part, None] + np.arange(size)
-            found[:, part] = fit_curves(*(by_name[c][at] for c in ("log_dose", "n", "mean")))
-    return dict(zip(("fit_einf", "fit_hs", "log_mid", "between"), found))
+            own = values[:, first[part, None] + np.arange(size)]
+            log_dose, n, mean = np.take_along_axis(own, own[:1].argsort(2), 2)  # so that sums don't depend on the order of arrival
+            centre = (n * mean).sum(1, keepdims=True) / n.sum(1, keepdims=True)
+            found[:, part] = *fit_curves(log_dose, n, mean), (n * (mean - centre) ** 2).sum(1)
+    return dict(zip(("fit_einf", "fit_hs", "log_mid", "between", "total"), found))
 
 
 def mean_height(einf: Column, hs: Column, ec50: Column, low: Column, high: Column) -> Column:
@@ -187,25 +253,23 @@ def refitted_curves(wells: DataFrame) -> DataFrame:
     each = spread.groupBy(*CURVE_KEY).agg(
         F.sum("n").alias("wells"), F.count("dose").alias("doses"), F.min("dose").alias("low_um"), F.max("dose").alias("high_um"),
         F.sum("within").alias("within"), (F.min("least") != F.max("most")).alias("varied"),
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("centre"), F.sort_array(F.collect_list(dose)).alias("by_dose"),
+        F.collect_list(dose).alias("by_dose"),
     )
 
     def fit(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            found = _fitted(batch["by_dose"])
+            found, kept = _fitted(batch["by_dose"]), batch.drop_columns(["by_dose"])
             columns = [pa.array(c, from_pandas=True) for c in found.values()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *found])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*kept.schema.names, *found])
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in each.schema.fields)
-    fitted = each.mapInArrow(fit, f"{schema}, fit_einf double, fit_hs double, log_mid double, between double")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in each.drop("by_dose").schema.fields)
+    fitted = each.mapInArrow(fit, f"{schema}, fit_einf double, fit_hs double, log_mid double, between double, total double")
     ends = F.col("low_um"), F.col("high_um")
     sse, ec50 = F.col("between") + F.col("within"), F.exp("log_mid")
-    square = lambda x: x * x
-    total = F.aggregate("by_dose", F.lit(0.0), lambda s, d: s + d["n"] * square(d["mean"] - F.col("centre"))) + F.col("within")
     return fitted.select(
         *CURVE_KEY, "wells", "doses", "fit_einf", "fit_hs", ec50.alias("ec50_um"), sse.alias("sse"),
         mean_height(F.col("fit_einf"), F.col("fit_hs"), ec50, *ends).alias("fit_auc"),
-        F.when(F.col("varied"), 1 - sse / total).alias("fit_r2"), "low_um", "high_um",
+        F.when(F.col("varied"), 1 - sse / (F.col("total") + F.col("within"))).alias("fit_r2"), "low_um", "high_um",
     )
 
 

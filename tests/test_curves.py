@@ -49,6 +49,20 @@ def test_curves_come_close_to_the_least_error(spark, scratch):
         assert r.fit_r2 == pytest.approx(1 - r.sse / sum((v - mean) ** 2 for _, v in own), abs=1e-6)
 
 
+# Made up for the test: doses at uneven distances, for which a search easily ends above the least error.
+UNEVEN = [(9.1, 0.88), (19.3, 0.82), (20.2, 0.85), (22.7, 0.63), (76.3, 0.46)]
+
+
+def test_shipped_fits_are_checked_against_the_least_error(spark, scratch):
+    root = tb.new_root(scratch)
+    tb.write_table(spark, root, "dose_wells", [well(*w) for w in UNEVEN])
+    tb.write_table(spark, root, "dataset_catalog", tb.catalog("a"))
+    tb.write_table(spark, root, "experiments", [tb.experiment("a", 1, "A", "fit_r2", 0.5)])
+    rows = jobs.shipped_fit_check(spark, root).where("metric = 'fit_r2' and has_wells").collect()
+    viability = np.array([v for _, v in UNEVEN])
+    assert (1 - rows[0].refit_value) * ((viability - viability.mean()) ** 2).sum() <= 1.01 * least_error(UNEVEN) + 1e-6
+
+
 def test_unusable_wells_and_few_doses(spark, scratch):
     nan, inf = float("nan"), float("inf")
     rows = [well(1.0, 0.5), well(1.0, 0.5), well(2.0, nan), well(None, 0.5), well(0.0, 0.5), well(-1.0, 0.5), well(inf, 0.5), well(3.0, inf), well(4.0, 0.4)]
