@@ -99,6 +99,15 @@ def test_common_range_spans_what_all_datasets_tested(spark, scratch):
         assert (found[dataset, "B"].common_auc, found[dataset, "B"].extrapolated) == (None, None)
 
 
+def test_common_range_is_taken_under_the_curve_of_least_error(spark, scratch):
+    root = tb.new_root(scratch)
+    tb.write_table(spark, root, "dose_wells", [well(*w) for w in UNEVEN])
+    r = jobs.common_dose_range_auc(spark, root).first()
+    assert sum((v - height(x, r.fit_einf, r.fit_hs, r.ec50_um)) ** 2 for x, v in UNEVEN) <= 1.01 * least_error(UNEVEN) + 1e-6
+    grid = np.geomspace(r.common_low_um, r.common_high_um, 100_001)
+    assert r.common_auc == pytest.approx(height(grid, r.fit_einf, r.fit_hs, r.ec50_um).mean(), abs=1e-4)
+
+
 def test_shipped_fits_stand_beside_refitted_ones(spark, scratch):
     root = tb.new_root(scratch)
     tb.write_table(spark, root, "dose_wells", [well(x, height(x, 0.2, 1.0, 1.0), time=None) for x in (0.01, 0.1, 1.0, 10.0, 100.0)] + [well(1.0, 0.5, sample=2)])
