@@ -13,7 +13,6 @@ reach the depth of another.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,64 +32,79 @@ BEYOND = 100.0  # how far the midpoint may lie outside the doses, as a factor
 GRID_SLOPES = 13
 GRID_STEP = 0.1  # distance of midpoints on the grid for the steepest curves, in natural logarithms of the dose
 FLAT_STEPS = 20  # the same for the flattest ones, in such steps
+MARK_STEP = 0.025  # distance of the doses at which the grid's curves are worked out, in natural logarithms
 VALLEYS = 6
 STEPS = 40
 GAIN = 1e-14  # share of its error that a step must promise, or the valley's floor is reached
 LEAST_GAIN = 1e-18  # the same as a squared error, for curves without any
 REACH = 10  # a valley is left when so many times its last gain wouldn't bring it down to another's error
 SURE_STEPS = 2  # steps taken in every valley before that
-AT_ONCE = 1 << 15  # grid points worked on at a time; they should fit into a processor's cache
-FITS = 1024  # experiments fitted at a time
+AT_ONCE = 1 << 17  # grid points worked on at a time; they should fit into a processor's cache
+DOSES = 1 << 16  # doses of experiments fitted at a time
 
 
 def _grid(steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Midpoints above the lowest one and logarithms of slopes, over ``steps`` of ``GRID_STEP``, and the neighbours of every point, earlier ones first.
+    """Midpoints above the lowest one and logarithms of slopes, over ``steps`` of ``GRID_STEP``, and the nearest points of both slopes beside each.
 
     A curve changes along its midpoint as fast as it is steep, so flatter ones need fewer midpoints.
+    Each slope's midpoints follow one another, with a NaN before the first and after the last.
     """
     slopes = np.linspace(*np.log(SLOPES), GRID_SLOPES)
-    apart = [GRID_STEP * min(SLOPES[1] / slope, FLAT_STEPS) for slope in np.exp(slopes)]
-    counts = [int(np.ceil(steps * GRID_STEP / d)) + 1 for d in apart]
-    first = np.cumsum([0, *counts])
-    mids = np.concatenate([d * np.arange(k) for d, k in zip(apart, counts)])
-    column = np.repeat(np.arange(GRID_SLOPES), counts)
+    apart = GRID_STEP * np.minimum(SLOPES[1] / np.exp(slopes), FLAT_STEPS)
+    counts = np.ceil(steps * GRID_STEP / apart).astype(int) + 1
+    first = np.cumsum([1, *counts + 1])
+    mids = np.concatenate([[np.nan], *(np.append(d * np.arange(k), np.nan) for d, k in zip(apart, counts))])
+    column = np.append(0, np.repeat(np.arange(GRID_SLOPES), counts + 1))
     beside = []
-    for side, along in ((-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)):
-        other = np.clip(column + side, 0, GRID_SLOPES - 1)
-        at = np.rint(mids / np.array(apart)[other]).astype(int) + along
-        exists = (other == column + side) & (at >= 0) & (at < np.array(counts)[other])
-        beside.append(np.where(exists, first[other] + at, len(mids)))
+    for other in (column - 1, column + 1):
+        exists = (other >= 0) & (other < GRID_SLOPES) & ~np.isnan(mids)
+        other = np.where(exists, other, 0)
+        nearest = np.minimum(np.rint(np.nan_to_num(mids) / apart[other]).astype(int), counts[other] - 1)
+        beside.append(np.where(exists, first[other] + nearest, len(mids)))
     return mids, slopes[column], np.stack(beside)
 
 
-def _grid_errors(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, mids: np.ndarray, log_slopes: np.ndarray) -> np.ndarray:
-    """Squared error at the best plateau by grid point and experiment, less the error of no fall at all, in units of each experiment.
+def _grid_errors(above: np.ndarray, n: np.ndarray, lack: np.ndarray, mids: np.ndarray, log_slopes: np.ndarray) -> np.ndarray:
+    """Squared error at the best plateau by grid point and experiment, less the error of no fall at all, in units of each experiment; infinite where ``mids`` is NaN.
 
-    It only tells where to start, so single precision will do; the units keep all numbers within its range.
+    It only tells where to start, so single precision will do, and curves are
+    taken as straight between marks ``MARK_STEP`` apart.  Every dose (``above``
+    the lowest midpoint) gives its weight to the marks on both sides, and sums
+    over doses become matrix products, whatever doses the experiments have.
     """
-    single = lambda x: x.astype(np.float32)
-    size, share, slopes = np.maximum(np.abs(lack).max(0), 1), n / n.max(0), single(np.exp(log_slopes)[:, None])
-    mids, log_dose, weights, shares = single(mids[:, None]), single(log_dose), single(share * (lack / size)), single(share)
-    norm, along, fallen, term = np.zeros((4, len(mids), log_dose.shape[1]), np.float32)
-    for x, weight, share in zip(log_dose, weights, shares):
-        np.multiply(np.subtract(mids, x, out=fallen), slopes, out=fallen)
-        np.exp(np.minimum(fallen, 80, out=fallen), out=fallen)
-        fallen += 1
-        np.reciprocal(fallen, out=fallen)
-        along += np.multiply(fallen, weight, out=term)
-        fallen *= fallen
-        norm += np.multiply(fallen, share, out=term)
-    depth = np.clip(along / np.maximum(norm, np.float32(1e-30)), 0, single(1 / size))
-    return depth * (depth * norm - 2 * along)
+    size, share = np.maximum(np.abs(lack).max(0), 1), n / n.max(0)
+    mark, after = np.divmod(above / MARK_STEP, 1)
+    marks, place = np.unique(np.stack([mark, mark + 1]), return_inverse=True)
+    weights, every = np.zeros((2, len(marks), len(size)), np.float32), np.arange(len(size))
+    for side, part in zip(place.reshape(2, *mark.shape), (1 - after, after)):
+        for at, own, fall in zip(side, part * share, part * share * (lack / size)):
+            weights[0, at, every] += own
+            weights[1, at, every] += fall
+    ahead = np.exp(log_slopes)[:, None] * (np.nan_to_num(mids)[:, None] - MARK_STEP * marks)
+    fallen = 1 / (1 + np.exp(np.minimum(ahead, 80).astype(np.float32)))
+    norm, along = fallen**2 @ weights[0], fallen @ weights[1]
+    depth = along / np.maximum(norm, np.float32(1e-30))
+    np.minimum(np.maximum(depth, 0, out=depth), (1 / size).astype(np.float32), out=depth)
+    norm *= depth
+    along *= 2
+    norm -= along
+    norm *= depth
+    norm[np.isnan(mids)] = np.inf
+    return norm
 
 
 def _valleys(error: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest grid points of each experiment that no neighbour lies below, and which of them exist; of equal neighbours the first counts."""
-    bordered = np.concatenate([error, np.full((1, error.shape[1]), np.inf, error.dtype)])
-    before, after = (reduce(np.minimum, (bordered[points] for points in half)) for half in np.split(beside, 2))
-    flat = np.where((error < before) & (error <= after), error, np.inf).T
-    lowest = np.argpartition(flat, VALLEYS, axis=1)[:, :VALLEYS]
-    return lowest.T, np.isfinite(np.take_along_axis(flat, lowest, 1)).T
+    """Grid points that no neighbour lies below, at most ``VALLEYS`` of each experiment, and the experiment of each; of equal neighbours the first counts."""
+    inner = error[1:-1]
+    three = np.full((len(error) + 1, error.shape[1]), np.inf, error.dtype)  # the lowest of each point and those next to it
+    np.minimum(np.minimum(error[:-2], error[2:]), inner, out=three[1:-2])
+    flatter, steeper = (three[points[1:-1]] for points in beside)
+    lowest = (inner < np.minimum(flatter, error[:-2], out=flatter)) & (inner <= np.minimum(steeper, error[2:], out=steeper))
+    point, of = np.nonzero(lowest)
+    order = np.lexsort((inner[point, of], of))
+    point, of = point[order] + 1, of[order]
+    kept = np.arange(len(of)) - np.searchsorted(of, of) < VALLEYS
+    return point[kept], of[kept]
 
 
 def _fallen(log_dose: np.ndarray, log_mid: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,26 +114,35 @@ def _fallen(log_dose: np.ndarray, log_mid: np.ndarray, slope: np.ndarray) -> tup
 
 
 def _sums(log_dose: np.ndarray, n: np.ndarray, lack: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Sums over the doses of all products that a step needs.
+    """The best depth, what it adds to the error of no fall at all, and sums over the doses of all products that a step needs.
 
-    These are the fall with itself and ``lack``, its change by midpoint and by
-    slope with both, the changes with each other, and the residual with the
+    These are the fall with itself, its change by midpoint and by slope with
+    itself and ``lack``, the changes with each other, and the residual with the
     second changes.
     """
     slope = np.exp(at[1])
     fallen, ahead = _fallen(log_dose, at[0], slope)
     dot = lambda x, y: np.einsum("ij,ij->j", x, y)
+    change = 1 - fallen  # by the distance from the midpoint
+    turn = change - fallen
+    change *= fallen
     weighted = n * fallen
     norm, along = dot(weighted, fallen), dot(weighted, lack)
-    by_mid = fallen * (1 - fallen)
-    bend = n * (_depth(norm, along) * fallen - lack) * by_mid * (1 - 2 * fallen)
-    by_slope = ahead * by_mid
-    by_mid *= -slope
-    m, s, turn = n * by_mid, n * by_slope, bend * ahead
-    return np.stack([
-        norm, along, dot(m, fallen), dot(m, lack), dot(s, fallen), dot(s, lack), dot(m, by_mid), dot(m, by_slope), dot(s, by_slope),
-        slope**2 * bend.sum(0), -slope * turn.sum(0), dot(turn, ahead),
-    ])
+    depth = _depth(norm, along)
+    weighted = np.multiply(n, change, out=weighted)
+    turn *= weighted
+    turn *= depth * fallen - lack
+    change *= weighted
+    by_mid = dot(weighted, fallen), dot(weighted, lack)
+    weighted *= ahead
+    by_slope = dot(weighted, fallen), dot(weighted, lack)
+    aa, ab, bend_a, bend_ab = change.sum(0), dot(change, ahead), turn.sum(0), dot(turn, ahead)
+    change *= ahead
+    turn *= ahead
+    sums = np.stack([depth, depth * (depth * norm - 2 * along), norm, *by_mid, *by_slope, aa, ab, dot(change, ahead), bend_a, bend_ab, dot(turn, ahead)])
+    sums[[3, 4, 8, 11]] *= -slope
+    sums[[7, 10]] *= slope**2
+    return sums
 
 
 def _depth(norm: np.ndarray, along: np.ndarray) -> np.ndarray:
@@ -132,49 +155,51 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where Newton steps, or Gauss-Newton steps where the error isn't convex, lead from every start ``at`` (midpoint, slope) of the experiments ``of``, and the error there."""
     flat = np.einsum("ij,ij,ij->j", n, lack, lack)
-    under = lambda sums: _depth(*sums[:2]) * (_depth(*sums[:2]) * sums[0] - 2 * sums[1])
     ended, errors, lowest = at.copy(), np.empty(at.shape[1]), np.full(of.max(initial=0) + 1, np.inf)
     open_, damping = np.arange(at.shape[1]), np.full(at.shape[1], 1e-2)
     sums = _sums(log_dose, n, lack, at)
-    error = flat + under(sums)
+    error = flat + sums[1]
     for taken in range(STEPS):
-        norm, along, *slants, aa, ab, bb, bend_a, bend_ab, bend_b = sums
-        depth = _depth(norm, along)
-        free, norm = (depth > 0) & (depth < 1), np.where(norm > 0, norm, 1)
-        # The plateau shifts along with midpoint and slope.
-        shifts = [np.where(free, (with_lack - 2 * depth * with_fall) / norm, 0) for with_fall, with_lack in (slants[:2], slants[2:])]
-        downhill = np.stack([
-            shift * (along - depth * norm) + depth * (with_lack - depth * with_fall) for shift, (with_fall, with_lack) in zip(shifts, (slants[:2], slants[2:]))
-        ])
-        (p, q), fall_a, fall_b = shifts, depth * slants[0], depth * slants[2]
-        aa, ab, bb = depth**2 * aa, depth**2 * ab, depth**2 * bb
-        gauss = np.stack([p * p * norm + 2 * p * fall_a + aa, p * q * norm + p * fall_b + q * fall_a + ab, q * q * norm + 2 * q * fall_b + bb])
-        exact = np.stack([
-            aa + depth * bend_a - p * p * norm, ab + depth * (bend_ab + fall_a - slants[1]) - p * q * norm, bb + depth * (bend_b + fall_b - slants[3]) - q * q * norm
-        ])
-        convex = (exact[0] > 0) & (exact[2] > 0) & (exact[0] * exact[2] > exact[1] ** 2)
-        a, b, c = np.where(convex, exact, gauss)
+        depth, _, norm, fall_a, lack_a, fall_b, lack_b, aa, ab, bb, bend_a, bend_ab, bend_b = sums
+        fall_a, fall_b, square = depth * fall_a, depth * fall_b, depth**2
+        left_a, left_b = lack_a - fall_a, lack_b - fall_b
+        # The plateau shifts along with midpoint and slope, unless it is held at an end.
+        share = ((depth > 0) & (depth < 1)) / np.where(norm > 0, norm, 1)
+        p, q = share * (left_a - fall_a), share * (left_b - fall_b)
+        aa, ab, bb = square * aa, square * ab, square * bb
+        a = aa + depth * bend_a - p * (left_a - fall_a)
+        b = ab + depth * (bend_ab - left_a) - p * (left_b - fall_b)
+        c = bb + depth * (bend_b - left_b) - q * (left_b - fall_b)
+        bent = np.flatnonzero(~((a > 0) & (c > 0) & (a * c > b * b)))
+        a[bent], b[bent], c[bent] = (x[bent] for x in (aa + p * lack_a, ab + p * left_b + q * fall_a, bb + q * lack_b))
+        downhill = np.stack([depth * left_a, depth * left_b])
         held = ((at <= least) & (downhill < 0)) | ((at >= most) & (downhill > 0))
-        downhill = np.where(held, 0, downhill)
-        a, b, c = np.where(held[0], 0, a), np.where(held.any(0), 0, b), np.where(held[1], 0, c)
+        downhill[held] = 0
+        a[held[0]], b[held[0] | held[1]], c[held[1]] = 0, 0, 0
         a, c = a * (1 + damping) + 1e-15, c * (1 + damping) + 1e-15
         step = np.stack([c * downhill[0] - b * downhill[1], a * downhill[1] - b * downhill[0]]) / (a * c - b * b)
-        reach = np.stack([np.maximum(1, 2 / np.exp(at[1])), np.ones(len(open_))])
-        there = np.clip(at + np.clip(step, -reach, reach), least, most)
+        gain = step[0] * downhill[0] + step[1] * downhill[1]
+        reach = np.maximum(1, 2 / np.exp(at[1])), 1
+        there = np.stack([at[k] + np.minimum(np.maximum(step[k], -reach[k]), reach[k]) for k in (0, 1)])
+        there = np.minimum(np.maximum(there, least), most)
         other = _sums(log_dose, n, lack, there)
-        there_error = flat + under(other)
+        there_error = flat + other[1]
         better = there_error < error
-        at, error, sums = np.where(better, there, at), np.where(better, there_error, error), np.where(better, other, sums)
-        damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-9, 1e9)
-        ended[:, open_], errors[open_] = at, error
-        gain = (step * downhill).sum(0)
+        for now, then in ((at, there), (error, there_error), (sums, other)):
+            np.copyto(now, then, where=better)
+        damping = np.minimum(np.maximum(damping * np.where(better, 0.2, 4), 1e-9), 1e9)
         np.minimum.at(lowest, of, error)
         beaten = better & (error - REACH * gain > lowest[of]) & (taken >= SURE_STEPS)
         go = (gain > GAIN * error + LEAST_GAIN) & ~beaten
-        if not go.any():
-            break
-        open_, damping, error, flat, of = (x[go] for x in (open_, damping, error, flat, of))
-        at, least, most, log_dose, n, lack, sums = (x[:, go] for x in (at, least, most, log_dose, n, lack, sums))
+        stay = np.flatnonzero(~go)
+        ended[:, open_[stay]], errors[open_[stay]] = at[:, stay], error[stay]
+        if len(stay) == len(go):
+            return ended, errors
+        if len(stay):
+            go = np.flatnonzero(go)
+            open_, damping, error, flat, of = (x[go] for x in (open_, damping, error, flat, of))
+            at, least, most, log_dose, n, lack, sums = (x.take(go, 1) for x in (at, least, most, log_dose, n, lack, sums))
+    ended[:, open_], errors[open_] = at, error
     return ended, errors
 
 
@@ -187,18 +212,20 @@ def fit_curves(log_dose: np.ndarray, n: np.ndarray, mean: np.ndarray) -> tuple[n
     log_dose, n, lack = (np.ascontiguousarray(x.T) for x in (log_dose, n, 1 - mean))
     low, high = log_dose.min(0) - np.log(BEYOND), log_dose.max(0) + np.log(BEYOND)
     mids, slopes, beside = _grid(int(np.ceil((high - low).max() / GRID_STEP)))
-    starts, real = np.empty((2, VALLEYS, len(low))), np.empty((VALLEYS, len(low)), bool)
-    each = max(1, AT_ONCE // len(mids))
-    for part in (slice(k, k + each) for k in range(0, len(low), each)):
-        error = _grid_errors(log_dose[:, part] - low[part], n[:, part], lack[:, part], mids, slopes)
-        lowest, real[:, part] = _valleys(error, beside)
-        starts[:, :, part] = np.minimum(low[part] + mids[lowest], high[part]), slopes[lowest]
-
-    of = np.nonzero(real)[1]  # the experiment of every start
+    each, found = max(1, AT_ONCE // len(mids)), []
+    for first in range(0, len(low), each):
+        part = slice(first, first + each)
+        point, of = _valleys(_grid_errors(log_dose[:, part] - low[part], n[:, part], lack[:, part], mids, slopes), beside)
+        found.append((point, of + first))
+
+    point, of = map(np.concatenate, zip(*found))  # every start and its experiment
+    starts = np.stack([np.minimum(low[of] + mids[point], high[of]), slopes[point]])
     bounds = (np.stack([end[of], np.full(len(of), np.log(slope))]) for end, slope in zip((low, high), SLOPES))
-    found = np.full((3, *real.shape), np.inf)
-    found[:2, real], found[2, real] = _descend(log_dose[:, of], n[:, of], lack[:, of], starts[:, real], *bounds, of)
-    log_mid, log_slope, _ = found[:, found[2].argmin(0), np.arange(len(low))]
+    ended, errors = _descend(log_dose[:, of], n[:, of], lack[:, of], starts, *bounds, of)
+    order = np.lexsort((errors, of))
+    fitted, best = np.unique(of[order], return_index=True)
+    log_mid, log_slope = np.full((2, len(low)), np.inf)
+    log_mid[fitted], log_slope[fitted] = ended[:, order[best]]
     slope = np.exp(log_slope)
     fallen, _ = _fallen(log_dose, log_mid, slope)
     depth = _depth((n * fallen**2).sum(0), (n * fallen * lack).sum(0))
@@ -217,7 +244,8 @@ def _fitted(doses: pa.ListArray) -> dict[str, np.ndarray]:
     found = np.full((5, len(doses)), np.nan)
     for size in np.unique(sizes[sizes >= LEAST_DOSES]):
         rows = np.flatnonzero(sizes == size)
-        for part in np.split(rows, range(FITS, len(rows), FITS)):
+        each = max(1, DOSES // int(size))
+        for part in np.split(rows, range(each, len(rows), each)):
             own = values[:, first[part, None] + np.arange(size)]
             log_dose, n, mean = np.take_along_axis(own, own[:1].argsort(2), 2)  # so that sums don't depend on the order of arrival
             centre = (n * mean).sum(1, keepdims=True) / n.sum(1, keepdims=True)
@@ -244,13 +272,13 @@ def refitted_curves(wells: DataFrame) -> DataFrame:
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < float("inf"))
     used = finite("dose_um") & (F.col("dose_um") > 0) & finite("viability")
     rows = wells.select(*CURVE_KEY, F.when(used, F.col("dose_um")).alias("dose"), F.when(used, F.col("viability")).alias("v"))
-    by_dose = rows.groupBy(*CURVE_KEY, "dose").agg(
+    # Fits take far longer than reading, so the keys go to all tasks instead of being packed by size.
+    spread = rows.repartition(int(wells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CURVE_KEY)
+    by_dose = spread.groupBy(*CURVE_KEY, "dose").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("v")).alias("within"), F.min("v").alias("least"), F.max("v").alias("most")
     )
     dose = F.when(F.col("dose").isNotNull(), F.struct(F.log("dose").alias("log_dose"), F.col("n").cast("double").alias("n"), "mean"))
-    # Fits take far longer than reading, so the keys go to all tasks instead of being packed by size.
-    spread = by_dose.repartition(int(wells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CURVE_KEY)
-    each = spread.groupBy(*CURVE_KEY).agg(
+    each = by_dose.groupBy(*CURVE_KEY).agg(
         F.sum("n").alias("wells"), F.count("dose").alias("doses"), F.min("dose").alias("low_um"), F.max("dose").alias("high_um"),
         F.sum("within").alias("within"), (F.min("least") != F.max("most")).alias("varied"),
         F.collect_list(dose).alias("by_dose"),

@@ -85,6 +85,26 @@ def test_fits_go_to_all_tasks(spark, scratch):
     assert exchanges and exchanges[-1] == "REPARTITION_BY_NUM"
 
 
+def test_wells_are_shuffled_once_before_the_fits(spark, scratch):
+    root = tb.new_root(scratch)
+    tb.write_table(spark, root, "dose_wells", [well(1.0, 0.5)])
+    plan = formatted(jobs.dose_curve_refit(spark, root))
+    assert len(re.findall(r"hashpartitioning\(", plan)) == 1
+
+
+def test_grid_finds_the_error_of_doses_at_any_distance():
+    rng = np.random.default_rng(7)
+    above, lack, n = np.sort(rng.uniform(4, 14, (5, 300)), 0), rng.uniform(-0.2, 1, (5, 300)), rng.integers(1, 4, (5, 300)).astype(float)
+    mids, log_slopes, _ = curves._grid(180)
+    real = ~np.isnan(mids)
+    found = curves._grid_errors(above, n, lack, mids, log_slopes)
+    assert np.isinf(found[~real]).all()
+    fallen = 1 / (1 + np.exp(np.clip(np.exp(log_slopes[real, None, None]) * (mids[real, None, None] - above), -500, 500)))
+    depth = np.clip((n * fallen * lack).sum(1) / (n * fallen**2).sum(1), 0, 1)
+    error = (n * ((lack - depth[:, None] * fallen) ** 2 - lack**2)).sum(1) / n.max(0)
+    assert np.abs(found[real] - error).max() < 0.01
+
+
 def test_common_range_spans_what_all_datasets_tested(spark, scratch):
     doses = {"a": (0.01, 0.1, 1.0, 10.0), "b": (0.1, 1.0, 10.0, 100.0)}
     rows = [well(x, height(x, 0.2, 1.0, 1.0), dataset=d) for d, own in doses.items() for x in own]
